@@ -211,3 +211,81 @@ def batch_plan(pending: DataFrame, batch_size: int) -> DataFrame:
 def next_batch(pending: DataFrame, batch_size: int) -> DataFrame:
     """At most ``batch_size`` pending files, the first in URI order."""
     return pending.select("file_uri", "source").orderBy("file_uri").limit(batch_size)
+
+
+# Reference SQL (DuckDB dialect) stating what each backlog query returns, over
+# views named after the tables; ``{source}`` and ``{batch_size}`` are filled in.
+
+CONVERSION_ATTEMPTS_SQL = """
+SELECT d.file_uri, d.source, d.discovery_date, c.parquet_file_uri, c.converted_date, c.success, c.error_message
+FROM discovered_files d
+LEFT JOIN curated_files c ON c.source_file_uri = d.file_uri AND c.source = '{source}'
+WHERE d.source = '{source}'
+"""
+
+UNTRIED_OR_FAILED_CONVERSIONS_SQL = """
+SELECT * FROM (""" + CONVERSION_ATTEMPTS_SQL + """) a WHERE a.success IS NULL OR NOT a.success
+"""
+
+LOAD_ATTEMPTS_SQL = """
+SELECT c.parquet_file_uri, c.source, w.source AS load_source, w.success AS load_success,
+       w.entries_count, w.load_date, w.error_message
+FROM curated_files c
+LEFT JOIN warehouse_datasets w ON w.parquet_file_uri = c.parquet_file_uri
+WHERE c.source = '{source}' AND c.success
+"""
+
+UNTRIED_OR_FAILED_LOADS_SQL = """
+SELECT * FROM (""" + LOAD_ATTEMPTS_SQL + """) a WHERE a.load_success IS NULL OR NOT a.load_success
+"""
+
+EXCLUDE_SUCCEEDED_SQL = """
+SELECT d.* FROM discovered_files d
+WHERE d.source = '{source}'
+  AND d.file_uri NOT IN (SELECT source_file_uri FROM curated_files WHERE success)
+"""
+
+SUCCEEDED_CONVERSIONS_SQL = """
+SELECT source_file_uri, count(*) AS successes FROM curated_files WHERE success GROUP BY 1
+"""
+
+SUCCEEDED_LOADS_SQL = """
+SELECT parquet_file_uri, count(*) AS successes FROM warehouse_datasets WHERE success GROUP BY 1
+"""
+
+PENDING_CONVERSIONS_SQL = """
+SELECT DISTINCT file_uri, source FROM discovered_files
+WHERE source = '{source}'
+  AND file_uri NOT IN (SELECT source_file_uri FROM curated_files WHERE success)
+"""
+
+PENDING_LOADS_SQL = """
+SELECT DISTINCT parquet_file_uri, source FROM curated_files
+WHERE source = '{source}' AND success AND parquet_file_uri IS NOT NULL
+  AND parquet_file_uri NOT IN (SELECT parquet_file_uri FROM warehouse_datasets WHERE success)
+"""
+
+COUNT_BACKLOG_SQL = """
+SELECT '{source}' AS source,
+       (SELECT count(*) FROM (""" + PENDING_CONVERSIONS_SQL + """)) AS pending_conversions,
+       (SELECT count(*) FROM (""" + PENDING_LOADS_SQL + """)) AS pending_loads
+"""
+
+DISTINCT_WORK_ITEMS_SQL = """
+SELECT file_uri, source, count(*) AS ledger_rows, min(discovery_date) AS first_discovered
+FROM discovered_files GROUP BY 1, 2
+"""
+
+BATCH_PLAN_SQL = """
+SELECT file_uri, source, (row_number() OVER (ORDER BY file_uri) - 1) // {batch_size} + 1 AS batch
+FROM (""" + PENDING_CONVERSIONS_SQL + """)
+"""
+
+NEW_FILES_SQL = """
+SELECT r.file_uri, '{source}' AS source
+FROM raw_files r JOIN source_dirs s ON s.source = r.source
+WHERE r.source = '{source}' AND starts_with(r.file_uri, s.raw_dir)
+  AND length(r.file_uri) > length(s.raw_dir)
+  AND position('/' IN substr(r.file_uri, length(s.raw_dir) + 1)) = 0
+  AND r.file_uri NOT IN (SELECT file_uri FROM discovered_files WHERE source = '{source}')
+"""

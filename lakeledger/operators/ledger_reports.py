@@ -272,3 +272,194 @@ def unrouted_files(curated: DataFrame, loads: DataFrame, routes: DataFrame) -> D
     return (route_to_table(curated, routes).where(F.col("dataset").isNull())
             .join(loaded, "parquet_file_uri", "left")
             .select("parquet_file_uri", "source", "prefix", F.col("_l").isNull().alias("pending")))
+
+
+# Reference SQL (DuckDB dialect) stating what each report returns, over views
+# named after the tables. ``{run_date}`` is filled in where used.
+
+ATTEMPT_COUNTS_SQL = """
+SELECT source_file_uri, count(*) AS attempts,
+       count(*) FILTER (WHERE NOT success) AS failures,
+       count(*) FILTER (WHERE success) AS successes,
+       min(converted_date) FILTER (WHERE success) AS first_success,
+       count(DISTINCT source) AS sources
+FROM curated_files GROUP BY 1
+"""
+
+POISON_FILES_SQL = """
+SELECT source_file_uri, count(*) FILTER (WHERE NOT success) AS failures,
+       count(DISTINCT error_message) FILTER (WHERE NOT success) AS distinct_errors
+FROM curated_files GROUP BY 1
+HAVING count(*) FILTER (WHERE NOT success) >= 3 AND count(*) FILTER (WHERE success) = 0
+"""
+
+PARSE_ERROR_MESSAGES_SQL = """
+WITH f AS (
+  SELECT 'convert' AS stage, source_file_uri AS uri, error_message AS e FROM curated_files WHERE NOT success
+  UNION ALL
+  SELECT 'load', parquet_file_uri, error_message FROM warehouse_datasets WHERE NOT success
+), p AS (
+  SELECT stage, uri, e,
+         CASE WHEN strpos(e, ' -- ') > 0 THEN substr(e, 1, strpos(e, ' -- ') - 1) ELSE e END AS head,
+         CASE WHEN strpos(e, ' -- ') > 0 THEN substr(e, strpos(e, ' -- ') + 4) END AS trace
+  FROM f
+)
+SELECT stage, uri, CASE WHEN head = 'null' THEN NULL ELSE head END AS message,
+       CASE WHEN trace IS NULL THEN NULL
+            ELSE split_part(split_part(trace, chr(10), 1), ': ', 1) END AS exception,
+       CASE WHEN trace IS NULL THEN 0
+            ELSE len(list_filter(string_split(trace, chr(10)), lambda x: starts_with(x, chr(9) || 'at '))) END
+         AS trace_lines
+FROM p
+"""
+
+ERROR_SUMMARY_SQL = """
+SELECT stage, exception, count(*) AS failures, count(DISTINCT uri) AS files
+FROM (""" + PARSE_ERROR_MESSAGES_SQL + """) GROUP BY 1, 2
+"""
+
+DUPLICATE_LOADS_SQL = """
+SELECT parquet_file_uri, dataset, "table", count(*) AS loads,
+       sum(coalesce(entries_count, 0)) AS rows_loaded,
+       sum(coalesce(entries_count, 0)) - max(coalesce(entries_count, 0)) AS extra_rows
+FROM warehouse_datasets WHERE success GROUP BY 1, 2, 3 HAVING count(*) > 1
+"""
+
+WAREHOUSE_TABLE_TOTALS_SQL = """
+SELECT dataset, "table", count(*) AS files, sum(r) AS load_rows, sum(m) AS unique_rows
+FROM (SELECT dataset, "table", parquet_file_uri, sum(entries_count) AS r, max(entries_count) AS m
+      FROM warehouse_datasets WHERE success GROUP BY 1, 2, 3)
+GROUP BY 1, 2
+"""
+
+STALE_FILES_SQL = """
+WITH links AS (
+  SELECT DISTINCT regexp_replace(source_file_uri, '^file:/+', 'file:/') AS curi, parquet_file_uri
+  FROM curated_files WHERE success AND parquet_file_uri IS NOT NULL
+), last AS (
+  SELECT l.curi, max(w.load_date) AS last_load_date
+  FROM links l JOIN warehouse_datasets w ON w.parquet_file_uri = l.parquet_file_uri AND w.success
+  GROUP BY 1
+)
+SELECT r.file_uri, last.last_load_date, r.modified_at
+FROM raw_files r JOIN last ON last.curi = regexp_replace(r.file_uri, '^file:/+', 'file:/')
+WHERE CAST(timezone('UTC', r.modified_at) AS DATE) > last.last_load_date
+"""
+
+ORPHAN_LEDGER_URIS_SQL = """
+WITH u AS (
+  SELECT regexp_replace(file_uri, '^file:/+', 'file:/') AS uri, true AS d, false AS c FROM discovered_files
+  UNION ALL
+  SELECT regexp_replace(source_file_uri, '^file:/+', 'file:/'), false, true FROM curated_files
+)
+SELECT uri, bool_or(d) AS in_discovered, bool_or(c) AS in_curated FROM u
+WHERE uri NOT IN (SELECT file_uri FROM raw_files) GROUP BY 1
+"""
+
+CROSS_SOURCE_FILES_SQL = """
+SELECT file_uri, list_sort(list(DISTINCT source)) AS sources FROM (
+  SELECT file_uri, source FROM discovered_files
+  UNION ALL SELECT source_file_uri, source FROM curated_files
+) GROUP BY 1 HAVING count(DISTINCT source) > 1
+"""
+
+RETRY_EFFECTIVENESS_SQL = """
+WITH failed AS (SELECT DISTINCT source, source_file_uri FROM curated_files WHERE NOT success),
+     ok AS (SELECT DISTINCT source_file_uri FROM curated_files WHERE success)
+SELECT f.source, count(*) AS files_failed, count(ok.source_file_uri) AS recovered,
+       count(*) - count(ok.source_file_uri) AS still_failing
+FROM failed f LEFT JOIN ok ON ok.source_file_uri = f.source_file_uri GROUP BY 1
+"""
+
+FILE_STAGE_STATUS_SQL = """
+WITH items AS (SELECT DISTINCT file_uri, source FROM discovered_files),
+outputs AS (SELECT DISTINCT source_file_uri, parquet_file_uri FROM curated_files WHERE success),
+per_file AS (
+  SELECT o.source_file_uri,
+         bool_or(coalesce(w.success, false)) AS loaded,
+         count(w.parquet_file_uri) FILTER (WHERE NOT w.success) AS load_failures
+  FROM outputs o LEFT JOIN warehouse_datasets w ON w.parquet_file_uri = o.parquet_file_uri
+  GROUP BY 1
+)
+SELECT i.file_uri, i.source,
+       CASE WHEN p.loaded THEN 'loaded' WHEN p.source_file_uri IS NOT NULL THEN 'pending_load'
+            ELSE 'pending_conversion' END AS stage,
+       (SELECT count(*) FROM curated_files c
+        WHERE c.source_file_uri = i.file_uri AND c.source = i.source AND NOT c.success) AS conversion_failures,
+       coalesce(p.load_failures, 0) AS load_failures
+FROM items i LEFT JOIN per_file p ON p.source_file_uri = i.file_uri
+"""
+
+INGESTION_STATUS_BY_SOURCE_SQL = """
+SELECT source, count(*) AS files,
+       count(*) FILTER (WHERE stage = 'pending_conversion') AS pending_conversion,
+       count(*) FILTER (WHERE stage = 'pending_load') AS pending_load,
+       count(*) FILTER (WHERE stage = 'loaded') AS loaded
+FROM (""" + FILE_STAGE_STATUS_SQL + """) GROUP BY 1
+"""
+
+DAILY_INGESTION_ACTIVITY_SQL = """
+SELECT day, source, sum(d) AS discovered, sum(c) AS converted, sum(l) AS loaded, sum(r) AS rows_loaded FROM (
+  SELECT discovery_date AS day, source, 1 AS d, 0 AS c, 0 AS l, 0 AS r FROM discovered_files
+  UNION ALL SELECT converted_date, source, 0, 1, 0, 0 FROM curated_files
+    WHERE success AND converted_date IS NOT NULL
+  UNION ALL SELECT load_date, source, 0, 0, 1, coalesce(entries_count, 0) FROM warehouse_datasets
+    WHERE success AND load_date IS NOT NULL
+) GROUP BY 1, 2
+"""
+
+BACKLOG_AGE_SQL = """
+WITH conv AS (
+  SELECT 'conversion' AS stage, file_uri AS uri, source, min(discovery_date) AS since
+  FROM discovered_files
+  WHERE file_uri NOT IN (SELECT source_file_uri FROM curated_files WHERE success)
+  GROUP BY 2, 3
+), load AS (
+  SELECT 'load' AS stage, parquet_file_uri AS uri, source, min(converted_date) AS since
+  FROM curated_files
+  WHERE success AND parquet_file_uri IS NOT NULL
+    AND parquet_file_uri NOT IN (SELECT parquet_file_uri FROM warehouse_datasets WHERE success)
+  GROUP BY 2, 3
+)
+SELECT stage, uri, source, since, date_diff('day', since, DATE '{run_date}') AS age_days
+FROM (SELECT * FROM conv UNION ALL SELECT * FROM load)
+"""
+
+TIME_TO_LOAD_SQL = """
+WITH first_seen AS (SELECT file_uri, min(discovery_date) AS first_discovered FROM discovered_files GROUP BY 1),
+loaded AS (
+  SELECT c.source_file_uri AS file_uri, min(w.load_date) AS first_loaded
+  FROM curated_files c JOIN warehouse_datasets w
+    ON w.parquet_file_uri = c.parquet_file_uri AND w.success AND w.load_date IS NOT NULL
+  WHERE c.success GROUP BY 1
+)
+SELECT f.file_uri, f.first_discovered, l.first_loaded,
+       date_diff('day', f.first_discovered, l.first_loaded) AS days
+FROM first_seen f JOIN loaded l USING (file_uri)
+"""
+
+URI_SPELLING_VARIANTS_SQL = """
+SELECT regexp_replace(uri, '^file:/+', 'file:/') AS canonical_uri, list_sort(list(DISTINCT uri)) AS spellings
+FROM (SELECT file_uri AS uri FROM discovered_files UNION SELECT source_file_uri FROM curated_files)
+GROUP BY 1 HAVING count(DISTINCT uri) >= 2
+"""
+
+CANONICAL_FILE_URI_SQL = """
+SELECT uri, regexp_replace(uri, '^file:/+', 'file:/') AS canonical_uri
+FROM (SELECT file_uri AS uri FROM discovered_files UNION SELECT source_file_uri FROM curated_files)
+"""
+
+ROUTE_TO_TABLE_SQL = """
+SELECT o.parquet_file_uri, o.source, o.prefix, r.dataset, r."table"
+FROM (SELECT DISTINCT parquet_file_uri, source,
+             substr(regexp_extract(parquet_file_uri, '[^/]*$'), 1, 2) AS prefix
+      FROM curated_files WHERE success AND parquet_file_uri IS NOT NULL) o
+LEFT JOIN (SELECT DISTINCT source, prefix, dataset, "table" FROM routes) r
+  ON r.source = o.source AND r.prefix = o.prefix
+"""
+
+UNROUTED_FILES_SQL = """
+SELECT parquet_file_uri, source, prefix,
+       parquet_file_uri NOT IN (SELECT parquet_file_uri FROM warehouse_datasets WHERE success) AS pending
+FROM (""" + ROUTE_TO_TABLE_SQL + """) WHERE dataset IS NULL
+"""

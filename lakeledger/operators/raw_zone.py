@@ -270,3 +270,30 @@ def pa_field_null_profile(raw: DataFrame, chunk_bytes: int = dbf.DEFAULT_CHUNK_B
                      for f in PA_LAYOUT.fields])
     return totals.select(F.col("records").cast("long").alias("records"), F.inline(rows)).select(
         "field", "records", "nulls", "blanks")
+
+
+# Reference SQL (DuckDB dialect) for the rules that need no decoding.
+
+LISTING_EXCEPTIONS_SQL = """
+WITH f AS (
+  SELECT r.file_uri, r.length, s.raw_dir,
+         url_decode(replace(regexp_extract(r.file_uri, '[^/]*$'), '+', '%2B')) AS name
+  FROM raw_files r LEFT JOIN source_dirs s ON s.source = r.source
+)
+SELECT file_uri,
+       CASE WHEN starts_with(file_uri, raw_dir) AND position('/' IN substr(file_uri, length(raw_dir) + 1)) > 0
+              THEN 'nested'
+            WHEN length = 0 THEN 'empty'
+            WHEN starts_with(name, '_') OR starts_with(name, '.') THEN 'hidden' END AS reason
+FROM f WHERE reason IS NOT NULL
+"""
+
+FILE_TYPE_PREFIX_SQL = """
+SELECT file_uri, substr(regexp_extract(file_uri, '[^/]*$'), 1, 2) AS prefix FROM raw_files
+"""
+
+CURATED_FILE_NAME_SQL = """
+SELECT file_uri, url_decode(replace(regexp_extract(file_uri, '[^/]*$'), '+', '%2B')) || '.parquet'
+       AS curated_name
+FROM raw_files
+"""
