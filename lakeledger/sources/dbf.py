@@ -74,13 +74,16 @@ def has_supported_types() -> Column:
 
 
 def record_chunks(files: DataFrame, chunk_bytes: int = DEFAULT_CHUNK_BYTES,
-                  content: str = "content", keep: tuple[str, ...] = ()) -> DataFrame:
+                  content: str = "content", keep: tuple[str, ...] = (),
+                  partitions: int | None = None) -> DataFrame:
     """Cut complete files into chunks of whole records and spread them out.
 
     ``files`` needs ``file_uri``, ``content`` and ``header`` (from
     :func:`with_header`). Each output row holds up to ``chunk_bytes`` of record
     bytes; rows are hash-partitioned on (file, chunk) so a large file is
-    decoded by many tasks. Files that are not complete give no chunks.
+    decoded by many tasks. Without ``partitions`` adaptive execution sizes
+    the partitions (small chunks are coalesced up to its advisory size).
+    Files that are not complete give no chunks.
     """
     h = F.col("header")
     per_chunk = F.greatest(F.lit(1).cast("long"),
@@ -102,7 +105,7 @@ def record_chunks(files: DataFrame, chunk_bytes: int = DEFAULT_CHUNK_BYTES,
             count.alias("records"),
             F.col(content).substr(start.cast("int"), (count * h["record_length"]).cast("int")).alias("bytes"),
         )
-        .repartition("file_uri", "chunk")
+        .repartition(*([partitions] if partitions else []), "file_uri", "chunk")
     )
 
 
