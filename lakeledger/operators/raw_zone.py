@@ -97,7 +97,7 @@ def entries_for_outputs(outputs: DataFrame, curated: DataFrame, raw: DataFrame)
     wanted = outputs.select("parquet_file_uri").distinct().join(links, "parquet_file_uri", "left")
     files = raw.select("file_uri", "content", canonical_file_uri("file_uri").alias("curi"))
     needed = files.join(wanted.select("curi").distinct(), "curi", "left_semi")
-    counts = live_record_counts(decode_ready(needed.select("file_uri", "content")))
+    counts = live_record_counts(decode_ready(needed.select("file_uri", "content")).persist())
     per_uri = files.select("curi", "file_uri").join(counts.select("file_uri", "live"), "file_uri")
     return (wanted.join(per_uri.select("curi", "live"), "curi", "left")
             .groupBy("parquet_file_uri").agg(F.max("live").alias("live")))
@@ -148,7 +148,7 @@ def classify_raw_files(raw: DataFrame, source_dirs: DataFrame) -> DataFrame:
     of records not flagged deleted for class ok, else NULL. Also carries
     ``source``, ``header`` and ``records``/``deleted`` for later stages."""
     files = with_raw_dir(raw.select("file_uri", "source"), source_dirs)
-    ready = decode_ready(raw, keep=("source",))
+    ready = decode_ready(raw, keep=("source",)).persist()
     counts = live_record_counts(ready)
     facts = ready.select("file_uri", "header", "complete").join(counts, "file_uri", "left")
     joined = files.join(facts, "file_uri", "left")

@@ -90,6 +90,10 @@ def convert_files(spark: SparkSession, files: DataFrame, source: str, curated_di
     follow; each distinct field layout is decoded and written as one set.
     """
     read = dbf.with_header(read_contents(files, num_files))
+    if "batch" in files.columns:
+        read = read.join(files.select("file_uri", "batch"), "file_uri", "left")
+    else:
+        read = read.withColumn("batch", F.lit(None).cast("long"))
     read = read.withColumn("error", _file_status(read)).withColumn(
         "target", curated_file_uri(F.lit(curated_dir), "file_uri"))
     read = read.persist(StorageLevel.MEMORY_AND_DISK)
@@ -105,6 +109,7 @@ def convert_files(spark: SparkSession, files: DataFrame, source: str, curated_di
             F.when(ok, F.lit(run_date)).alias("converted_date"),
             ok.alias("success"),
             F.when(~ok, F.coalesce(F.col("error"), F.col("write_error"))).alias("error_message"),
+            "batch",
         )
         return materialize(outcomes)
     finally:
@@ -114,33 +119,50 @@ def convert_files(spark: SparkSession, files: DataFrame, source: str, curated_di
 def convert(spark: SparkSession, source: str, curated_dir: str, ledgers: LedgerStore,
             batch_size: int | None = None, run_date: dt.date | None = None,
             chunk_bytes: int = dbf.DEFAULT_CHUNK_BYTES, stop_after_batch=None,
-            only: DataFrame | None = None) -> DataFrame:
+            only: DataFrame | None = None, wave_files: int | None = None,
+            run_id: str | None = None) -> DataFrame:
     """Convert every pending file of ``source`` once, in batches of at most
     ``batch_size`` files in URI order, appending each batch's outcomes to
     ``curated_files`` after its outputs are written. Returns the appended rows.
 
-    A file that fails is tried once per run (the next run tries again), so a
-    file that always fails cannot keep the run from finishing.
-    ``stop_after_batch(batch)`` is called after a batch's outputs are written
-    and before its outcomes are appended. ``only`` (``file_uri``) limits the
-    run to those pending files.
+    Consecutive batches are converted together in waves of about
+    ``wave_files`` files (default: twice the cluster's parallelism), so a
+    small batch size does not leave the cluster idle; within a wave every
+    output is written before the first of its batches is recorded, and the
+    batches are then recorded in order. A file that fails is tried once per
+    run (the next run tries again), so a file that always fails cannot keep
+    the run from finishing. ``stop_after_batch(batch)`` is called after a
+    batch's outputs are written and before its outcomes are appended.
+    ``only`` (``file_uri``) limits the run to those pending files.
+
+    With ``run_id``, calling again with the same id resumes a run that
+    stopped: files that already got an outcome row in that run are not tried
+    again, so every file pending at the start ends with exactly one row.
     """
     run_date = _run_date(run_date)
     pending = backlog.pending_conversions(ledgers.discovered_files, ledgers.curated_files, source)
     if only is not None:
         pending = pending.join(only.select("file_uri").distinct(), "file_uri", "left_semi")
+    if run_id is not None:
+        done = ledgers.appended_since(CURATED_FILES, ledgers.run_start(CURATED_FILES, f"convert-{source}-{run_id}"))
+        pending = pending.join(done.select(F.col("source_file_uri").alias("file_uri")), "file_uri", "left_anti")
     size = batch_size if batch_size and batch_size > 0 else 1 << 30
     plan = materialize(backlog.batch_plan(pending, size))
     batches = plan.agg(F.max("batch")).first()[0] or 0
+    target = wave_files or 2 * spark.sparkContext.defaultParallelism
+    per_wave = max(1, -(-target // size)) if size < (1 << 30) else 1
     appended = []
-    for b in range(1, batches + 1):
-        files = plan.where(F.col("batch") == b).select("file_uri")
-        n_files = min(size, 1 << 16)
-        outcomes = convert_files(spark, files, source, curated_dir, run_date, n_files, chunk_bytes)
-        if stop_after_batch is not None:
-            stop_after_batch(b)
-        ledgers.append(CURATED_FILES, outcomes)
-        appended.append(outcomes)
+    for first in range(1, batches + 1, per_wave):
+        last = min(batches, first + per_wave - 1)
+        wave = plan.where(F.col("batch").between(first, last)).select("file_uri", "batch")
+        n_files = min(size * (last - first + 1), 1 << 16)
+        outcomes = convert_files(spark, wave, source, curated_dir, run_date, n_files, chunk_bytes)
+        for b in range(first, last + 1):
+            if stop_after_batch is not None:
+                stop_after_batch(b)
+            batch_rows = outcomes.where(F.col("batch") == b).drop("batch")
+            ledgers.append(CURATED_FILES, batch_rows)
+        appended.append(outcomes.drop("batch"))
     if not appended:
         return spark.createDataFrame([], CURATED_FILES_SCHEMA)
     out = appended[0]

@@ -42,13 +42,18 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+    """Compute ``df`` once into a Parquet table in the shared work folder and
+    return a DataFrame reading it back.
 
-    Used before appending rows to a ledger the plan itself reads, so the
-    appended rows do not change the result afterwards.
+    This cuts the lineage (a lost executor never forces recomputation of the
+    plan, and side effects in it run once) and is used before appending rows
+    to a ledger the plan itself reads, so the appended rows do not change
+    the result afterwards.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_work_dir(spark, "staged")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

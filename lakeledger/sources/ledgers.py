@@ -9,7 +9,7 @@ is left unchanged.
 
 from __future__ import annotations
 
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -79,6 +79,28 @@ class LedgerStore:
         """Append ``rows``; refuse the whole batch if a required column is NULL."""
         append_ledger(rows, self.path(name), name)
 
+    def _files(self, name: str) -> DataFrame:
+        return self.read(name).select(F.col("_metadata.file_name").alias("file_name")).distinct()
+
+    def run_start(self, name: str, run_key: str) -> DataFrame:
+        """Names of the ledger's data files when the run ``run_key`` started.
+
+        The first call records them under ``<folder>/_runs/<run_key>``; later
+        calls with the same key (a resumed run) read that record back. Only
+        file names are read, never rows.
+        """
+        path = f"{self.folder}/_runs/{run_key}/{name}"
+        try:
+            return self.spark.read.parquet(path)
+        except AnalysisException:
+            self._files(name).write.mode("overwrite").parquet(path)
+            return self.spark.read.parquet(path)
+
+    def appended_since(self, name: str, start_files: DataFrame) -> DataFrame:
+        """Rows appended to a ledger after ``start_files`` were recorded."""
+        rows = self.read(name).select("*", F.col("_metadata.file_name").alias("_file"))
+        return rows.join(start_files.withColumnRenamed("file_name", "_file"), "_file", "left_anti").drop("_file")
+
 
 def append_ledger(rows: DataFrame, path: str, name: str) -> None:
     """Append rows to the ledger dataset at ``path`` without touching earlier
