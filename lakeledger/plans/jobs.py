@@ -29,7 +29,7 @@ from lakeledger.schemas import (
     CURATED_FILES, CURATED_FILES_SCHEMA, DEFAULT_ROUTES, DISCOVERED_FILES, ROUTES_SCHEMA,
     TABLE_LAYOUTS, WAREHOUSE_DATASETS, WAREHOUSE_DATASETS_SCHEMA, Layout, layout_schema,
 )
-from lakeledger.session import broadcast_if_small, materialize
+from lakeledger.session import broadcast_if_small, materialize, task_count
 from lakeledger.sources import dbf
 from lakeledger.sources.curated import write_curated
 from lakeledger.sources.files import parquet_footers, read_contents, read_parquet_files, schema_signature
@@ -89,7 +89,7 @@ def convert_files(spark: SparkSession, files: DataFrame, source: str, curated_di
     Files are read (DBC expanded) once per task and kept for the stages that
     follow; each distinct field layout is decoded and written as one set.
     """
-    read = dbf.with_header(read_contents(files, num_files))
+    read = dbf.with_header(read_contents(files, task_count(spark, num_files, per_core=4)))
     if "batch" in files.columns:
         read = read.join(files.select("file_uri", "batch"), "file_uri", "left")
     else:
@@ -120,19 +120,21 @@ def convert(spark: SparkSession, source: str, curated_dir: str, ledgers: LedgerS
             batch_size: int | None = None, run_date: dt.date | None = None,
             chunk_bytes: int = dbf.DEFAULT_CHUNK_BYTES, stop_after_batch=None,
             only: DataFrame | None = None, wave_files: int | None = None,
-            run_id: str | None = None) -> DataFrame:
+            run_id: str | None = None, append_each_batch: bool = False) -> DataFrame:
     """Convert every pending file of ``source`` once, in batches of at most
     ``batch_size`` files in URI order, appending each batch's outcomes to
     ``curated_files`` after its outputs are written. Returns the appended rows.
 
     Consecutive batches are converted together in waves of about
-    ``wave_files`` files (default: twice the cluster's parallelism), so a
-    small batch size does not leave the cluster idle; within a wave every
-    output is written before the first of its batches is recorded, and the
-    batches are then recorded in order. A file that fails is tried once per
-    run (the next run tries again), so a file that always fails cannot keep
-    the run from finishing. ``stop_after_batch(batch)`` is called after a
-    batch's outputs are written and before its outcomes are appended.
+    ``wave_files`` files (default: eight per core of the cluster), so a
+    small batch size does not leave the cluster idle. Every output of a wave
+    is written before any of its batches is recorded; the wave's outcomes
+    are then appended in one write (or batch by batch with
+    ``append_each_batch``), which keeps the ledger from filling with tiny
+    files. A file that fails is tried once per run (the next run tries
+    again), so a file that always fails cannot keep the run from finishing.
+    ``stop_after_batch(batch)`` is called after a batch's outputs are written
+    and before its outcomes are appended.
     ``only`` (``file_uri``) limits the run to those pending files.
 
     With ``run_id``, calling again with the same id resumes a run that
@@ -149,7 +151,7 @@ def convert(spark: SparkSession, source: str, curated_dir: str, ledgers: LedgerS
     size = batch_size if batch_size and batch_size > 0 else 1 << 30
     plan = materialize(backlog.batch_plan(pending, size))
     batches = plan.agg(F.max("batch")).first()[0] or 0
-    target = wave_files or 2 * spark.sparkContext.defaultParallelism
+    target = wave_files or 8 * spark.sparkContext.defaultParallelism
     per_wave = max(1, -(-target // size)) if size < (1 << 30) else 1
     appended = []
     for first in range(1, batches + 1, per_wave):
@@ -160,8 +162,10 @@ def convert(spark: SparkSession, source: str, curated_dir: str, ledgers: LedgerS
         for b in range(first, last + 1):
             if stop_after_batch is not None:
                 stop_after_batch(b)
-            batch_rows = outcomes.where(F.col("batch") == b).drop("batch")
-            ledgers.append(CURATED_FILES, batch_rows)
+            if append_each_batch:
+                ledgers.append(CURATED_FILES, outcomes.where(F.col("batch") == b).drop("batch"))
+        if not append_each_batch:
+            ledgers.append(CURATED_FILES, outcomes.drop("batch"))
         appended.append(outcomes.drop("batch"))
     if not appended:
         return spark.createDataFrame([], CURATED_FILES_SCHEMA)
@@ -216,7 +220,7 @@ def load(spark: SparkSession, source: str, ledgers: LedgerStore, warehouse_dir:
         return spark.createDataFrame([], WAREHOUSE_DATASETS_SCHEMA)
     r = broadcast_if_small(routes_frame(spark, routes).distinct())
     routed = pending.withColumn("prefix", file_type_prefix("parquet_file_uri")).join(r, ["source", "prefix"], "left")
-    footers = parquet_footers(pending, n_files)
+    footers = parquet_footers(pending, task_count(spark, n_files))
     expected = F.broadcast(_expected_tables(spark, layouts))
     checked = routed.join(footers, "parquet_file_uri", "left").join(expected, ["dataset", "table"], "left")
 
@@ -242,7 +246,7 @@ def load(spark: SparkSession, source: str, ledgers: LedgerStore, warehouse_dir:
     for dataset, table in targets:
         layout = layouts[(dataset, table)]
         files = good.where((F.col("dataset") == dataset) & (F.col("table") == table))
-        rows = read_parquet_files(files, layout_schema(layout), n_files)
+        rows = read_parquet_files(files, layout_schema(layout), task_count(spark, n_files))
         append_warehouse_table(rows.drop("parquet_file_uri"), table_path(warehouse_dir, dataset, table))
     if stop_before_ledger is not None:
         stop_before_ledger()

@@ -56,6 +56,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def task_count(spark: SparkSession, items: int, per_core: int = 2) -> int:
+    """Tasks for a per-file step over ``items`` files: one file per task up
+    to ``per_core`` tasks per core of the cluster, then several files per
+    task (a task costs a fixed start-up; a file rarely needs a whole core)."""
+    return max(1, min(items, per_core * spark.sparkContext.defaultParallelism))
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast hint only after checking the row count; otherwise leave the
     join strategy to the optimizer (sort-merge or shuffled hash)."""
