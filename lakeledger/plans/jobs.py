@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from lakeledger.functions.errors import format_error_message
 from lakeledger.functions.uris import (
-    curated_file_name, curated_file_uri, file_type_prefix, has_dbf_extension,
+    curated_file_uri, decoded_base_name, file_type_prefix, has_dbf_extension,
 )
 from lakeledger.operators import backlog
 from lakeledger.schemas import (
@@ -240,7 +240,7 @@ def load(spark: SparkSession, source: str, ledgers: LedgerStore, warehouse_dir:
                     "lakeledger.SchemaMismatch")),
     )
     checked = materialize(checked.withColumn("error", error).withColumn(
-        "ingest_file", curated_file_name("parquet_file_uri")))
+        "ingest_file", decoded_base_name("parquet_file_uri")))
     good = checked.where(F.col("error").isNull())
     targets = [(r[0], r[1]) for r in good.select("dataset", "table").distinct().collect()]
     for dataset, table in targets:
