@@ -44,13 +44,14 @@ def decode_ready(raw: DataFrame, keep: tuple[str, ...] = (), dbc_tasks: int | No
     stream is broken), ``codec_error`` and ``complete`` (valid header, stream
     intact, every header-counted record present).
     """
-    named = dbf.with_header(raw.where(has_dbf_extension("file_uri")).select("file_uri", *keep, "content"))
-    plain = named.where(~is_dbc_name("file_uri")).withColumn("codec_error", F.lit(None).cast("string"))
-    packed = named.where(is_dbc_name("file_uri"))
-    tasks = dbc_task_count(raw.where(has_dbf_extension("file_uri"))) if dbc_tasks is None else dbc_tasks
-    expanded = expand_dbc(packed, tasks) if tasks > 0 else packed.withColumn(
+    named = raw.where(has_dbf_extension("file_uri")).select("file_uri", *keep, "content")
+    plain = dbf.with_header(named.where(~is_dbc_name("file_uri"))).withColumn(
         "codec_error", F.lit(None).cast("string"))
-    both = plain.unionByName(expanded)
+    tasks = dbc_task_count(named) if dbc_tasks is None else dbc_tasks
+    both = plain
+    if tasks > 0:
+        packed = dbf.with_header(named.where(is_dbc_name("file_uri")))
+        both = plain.unionByName(expand_dbc(packed, tasks))
     return both.withColumn("complete", dbf.is_complete() & F.col("codec_error").isNull())
 
 

@@ -54,7 +54,12 @@ def with_header(files: DataFrame, content: str = "content") -> DataFrame:
     """
     c = F.col(content)
     prefix_len = F.least(F.length(c), F.greatest(F.lit(32), F.coalesce(_u16(c, 8), F.lit(0)).cast("int")))
-    return files.withColumn("header", parse_header_udf(c.substr(F.lit(1), prefix_len)))
+    return files.withColumn("header", _parse_once(c.substr(F.lit(1), prefix_len)))
+
+
+# Marked non-deterministic so the optimizer never copies the call into a
+# pushed-down filter: each header is parsed exactly once per evaluation.
+_parse_once = parse_header_udf.asNondeterministic()
 
 
 def is_complete(content: str = "content") -> Column:

@@ -82,6 +82,15 @@ _LEN_MASK = (1 << _LEN_BITS) - 1
 _DIST_MASK = (1 << _DIST_BITS) - 1
 _LIT_MASK = (1 << _LIT_BITS) - 1
 
+# Two uncoded literals in a row take 18 bits (flag 0, byte, flag 0, byte).
+# This table maps those 18 bits to the two bytes when both flags are 0, so a
+# run of literals is copied two bytes per step.
+_PAIR_MASK = (1 << 18) - 1
+_LITERAL_PAIRS = [
+    bytes(((bits >> 1) & 0xFF, (bits >> 10) & 0xFF)) if not (bits & 1 or bits & (1 << 9)) else None
+    for bits in range(1 << 18)
+]
+
 # Padding lets the hot loop refill without bounds checks; reads that reach
 # into it are detected afterwards by comparing consumed bits with the input.
 _PAD = bytes(8)
@@ -110,10 +119,11 @@ def explode(data: bytes, start: int = 0) -> bytes:
     bitcnt = 0
     out = bytearray()
     append = out.append
-    len_table, dist_table, lit_table = _LEN_TABLE, _DIST_TABLE, _LIT_TABLE
+    len_table, dist_table, lit_table, pairs = _LEN_TABLE, _DIST_TABLE, _LIT_TABLE, _LITERAL_PAIRS
     from_bytes = int.from_bytes
     while True:
-        # A symbol takes at most 30 bits, so one refill per symbol suffices.
+        # A symbol (or a pair of literals) takes at most 30 bits, so one
+        # refill per step suffices.
         if bitcnt < 30:
             if pos * 8 - bitcnt > limit:
                 raise ImplodeError("implode stream ends before its end code")
@@ -126,8 +136,13 @@ def explode(data: bytes, start: int = 0) -> bytes:
                 nbits = (entry & 15) + 1
                 append(entry >> 4)
             else:
-                append((bitbuf >> 1) & 0xFF)
-                nbits = 9
+                pair = pairs[bitbuf & _PAIR_MASK]
+                if pair is not None:
+                    out += pair
+                    nbits = 18
+                else:
+                    append((bitbuf >> 1) & 0xFF)
+                    nbits = 9
             bitbuf >>= nbits
             bitcnt -= nbits
             continue
