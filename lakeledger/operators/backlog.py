@@ -21,11 +21,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def for_source(df: DataFrame, source: str) -> DataFrame:
+def filter_by_source(df: DataFrame, source: str) -> DataFrame:
     """Rows of one source system; exact, case-sensitive match."""
     return df.where(F.col("source") == F.lit(source))
 
 
+def filter_succeeded(df: DataFrame, uri: str) -> DataFrame:
+    """URIs (column ``uri``) of successful attempts in a ledger."""
+    return df.where(F.col("success")).select(uri)
+
+
+def tag_discovered_files(listing: DataFrame, source: str, run_date) -> DataFrame:
+    """Shape listed files as discovery rows: ``(file_uri, source, discovery_date)``."""
+    date = run_date if isinstance(run_date, Column) else F.lit(run_date)
+    return listing.select("file_uri", F.lit(source).alias("source"), date.alias("discovery_date"))
+
+
 def succeeded_conversions(curated: DataFrame) -> DataFrame:
     """``(source_file_uri, successes)`` for every raw URI with at least one
     successful conversion, under any source."""
@@ -41,16 +52,16 @@ def succeeded_loads(loads: DataFrame) -> DataFrame:
 
 
 def _converted_uris(curated: DataFrame) -> DataFrame:
-    return curated.where(F.col("success")).select(F.col("source_file_uri").alias("file_uri"))
+    return filter_succeeded(curated, "source_file_uri").withColumnRenamed("source_file_uri", "file_uri")
 
 
 def _loaded_uris(loads: DataFrame) -> DataFrame:
-    return loads.where(F.col("success")).select("parquet_file_uri")
+    return filter_succeeded(loads, "parquet_file_uri")
 
 
 def new_files(listing: DataFrame, discovered: DataFrame, source: str) -> DataFrame:
     """Listed files whose (URI, source) pair the discovery ledger lacks."""
-    known = for_source(discovered, source).select("file_uri")
+    known = filter_by_source(discovered, source).select("file_uri")
     return (listing.select("file_uri").distinct()
             .join(known, "file_uri", "left_anti")
             .select("file_uri", F.lit(source).alias("source")))
@@ -59,8 +70,8 @@ def new_files(listing: DataFrame, discovered: DataFrame, source: str) -> DataFra
 def conversion_attempts(discovered: DataFrame, curated: DataFrame, source: str) -> DataFrame:
     """Each discovery row of ``source`` with each conversion attempt of that
     file under that source; untried files appear once with NULL attempts."""
-    d = for_source(discovered, source).alias("d")
-    c = for_source(curated, source).alias("c")
+    d = filter_by_source(discovered, source).alias("d")
+    c = filter_by_source(curated, source).alias("c")
     return d.join(c, F.col("d.file_uri") == F.col("c.source_file_uri"), "left").select(
         F.col("d.file_uri").alias("file_uri"),
         F.col("d.source").alias("source"),
@@ -84,7 +95,7 @@ def untried_or_failed_conversions(discovered: DataFrame, curated: DataFrame, sou
 def load_attempts(curated: DataFrame, loads: DataFrame, source: str) -> DataFrame:
     """Each successful conversion of ``source`` with every load attempt of its
     output, whatever source the load ran under."""
-    c = for_source(curated, source).where(F.col("success")).alias("c")
+    c = filter_by_source(curated, source).where(F.col("success")).alias("c")
     w = loads.alias("w")
     return c.join(w, F.col("c.parquet_file_uri") == F.col("w.parquet_file_uri"), "left").select(
         F.col("c.parquet_file_uri").alias("parquet_file_uri"),
@@ -105,7 +116,7 @@ def untried_or_failed_loads(curated: DataFrame, loads: DataFrame, source: str) -
 def exclude_succeeded(discovered: DataFrame, curated: DataFrame, source: str) -> DataFrame:
     """Discovery rows of ``source`` (repeats kept) whose file never converted
     successfully under any source."""
-    return for_source(discovered, source).join(_converted_uris(curated), "file_uri", "left_anti")
+    return filter_by_source(discovered, source).join(_converted_uris(curated), "file_uri", "left_anti")
 
 
 def pending_conversions(discovered: DataFrame, curated: DataFrame, source: str) -> DataFrame:
@@ -115,7 +126,7 @@ def pending_conversions(discovered: DataFrame, curated: DataFrame, source: str)
     Distinct first, then one anti-join; both shuffle on the URI, so the
     aggregate's partitioning is reused by the join.
     """
-    items = for_source(discovered, source).select("file_uri").distinct()
+    items = filter_by_source(discovered, source).select("file_uri").distinct()
     return (items.join(_converted_uris(curated), "file_uri", "left_anti")
             .select("file_uri", F.lit(source).alias("source")))
 
@@ -131,7 +142,7 @@ def pending_conversions_long(discovered: DataFrame, curated: DataFrame, source:
 def pending_loads(curated: DataFrame, loads: DataFrame, source: str) -> DataFrame:
     """The load backlog of ``source``: ``(parquet_file_uri, source)`` of
     successful conversions whose output never loaded under any source."""
-    outputs = (for_source(curated, source)
+    outputs = (filter_by_source(curated, source)
                .where(F.col("success") & F.col("parquet_file_uri").isNotNull())
                .select("parquet_file_uri").distinct())
     return (outputs.join(_loaded_uris(loads), "parquet_file_uri", "left_anti")

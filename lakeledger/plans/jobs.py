@@ -54,8 +54,8 @@ def discover(spark: SparkSession, raw_dir: str, source: str, ledgers: LedgerStor
     Listing reads names, sizes and times only, never contents.
     """
     listing = list_folder(spark, raw_dir)
-    new = backlog.new_files(listing, ledgers.discovered_files, source).withColumn(
-        "discovery_date", F.lit(_run_date(run_date)))
+    new = backlog.tag_discovered_files(backlog.new_files(listing, ledgers.discovered_files, source),
+                                       source, _run_date(run_date))
     new = materialize(new)
     ledgers.append(DISCOVERED_FILES, new)
     return new
@@ -101,21 +101,28 @@ def convert_files(spark: SparkSession, files: DataFrame, source: str, curated_di
         good = read.where(F.col("error").isNull())
         results = write_curated(spark, good, num_files, chunk_bytes)
         results = materialize(results)
-        ok = F.col("error").isNull() & F.col("write_error").isNull()
-        outcomes = read.join(results, read["target"] == results["target_uri"], "left").select(
-            F.col("file_uri").alias("source_file_uri"),
-            F.when(ok, F.col("target")).alias("parquet_file_uri"),
-            F.lit(source).alias("source"),
-            F.when(ok, F.lit(run_date)).alias("converted_date"),
-            ok.alias("success"),
-            F.when(~ok, F.coalesce(F.col("error"), F.col("write_error"))).alias("error_message"),
-            "batch",
-        )
+        outcomes = conversion_outcomes(read.join(results, read["target"] == results["target_uri"], "left"),
+                                       source, run_date)
         return materialize(outcomes)
     finally:
         read.unpersist()
 
 
+def conversion_outcomes(tried: DataFrame, source: str, run_date: dt.date) -> DataFrame:
+    """One ``curated_files`` row per tried file: a success carries its output
+    URI and the run date and no error; a failure carries only the error."""
+    ok = F.col("error").isNull() & F.col("write_error").isNull()
+    return tried.select(
+        F.col("file_uri").alias("source_file_uri"),
+        F.when(ok, F.col("target")).alias("parquet_file_uri"),
+        F.lit(source).alias("source"),
+        F.when(ok, F.lit(run_date)).alias("converted_date"),
+        ok.alias("success"),
+        F.when(~ok, F.coalesce(F.col("error"), F.col("write_error"))).alias("error_message"),
+        "batch",
+    )
+
+
 def convert(spark: SparkSession, source: str, curated_dir: str, ledgers: LedgerStore,
             batch_size: int | None = None, run_date: dt.date | None = None,
             chunk_bytes: int = dbf.DEFAULT_CHUNK_BYTES, stop_after_batch=None,
@@ -250,15 +257,21 @@ def load(spark: SparkSession, source: str, ledgers: LedgerStore, warehouse_dir:
         append_warehouse_table(rows.drop("parquet_file_uri"), table_path(warehouse_dir, dataset, table))
     if stop_before_ledger is not None:
         stop_before_ledger()
+    outcomes = load_outcomes(checked, source, run_date)
+    ledgers.append(WAREHOUSE_DATASETS, outcomes)
+    return outcomes
+
+
+def load_outcomes(checked: DataFrame, source: str, run_date: dt.date) -> DataFrame:
+    """One ``warehouse_datasets`` row per tried output. On failure dataset,
+    table, count and date are all NULL, even when routing worked."""
     ok = F.col("error").isNull()
-    outcomes = checked.select(
+    return checked.select(
         "parquet_file_uri", F.lit(source).alias("source"), ok.alias("success"),
         F.when(ok, F.col("dataset")).alias("dataset"), F.when(ok, F.col("table")).alias("table"),
         F.when(ok, F.col("num_rows")).alias("entries_count"),
         F.when(ok, F.lit(run_date)).alias("load_date"),
         F.when(~ok, F.col("error")).alias("error_message"))
-    ledgers.append(WAREHOUSE_DATASETS, outcomes)
-    return outcomes
 
 
 def append_warehouse_table(rows: DataFrame, path: str) -> None:
