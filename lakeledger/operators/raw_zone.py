@@ -19,7 +19,7 @@ from lakeledger.functions.uris import (
     relative_to,
 )
 from lakeledger.schemas import PA_LAYOUT, ST_LAYOUT, TABLE_LAYOUTS, Layout
-from lakeledger.session import broadcast_if_small
+from lakeledger.session import broadcast_if_small, task_count
 from lakeledger.sources import dbf
 from lakeledger.sources.dbc import expand_dbc
 
@@ -36,9 +36,13 @@ def dbc_task_count(files: DataFrame) -> int:
     return files.where(is_dbc_name("file_uri")).select("file_uri").count()
 
 
-def decode_ready(raw: DataFrame, keep: tuple[str, ...] = (), dbc_tasks: int | None = None) -> DataFrame:
+def decode_ready(raw: DataFrame, keep: tuple[str, ...] = (), dbc_tasks: int | None = None,
+                 one_file_per_task: bool = False) -> DataFrame:
     """DBF- and DBC-named files ready for record decoding.
 
+    DBC files are expanded in ``dbc_tasks`` tasks; by default up to four per
+    core, or exactly one task per file with ``one_file_per_task``.
+
     Columns: ``file_uri``, ``keep``..., ``header`` (parsed from the stored
     bytes), ``content`` (DBF bytes; for DBC the expansion, NULL when the
     stream is broken), ``codec_error`` and ``complete`` (valid header, stream
@@ -47,7 +51,12 @@ def decode_ready(raw: DataFrame, keep: tuple[str, ...] = (), dbc_tasks: int | No
     named = raw.where(has_dbf_extension("file_uri")).select("file_uri", *keep, "content")
     plain = dbf.with_header(named.where(~is_dbc_name("file_uri"))).withColumn(
         "codec_error", F.lit(None).cast("string"))
-    tasks = dbc_task_count(named) if dbc_tasks is None else dbc_tasks
+    if dbc_tasks is not None:
+        tasks = dbc_tasks
+    elif one_file_per_task:
+        tasks = dbc_task_count(named)
+    else:
+        tasks = task_count(raw.sparkSession, 1 << 30, per_core=4)
     both = plain
     if tasks > 0:
         packed = dbf.with_header(named.where(is_dbc_name("file_uri")))
@@ -135,7 +144,7 @@ def dbc_to_dbf(raw: DataFrame, dbc_tasks: int | None = None) -> DataFrame:
     """Length and SHA-256 of each DBC file's DBF equivalent; ``ok`` false when
     the file is too short or its stream does not decode to its end code."""
     packed = raw.where(is_dbc_name("file_uri")).select("file_uri", "content")
-    tasks = dbc_task_count(raw) if dbc_tasks is None else dbc_tasks
+    tasks = task_count(raw.sparkSession, 1 << 30, per_core=4) if dbc_tasks is None else dbc_tasks
     expanded = expand_dbc(packed, max(tasks, 1), with_digest=True)
     ok = F.col("codec_error").isNull()
     return expanded.select("file_uri", ok.alias("ok"),
@@ -234,7 +243,8 @@ def read_dbf_pa(raw: DataFrame, chunk_bytes: int = dbf.DEFAULT_CHUNK_BYTES) -> D
 def read_dbc_pa(raw: DataFrame, chunk_bytes: int = dbf.DEFAULT_CHUNK_BYTES) -> DataFrame:
     """Outpatient records from every PA-layout ``.dbc`` file whose stream
     decodes completely; the same rows as its DBF equivalent would give."""
-    return read_layout(decode_ready(raw.where(is_dbc_name("file_uri"))), PA_LAYOUT, chunk_bytes)
+    return read_layout(decode_ready(raw.where(is_dbc_name("file_uri")), one_file_per_task=True),
+                       PA_LAYOUT, chunk_bytes)
 
 
 def read_st_registry(raw: DataFrame, chunk_bytes: int = dbf.DEFAULT_CHUNK_BYTES) -> DataFrame:
