@@ -253,7 +253,8 @@ def load(spark: SparkSession, source: str, ledgers: LedgerStore, warehouse_dir:
     for dataset, table in targets:
         layout = layouts[(dataset, table)]
         files = good.where((F.col("dataset") == dataset) & (F.col("table") == table))
-        rows = read_parquet_files(files, layout_schema(layout), task_count(spark, n_files))
+        rows = read_parquet_files(files.select("parquet_file_uri", "ingest_file", "row_groups"),
+                                  layout_schema(layout), task_count(spark, n_files))
         append_warehouse_table(rows.drop("parquet_file_uri"), table_path(warehouse_dir, dataset, table))
     if stop_before_ledger is not None:
         stop_before_ledger()
@@ -280,9 +281,13 @@ def append_warehouse_table(rows: DataFrame, path: str) -> None:
     Only the partitions present in ``rows`` are replaced (dynamic partition
     overwrite): loading a file again replaces its earlier rows instead of
     adding them twice, and other files' rows are untouched. No cast, filter
-    or deduplication is applied.
+    or deduplication is applied. Rows are spread on (file, row group) when
+    ``rows`` carries ``row_group``, so one very large file is written by many
+    tasks.
     """
-    (rows.repartition("ingest_file").write.mode("overwrite")
+    keys = ["ingest_file", "row_group"] if "row_group" in rows.columns else ["ingest_file"]
+    rows = rows.repartition(*keys).drop("row_group")
+    (rows.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("ingest_file").parquet(path))
 

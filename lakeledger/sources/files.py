@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 import pyarrow.fs as pafs
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeledger.functions.errors import format_error
@@ -235,6 +236,7 @@ def schema_signature(schema: T.StructType) -> str:
 FOOTER_SCHEMA = T.StructType([
     T.StructField("parquet_file_uri", T.StringType()),
     T.StructField("num_rows", T.LongType()),
+    T.StructField("row_groups", T.LongType()),
     T.StructField("schema_signature", T.StringType()),
     T.StructField("footer_error", T.StringType()),
 ])
@@ -243,18 +245,20 @@ FOOTER_SCHEMA = T.StructType([
 def _footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for uri in batch.column("parquet_file_uri").to_pylist():
-            rows, sig, error = None, None, None
+            rows, groups, sig, error = None, None, None, None
             try:
                 fs, path = filesystem_path(uri)
                 with fs.open_input_file(path) as f:
                     meta = pq.ParquetFile(f).metadata
                     arrow = meta.schema.to_arrow_schema()
                 rows = meta.num_rows
+                groups = meta.num_row_groups
                 sig = ",".join(f"{fld.name} {_spark_type(fld.type)}" for fld in arrow)
             except (OSError, pa.ArrowException, ValueError) as exc:
                 error = _error(exc, "lakeledger.sources.files.parquet_footers")
             yield _one_row({"parquet_file_uri": pa.array([uri], pa.string()),
                             "num_rows": pa.array([rows], pa.int64()),
+                            "row_groups": pa.array([groups], pa.int64()),
                             "schema_signature": pa.array([sig], pa.string()),
                             "footer_error": pa.array([error], pa.string())})
 
@@ -266,8 +270,8 @@ def parquet_footers(manifest: DataFrame, num_tasks: int) -> DataFrame:
     return spread.mapInArrow(_footers, FOOTER_SCHEMA)
 
 
-def _parquet_reader(schema: T.StructType, tag_column: str):
-    names = [f.name for f in schema.fields if f.name not in (tag_column, "parquet_file_uri")]
+def _parquet_reader(schema: T.StructType, tag_column: str, by_row_group: bool):
+    names = [f.name for f in schema.fields if f.name not in (tag_column, "parquet_file_uri", "row_group")]
     arrow_schema = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in schema.fields
                               if f.name in names])
 
@@ -275,16 +279,21 @@ def _parquet_reader(schema: T.StructType, tag_column: str):
         for batch in batches:
             uris = batch.column("parquet_file_uri").to_pylist()
             tags = batch.column(tag_column).to_pylist()
-            for uri, tag in zip(uris, tags):
+            groups = batch.column("row_group").to_pylist() if by_row_group else [None] * len(uris)
+            for uri, tag, group in zip(uris, tags, groups):
                 fs, path = filesystem_path(uri)
                 with fs.open_input_file(path) as f:
                     pf = pq.ParquetFile(f)
-                    for piece in pf.iter_batches(columns=names):
+                    pieces = (pf.iter_batches(columns=names, row_groups=[group]) if group is not None
+                              else pf.iter_batches(columns=names))
+                    for piece in pieces:
                         table = pa.Table.from_batches([piece]).cast(arrow_schema)
                         for out in table.to_batches():
                             n = out.num_rows
                             cols = {"parquet_file_uri": pa.array([uri] * n, pa.string()),
                                     tag_column: pa.array([tag] * n, pa.string())}
+                            if by_row_group:
+                                cols["row_group"] = pa.array([group] * n, pa.int64())
                             cols.update({name: out.column(name) for name in names})
                             yield _one_row(cols)
     return read
@@ -295,10 +304,21 @@ def read_parquet_files(manifest: DataFrame, data_schema: T.StructType, num_tasks
     """Rows of the Parquet files named in ``manifest`` (``parquet_file_uri``
     and ``tag_column``), read inside tasks, with ``data_schema`` columns.
 
-    Use after :func:`parquet_footers` confirmed each file's schema; a read
-    error here fails the task like any corrupt input would.
+    When ``manifest`` has a ``row_groups`` column (from
+    :func:`parquet_footers`), each row group is a separate unit of work, so
+    one very large file is read by many tasks; the output then carries
+    ``row_group``. Use after the footers confirmed each file's schema; a
+    read error here fails the task like any corrupt input would.
     """
-    out_schema = T.StructType([T.StructField("parquet_file_uri", T.StringType()),
-                               T.StructField(tag_column, T.StringType())] + list(data_schema.fields))
-    spread = manifest.select("parquet_file_uri", tag_column).repartition(max(1, num_tasks), "parquet_file_uri")
-    return spread.mapInArrow(_parquet_reader(out_schema, tag_column), out_schema)
+    by_group = "row_groups" in manifest.columns
+    head = [T.StructField("parquet_file_uri", T.StringType()), T.StructField(tag_column, T.StringType())]
+    if by_group:
+        head.append(T.StructField("row_group", T.LongType()))
+        units = manifest.where(F.col("row_groups") > 0).select(
+            "parquet_file_uri", tag_column,
+            F.explode(F.sequence(F.lit(0).cast("long"), F.col("row_groups") - 1)).alias("row_group"),
+        ).repartition(max(1, num_tasks), "parquet_file_uri", "row_group")
+    else:
+        units = manifest.select("parquet_file_uri", tag_column).repartition(max(1, num_tasks), "parquet_file_uri")
+    out_schema = T.StructType(head + list(data_schema.fields))
+    return units.mapInArrow(_parquet_reader(out_schema, tag_column, by_group), out_schema)
