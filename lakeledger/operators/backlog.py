@@ -224,7 +224,7 @@ def next_batch(pending: DataFrame, batch_size: int) -> DataFrame:
     return pending.select("file_uri", "source").orderBy("file_uri").limit(batch_size)
 
 
-# Reference SQL (DuckDB dialect) stating what each backlog query returns, over
+# SQL (DuckDB dialect) stating what each backlog query returns, over
 # views named after the tables; ``{source}`` and ``{batch_size}`` are filled in.
 
 CONVERSION_ATTEMPTS_SQL = """

@@ -274,7 +274,7 @@ def unrouted_files(curated: DataFrame, loads: DataFrame, routes: DataFrame) -> D
             .select("parquet_file_uri", "source", "prefix", F.col("_l").isNull().alias("pending")))
 
 
-# Reference SQL (DuckDB dialect) stating what each report returns, over views
+# SQL (DuckDB dialect) stating what each report returns, over views
 # named after the tables. ``{run_date}`` is filled in where used.
 
 ATTEMPT_COUNTS_SQL = """

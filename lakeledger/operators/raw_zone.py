@@ -283,7 +283,7 @@ def pa_field_null_profile(raw: DataFrame, chunk_bytes: int = dbf.DEFAULT_CHUNK_B
         "field", "records", "nulls", "blanks")
 
 
-# Reference SQL (DuckDB dialect) for the rules that need no decoding.
+# SQL (DuckDB dialect) stating the rules that need no decoding.
 
 LISTING_EXCEPTIONS_SQL = """
 WITH f AS (

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from lakeledger.operators import backlog
 from lakeledger.schemas import CURATED_FILES_SCHEMA, DISCOVERED_FILES_SCHEMA, WAREHOUSE_DATASETS_SCHEMA
 
+# Ledger rows are generated and made up for the test.
 URIS = ["file:/r/a.dbc", "file:///r/a.dbc", "file:/r/B.dbf", "file:/r/b.dbf", "file:/r/c d.dbf"]
 SOURCES = ["SIA", "SUS", "OTHER"]
 DAY = dt.date(2024, 1, 31)

@@ -9,6 +9,7 @@ from lakeledger.operators import raw_zone
 from lakeledger.schemas import PA_LAYOUT, ST_LAYOUT
 from lakeledger.sources import dbf
 
+# Field lists, rows and broken files below are made up for the tests.
 FIELDS = [("NAME", "C", 4, 0), ("CODE", "C", 7, 0), ("AMT", "N", 6, 2), ("N", "N", 4, 0),
           ("DAY", "D", 8, 0), ("OK", "L", 1, 0), ("F", "F", 6, 2)]
 ROWS = [

@@ -33,6 +33,8 @@ class Folder:
 
 @pytest.fixture()
 def zone(spark, scratch_dir):
+    # Every file here, including the junk, cut and mislabelled ones, is made
+    # up for the test.
     z = Folder(scratch_dir)
     good = w.dbf(PA, pa_rows(40, 1), deleted={3})
     z.put("PA01.dbf", good)

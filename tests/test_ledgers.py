@@ -9,6 +9,7 @@ DAY = dt.date(2024, 1, 31)
 
 
 def test_append_refuses_batch_with_null_required_column(spark, scratch_dir):
+    # The ledger rows are made up for the test.
     store = LedgerStore(spark, "file:" + scratch_dir).create()
     good = spark.createDataFrame([("file:/r/a.dbf", "file:/c/a.dbf.parquet", "SIA", DAY, True, None)] * 2,
                                  CURATED_FILES_SCHEMA)

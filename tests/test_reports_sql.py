@@ -54,7 +54,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_reports_equal_reference_sql(spark, scale):
+def test_reports_equal_their_sql(spark, scale):
     folder = data_dir(scale)
     con = duck(folder)
     failures = []
