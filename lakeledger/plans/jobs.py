@@ -133,7 +133,7 @@ def convert(spark: SparkSession, source: str, curated_dir: str, ledgers: LedgerS
     ``curated_files`` after its outputs are written. Returns the appended rows.
 
     Consecutive batches are converted together in waves of about
-    ``wave_files`` files (default: eight per core of the cluster), so a
+    ``wave_files`` files (default: sixteen per core of the cluster), so a
     small batch size does not leave the cluster idle. Every output of a wave
     is written before any of its batches is recorded; the wave's outcomes
     are then appended in one write (or batch by batch with
@@ -158,7 +158,7 @@ def convert(spark: SparkSession, source: str, curated_dir: str, ledgers: LedgerS
     size = batch_size if batch_size and batch_size > 0 else 1 << 30
     plan = materialize(backlog.batch_plan(pending, size))
     batches = plan.agg(F.max("batch")).first()[0] or 0
-    target = wave_files or 8 * spark.sparkContext.defaultParallelism
+    target = wave_files or 16 * spark.sparkContext.defaultParallelism
     per_wave = max(1, -(-target // size)) if size < (1 << 30) else 1
     appended = []
     for first in range(1, batches + 1, per_wave):
