@@ -1,10 +1,11 @@
 """Append-only ledger storage.
 
 Each ledger is a Parquet dataset in ``<folder>/<ledger name>``. Rows are only
-ever appended. An append checks the declared NOT NULL columns inside the same
-write job, with ``raise_error``: a batch with a NULL in a required column
-fails its job, the output committer discards the job's files, and the ledger
-is left unchanged.
+ever appended. An append checks the declared NOT NULL columns first, and
+again inside the write job with ``raise_error``: a batch with a NULL in a
+required column is refused whole (a failed job's files are discarded by the
+output committer), and the ledger is left unchanged. Batches are small
+staged tables, so the first check costs one short scan.
 """
 
 from __future__ import annotations
@@ -104,9 +105,12 @@ class LedgerStore:
 
 def append_ledger(rows: DataFrame, path: str, name: str) -> None:
     """Append rows to the ledger dataset at ``path`` without touching earlier
-    rows. The required-column check runs inside the write job, so a refused
-    batch writes nothing."""
+    rows. A batch with a NULL in a required column is refused before any
+    write starts; the same check also runs inside the write job, so a batch
+    that changes in between still writes nothing."""
     schema = LEDGER_SCHEMAS[name]
+    if null_required_rows(rows, schema).limit(1).count():
+        raise LedgerRejected(f"batch for {name} has a NULL in a required column; nothing appended")
     try:
         conform(rows, schema, name).write.mode("append").parquet(path)
     except PySparkException as exc:
