@@ -261,6 +261,17 @@ def read_dbf_any_layout(raw: DataFrame, chunk_bytes: int = dbf.DEFAULT_CHUNK_BYT
     return dbf.field_values(dbf.records(dbf.record_chunks(usable, chunk_bytes)))
 
 
+def competence_coverage(raw: DataFrame, chunk_bytes: int = dbf.DEFAULT_CHUNK_BYTES) -> DataFrame:
+    """Per source and competence month (``COMPET``) of outpatient records:
+    the files holding such records and the live records, to spot months that
+    are missing or thin. DBF and DBC files count alike; a NULL month is kept
+    as its own group."""
+    ready = decode_ready(raw.select("file_uri", "source", "content"), keep=("source",))
+    recs = read_layout(ready, PA_LAYOUT, chunk_bytes, keep=("source",))
+    return recs.groupBy("source", "COMPET").agg(
+        F.countDistinct("file_uri").alias("files"), F.count(F.lit(1)).alias("records"))
+
+
 def pa_field_null_profile(raw: DataFrame, chunk_bytes: int = dbf.DEFAULT_CHUNK_BYTES) -> DataFrame:
     """For each PA field: live records, NULL decoded values, and how many of
     those came from all-blank field bytes."""

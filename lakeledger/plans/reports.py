@@ -294,6 +294,10 @@ def read_dbf_any_layout(spark: SparkSession, folder: str) -> DataFrame:
     return raw_zone.read_dbf_any_layout(Tables(spark, folder).raw_files)
 
 
+def competence_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return raw_zone.competence_coverage(Tables(spark, folder).raw_files)
+
+
 def pa_field_null_profile(spark: SparkSession, folder: str) -> DataFrame:
     return raw_zone.pa_field_null_profile(Tables(spark, folder).raw_files)
 

@@ -152,3 +152,17 @@ def test_schema_drift_and_entries(spark):
 def test_typed_values_use_decimal(spark):
     rows = reports.read_dbf_pa(spark, data_dir("sf0.001")).limit(5).collect()
     assert all(r.VAL_APPR is None or isinstance(r.VAL_APPR, decimal.Decimal) for r in rows)
+
+
+def test_competence_coverage(spark):
+    folder = data_dir("sf0.01")
+    groups = {}
+    for uri, source, content in raw_rows(folder):
+        recs = bf.decode_file(uri, bytes(content) if content is not None else None, PA)
+        for rec in recs or []:
+            key = (source, rec[3])
+            files, n = groups.get(key, (set(), 0))
+            files.add(uri)
+            groups[key] = (files, n + 1)
+    got = {(r.source, r.COMPET): (r.files, r.records) for r in reports.competence_coverage(spark, folder).collect()}
+    assert got == {k: (len(v[0]), v[1]) for k, v in groups.items()}

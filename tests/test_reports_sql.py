@@ -63,3 +63,11 @@ def test_reports_equal_their_sql(spark, scale):
         if not ok:
             failures.append((getattr(func, "__name__", "lambda"), why))
     assert not failures
+
+
+def test_sql_backlog_binds_the_source_as_a_value(spark):
+    folder = data_dir("sf0.01")
+    # A made-up source value that would change the query if spliced into it.
+    hostile = "SIA' OR '1'='1"
+    assert reports.ledger_sql_backlog(spark, folder, hostile).count() == 0
+    assert reports.ledger_sql_backlog(spark, folder, "SIA").count() == reports.pending_loads(spark, folder).count()
