@@ -18,6 +18,11 @@ from pyspark.sql import types as T
 from lakeledger.schemas import LEDGER_NAMES, LEDGER_SCHEMAS
 
 
+# A ledger batch is small; writing it as a few files keeps later backlog
+# scans from opening many tiny files.
+MAX_FILES_PER_APPEND = 8
+
+
 class LedgerRejected(ValueError):
     """A batch broke its ledger's declared schema and was not appended."""
 
@@ -111,6 +116,8 @@ def append_ledger(rows: DataFrame, path: str, name: str) -> None:
     schema = LEDGER_SCHEMAS[name]
     if null_required_rows(rows, schema).limit(1).count():
         raise LedgerRejected(f"batch for {name} has a NULL in a required column; nothing appended")
+    if rows.rdd.getNumPartitions() > MAX_FILES_PER_APPEND:
+        rows = rows.coalesce(MAX_FILES_PER_APPEND)
     try:
         conform(rows, schema, name).write.mode("append").parquet(path)
     except PySparkException as exc:
