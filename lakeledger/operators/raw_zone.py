@@ -38,30 +38,34 @@ def dbc_task_count(files: DataFrame) -> int:
 
 def decode_ready(raw: DataFrame, keep: tuple[str, ...] = (), dbc_tasks: int | None = None,
                  one_file_per_task: bool = False) -> DataFrame:
-    """DBF- and DBC-named files ready for record decoding.
-
-    DBC files are expanded in ``dbc_tasks`` tasks; by default up to four per
-    core, or exactly one task per file with ``one_file_per_task``.
+    """DBF- and DBC-named files ready for record decoding, from one scan.
 
     Columns: ``file_uri``, ``keep``..., ``header`` (parsed from the stored
     bytes), ``content`` (DBF bytes; for DBC the expansion, NULL when the
     stream is broken), ``codec_error`` and ``complete`` (valid header, stream
     intact, every header-counted record present).
+
+    DBC files are expanded where they were read when the scan already has at
+    least one partition per core; a smaller input is first spread over up to
+    four tasks per core. ``one_file_per_task`` gives each file its own task;
+    ``dbc_tasks=0`` declares that there are no DBC files, so nothing goes
+    through Python but the header bytes.
     """
-    named = raw.where(has_dbf_extension("file_uri")).select("file_uri", *keep, "content")
-    plain = dbf.with_header(named.where(~is_dbc_name("file_uri"))).withColumn(
-        "codec_error", F.lit(None).cast("string"))
-    if dbc_tasks is not None:
-        tasks = dbc_tasks
-    elif one_file_per_task:
-        tasks = dbc_task_count(named)
+    spark = raw.sparkSession
+    named = dbf.with_header(raw.where(has_dbf_extension("file_uri")).select("file_uri", *keep, "content"))
+    if dbc_tasks == 0:
+        ready = named.withColumn("codec_error", F.lit(None).cast("string"))
     else:
-        tasks = task_count(raw.sparkSession, 1 << 30, per_core=4)
-    both = plain
-    if tasks > 0:
-        packed = dbf.with_header(named.where(is_dbc_name("file_uri")))
-        both = plain.unionByName(expand_dbc(packed, tasks))
-    return both.withColumn("complete", dbf.is_complete() & F.col("codec_error").isNull())
+        if dbc_tasks is not None:
+            tasks = dbc_tasks
+        elif one_file_per_task:
+            tasks = dbc_task_count(raw.where(has_dbf_extension("file_uri")))
+        elif named.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
+            tasks = task_count(spark, 1 << 30, per_core=4)
+        else:
+            tasks = None
+        ready = expand_dbc(named, tasks)
+    return ready.withColumn("complete", dbf.is_complete() & F.col("codec_error").isNull())
 
 
 def live_record_counts(ready: DataFrame, chunk_bytes: int = dbf.DEFAULT_CHUNK_BYTES) -> DataFrame:

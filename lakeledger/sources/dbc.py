@@ -43,10 +43,15 @@ def _expander(content_col: str, with_digest: bool):
         for batch in batches:
             idx = batch.schema.get_field_index(content_col)
             contents = batch.column(idx)
+            uris = batch.column("file_uri")
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1)
                 try:
-                    dbf = dbf_equivalent(contents[i].as_py())
+                    uri = uris[i].as_py()
+                    if uri is not None and uri.lower().endswith(".dbc"):
+                        dbf = dbf_equivalent(contents[i].as_py())
+                    else:
+                        dbf = contents[i].as_py()
                     error = None
                 except ImplodeError as exc:
                     dbf = None
@@ -64,18 +69,21 @@ def _expander(content_col: str, with_digest: bool):
     return expand
 
 
-def expand_dbc(files: DataFrame, num_partitions: int, content: str = "content",
+def expand_dbc(files: DataFrame, num_partitions: int | None, content: str = "content",
                with_digest: bool = False) -> DataFrame:
-    """Replace ``content`` of DBC rows by their DBF equivalent.
+    """Replace ``content`` of DBC rows (name ending in .dbc, any case) by
+    their DBF equivalent; other rows pass unchanged.
 
-    Adds ``codec_error`` (NULL on success; then ``content`` is NULL) and, with
-    ``with_digest``, the SHA-256 of the DBF equivalent as ``dbf_sha256``.
-    ``num_partitions`` should be about the number of files, so each task
-    decompresses one file.
+    Adds ``codec_error`` (NULL on success; on failure ``content`` is NULL)
+    and, with ``with_digest``, the SHA-256 of the DBF equivalent as
+    ``dbf_sha256``. With ``num_partitions`` the files are first spread over
+    that many tasks by URI (one file per task when it equals the number of
+    files); without it each file is expanded where it was read, which on a
+    large input is already balanced by the byte-sized scan splits.
     """
     fields = list(files.schema.fields) + [T.StructField("codec_error", T.StringType(), True)]
     if with_digest:
         fields.append(T.StructField("dbf_sha256", T.StringType(), True))
     out_schema = T.StructType(fields)
-    spread = files.repartition(max(1, num_partitions), "file_uri")
+    spread = files.repartition(max(1, num_partitions), "file_uri") if num_partitions else files
     return spread.mapInArrow(_expander(content, with_digest), out_schema)
