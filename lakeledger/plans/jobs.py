@@ -38,6 +38,10 @@ from lakeledger.sources.listing import list_folder
 
 FRAME = "lakeledger.plans.jobs"
 
+# Conversion waves: files per core of the cluster, and the smallest wave.
+WAVE_FILES_PER_CORE = 4
+MIN_WAVE_FILES = 256
+
 
 def _run_date(run_date: dt.date | None) -> dt.date:
     return run_date or dt.date.today()
@@ -133,8 +137,10 @@ def convert(spark: SparkSession, source: str, curated_dir: str, ledgers: LedgerS
     ``curated_files`` after its outputs are written. Returns the appended rows.
 
     Consecutive batches are converted together in waves of about
-    ``wave_files`` files (default: sixteen per core of the cluster), so a
-    small batch size does not leave the cluster idle. Every output of a wave
+    ``wave_files`` files (default: four per core of the cluster, at least
+    256), so a small batch size does not leave the cluster idle while a
+    wave's decoded files, kept for its stages, stay within the executors'
+    memory and disk. Every output of a wave
     is written before any of its batches is recorded; the wave's outcomes
     are then appended in one write (or batch by batch with
     ``append_each_batch``), which keeps the ledger from filling with tiny
@@ -158,7 +164,7 @@ def convert(spark: SparkSession, source: str, curated_dir: str, ledgers: LedgerS
     size = batch_size if batch_size and batch_size > 0 else 1 << 30
     plan = materialize(backlog.batch_plan(pending, size))
     batches = plan.agg(F.max("batch")).first()[0] or 0
-    target = wave_files or 16 * spark.sparkContext.defaultParallelism
+    target = wave_files or max(MIN_WAVE_FILES, WAVE_FILES_PER_CORE * spark.sparkContext.defaultParallelism)
     per_wave = max(1, -(-target // size)) if size < (1 << 30) else 1
     appended = []
     for first in range(1, batches + 1, per_wave):

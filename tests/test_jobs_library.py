@@ -112,3 +112,26 @@ def test_crash_between_warehouse_and_ledger_then_repair(spark, zone):
     rows = ledgers.curated_files.where(F.col("source_file_uri").endswith("PAshort.dbf")).collect()
     assert sorted(r.success for r in rows) == [False, False, True]
     assert table(spark, zone).where(F.col("ingest_file") == "PAshort.dbf.parquet").count() == 7
+
+
+def test_resumed_convert_records_each_file_once(spark, zone):
+    ledgers = LedgerStore(spark, "file:" + zone.root + "/ledgers").create()
+    jobs.discover(spark, "file:" + zone.raw + "/", "SIA", ledgers, DAY)
+    pending = ledgers.discovered_files.count()
+    curated = "file:" + zone.root + "/curated"
+
+    class Crash(Exception):
+        pass
+
+    def crash(batch):
+        if batch == 3:
+            raise Crash()
+
+    with pytest.raises(Crash):
+        jobs.convert(spark, "SIA", curated, ledgers, 2, DAY, stop_after_batch=crash, run_id="r1",
+                     append_each_batch=True)
+    assert ledgers.curated_files.count() == 4
+    jobs.convert(spark, "SIA", curated, ledgers, 2, DAY, run_id="r1", append_each_batch=True)
+    rows = ledgers.curated_files.collect()
+    assert len(rows) == pending
+    assert len({r.source_file_uri for r in rows}) == pending
