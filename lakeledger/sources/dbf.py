@@ -6,12 +6,12 @@ u16 at 8, record length u16 at 10, little-endian), 32-byte field descriptors
 terminator at ``header_length - 1``, then fixed-width records whose first byte
 is ``'*'`` for a deleted record. A final 0x1A may follow.
 
-Everything here is built from built-in functions (``substring`` on binary,
-``decode``, ``try_cast``, ``try_to_date``, higher-order ``transform``), so the
-work stays in the JVM and inside whole-stage code generation:
+Record work is built from built-in functions (``substring`` on binary,
+``decode``, ``try_cast``, ``try_to_date``), so it stays in the JVM and inside
+whole-stage code generation:
 
-1. :func:`with_header` parses the header of each file once, from the first
-   ``header_length`` bytes only.
+1. :func:`with_header` parses the header of each file once, sending only the
+   first ``header_length`` bytes to a small vectorized Arrow UDF.
 2. :func:`record_chunks` cuts each complete file into chunks of whole records
    with ``explode(sequence(...))`` and redistributes them, so one large file
    is decoded by many tasks.
@@ -37,6 +37,7 @@ DEFAULT_CHUNK_BYTES = 8 * 1024 * 1024
 
 DELETED_FLAG = bytearray(b"*")
 
+
 def _byte_at(content: Column, offset: int) -> Column:
     """Unsigned byte at 0-based ``offset``; NULL past the end."""
     return F.conv(F.nullif(F.hex(content.substr(offset + 1, 1)), F.lit("")), 16, 10).cast("long")
