@@ -262,7 +262,8 @@ def read_dbf_any_layout(raw: DataFrame, chunk_bytes: int = dbf.DEFAULT_CHUNK_BYT
     whose field types are all decodable, as text."""
     ready = decode_ready(raw)
     usable = ready.where(F.col("complete") & dbf.has_supported_types())
-    return dbf.field_values(dbf.records(dbf.record_chunks(usable, chunk_bytes)))
+    chunks = dbf.record_chunks(usable, chunk_bytes, keep=("header",))
+    return dbf.field_values(dbf.records(chunks, keep=("header",)))
 
 
 def competence_coverage(raw: DataFrame, chunk_bytes: int = dbf.DEFAULT_CHUNK_BYTES) -> DataFrame:

@@ -86,10 +86,12 @@ def record_chunks(files: DataFrame, chunk_bytes: int = DEFAULT_CHUNK_BYTES,
 
     ``files`` needs ``file_uri``, ``content`` and ``header`` (from
     :func:`with_header`). Each output row holds up to ``chunk_bytes`` of record
-    bytes; rows are hash-partitioned on (file, chunk) so a large file is
-    decoded by many tasks. Without ``partitions`` adaptive execution sizes
-    the partitions (small chunks are coalesced up to its advisory size).
-    Files that are not complete give no chunks.
+    bytes and the flat ``record_length``; rows are hash-partitioned on (file,
+    chunk) so a large file is decoded by many tasks. Without ``partitions``
+    adaptive execution sizes the partitions (small chunks are coalesced up
+    to its advisory size). Files that are not complete give no chunks.
+    ``keep`` names extra columns to carry along (``header`` among them when
+    later steps need the field list).
     """
     h = F.col("header")
     per_chunk = F.greatest(F.lit(1).cast("long"),
@@ -97,35 +99,38 @@ def record_chunks(files: DataFrame, chunk_bytes: int = DEFAULT_CHUNK_BYTES,
     n_chunks = F.ceil(h["record_count"] / per_chunk).cast("long")
     exploded = (
         files.where(is_complete(content) & (h["record_count"] > 0))
-        .select("file_uri", *keep, content, "header",
+        .select("file_uri", *keep, content,
+                h["header_length"].alias("_header_length"),
+                h["record_length"].alias("record_length"),
+                h["record_count"].alias("_record_count"),
                 per_chunk.alias("_per_chunk"),
                 F.explode(F.sequence(F.lit(0).cast("long"), n_chunks - 1)).alias("chunk"))
     )
     first = F.col("chunk") * F.col("_per_chunk")
-    count = F.least(F.col("_per_chunk"), h["record_count"] - first)
-    start = h["header_length"] + first * h["record_length"] + 1
+    count = F.least(F.col("_per_chunk"), F.col("_record_count") - first)
+    start = F.col("_header_length") + first * F.col("record_length") + 1
     return (
         exploded.select(
-            "file_uri", *keep, "header", "chunk",
+            "file_uri", *keep, "record_length", "chunk",
             first.alias("first_record"),
             count.alias("records"),
-            F.col(content).substr(start.cast("int"), (count * h["record_length"]).cast("int")).alias("bytes"),
+            F.col(content).substr(start.cast("int"), (count * F.col("record_length")).cast("int")).alias("bytes"),
         )
         .repartition(*([partitions] if partitions else []), "file_uri", "chunk")
     )
 
 
 def records(chunks: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """One row per record: ``file_uri``, ``record_no`` (1-based, deleted
-    records counted), ``deleted`` and the record bytes ``record``."""
-    h = F.col("header")
+    """One row per record: ``file_uri``, the ``keep`` columns, ``record_no``
+    (1-based, deleted records counted), ``deleted`` and the record bytes
+    ``record``."""
+    rl = F.col("record_length")
     exploded = chunks.select(
-        "file_uri", *keep, "header", "first_record", "bytes",
+        "file_uri", *keep, "record_length", "first_record", "bytes",
         F.explode(F.sequence(F.lit(0).cast("long"), F.col("records") - 1)).alias("_i"))
-    record = F.col("bytes").substr((F.col("_i") * h["record_length"] + 1).cast("int"),
-                                   h["record_length"].cast("int"))
+    record = F.col("bytes").substr((F.col("_i") * rl + 1).cast("int"), rl.cast("int"))
     return exploded.select(
-        "file_uri", *keep, "header",
+        "file_uri", *keep,
         (F.col("first_record") + F.col("_i") + 1).alias("record_no"),
         record.alias("record"),
     ).withColumn("deleted", F.col("record").substr(1, 1) == F.lit(DELETED_FLAG))
