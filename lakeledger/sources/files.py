@@ -108,6 +108,18 @@ WRITE_RESULT_SCHEMA = T.StructType([
 ])
 
 
+def _runs(values: pa.Array) -> list[tuple[int, int]]:
+    """``(start, end)`` of each run of equal adjacent values, found with
+    vectorized compares (the rows arrive sorted by target)."""
+    n = len(values)
+    if n == 0:
+        return []
+    changed = pc.not_equal(values.slice(1), values.slice(0, n - 1))
+    cuts = pc.indices_nonzero(pc.fill_null(changed, True)).to_pylist()
+    bounds = [0] + [c + 1 for c in cuts] + [n]
+    return list(zip(bounds[:-1], bounds[1:]))
+
+
 def _writer(data_columns: list[str], arrow_schema: pa.Schema):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, writer, tmp, fs, path, rows, error = None, None, None, None, None, 0, None
@@ -134,13 +146,8 @@ def _writer(data_columns: list[str], arrow_schema: pa.Schema):
 
         for batch in batches:
             targets = batch.column("target_uri")
-            start = 0
-            n = batch.num_rows
-            while start < n:
+            for start, end in _runs(targets):
                 target = targets[start].as_py()
-                end = start
-                while end < n and targets[end].as_py() == target:
-                    end += 1
                 if target != current:
                     if current is not None:
                         yield finish()
@@ -163,7 +170,6 @@ def _writer(data_columns: list[str], arrow_schema: pa.Schema):
                         rows += data.num_rows
                     except (OSError, pa.ArrowException) as exc:
                         error = _error(exc, "lakeledger.sources.files.write_parquet_files")
-                start = end
         if current is not None:
             yield finish()
     return write
