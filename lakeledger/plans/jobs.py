@@ -90,10 +90,11 @@ def convert_files(spark: SparkSession, files: DataFrame, source: str, curated_di
     """Convert the files named in ``files`` (``file_uri``) and return one
     ``curated_files`` row per file; writes one Parquet output per good file.
 
-    Files are read (DBC expanded) once per task and kept for the stages that
-    follow; each distinct field layout is decoded and written as one set.
+    Files are read, their headers parsed and DBC files expanded in one task
+    per group of files, and kept for the stages that follow; each distinct
+    field layout is decoded and written as one set.
     """
-    read = dbf.with_header(read_contents(files, task_count(spark, num_files, per_core=4)))
+    read = read_contents(files, task_count(spark, num_files, per_core=4))
     if "batch" in files.columns:
         read = read.join(files.select("file_uri", "batch"), "file_uri", "left")
     else:

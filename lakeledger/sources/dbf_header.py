@@ -37,7 +37,7 @@ _ARROW_FIELD = pa.struct([
     ("position", pa.int64()), ("name", pa.string()), ("type", pa.string()),
     ("width", pa.int64()), ("decimals", pa.int64()), ("offset", pa.int64()),
 ])
-_ARROW_HEADER = pa.struct([
+ARROW_HEADER_TYPE = pa.struct([
     ("valid", pa.bool_()), ("record_count", pa.int64()), ("header_length", pa.int64()),
     ("record_length", pa.int64()), ("field_count", pa.int64()),
     ("fields", pa.list_(_ARROW_FIELD)), ("layout", pa.string()),
@@ -89,4 +89,4 @@ def parse_header(prefix: bytes | None) -> dict:
 @F.arrow_udf(HEADER_TYPE)
 def parse_header_udf(prefix: pa.Array) -> pa.Array:
     """Vectorized :func:`parse_header` over a binary column of header bytes."""
-    return pa.array([parse_header(p) for p in prefix.to_pylist()], type=_ARROW_HEADER)
+    return pa.array([parse_header(p) for p in prefix.to_pylist()], type=ARROW_HEADER_TYPE)

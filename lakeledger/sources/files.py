@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 
 from lakeledger.functions.errors import format_error
 from lakeledger.sources.dbc import dbf_equivalent
+from lakeledger.sources.dbf_header import ARROW_HEADER_TYPE, HEADER_TYPE, parse_header
 from lakeledger.sources.implode import ImplodeError
 
 # Characters a Hadoop path URI keeps unescaped besides letters, digits and "-._~".
@@ -63,6 +64,7 @@ READ_SCHEMA = T.StructType([
     T.StructField("file_uri", T.StringType()),
     T.StructField("content", T.BinaryType()),
     T.StructField("read_error", T.StringType()),
+    T.StructField("header", HEADER_TYPE),
 ])
 
 
@@ -70,11 +72,12 @@ def _reader(expand: bool):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for uri in batch.column("file_uri").to_pylist():
-                content, error = None, None
+                content, error, header = None, None, parse_header(None)
                 try:
                     fs, path = filesystem_path(uri)
                     with fs.open_input_stream(path) as f:
                         content = f.read()
+                    header = parse_header(content)
                     if expand and uri.lower().endswith(".dbc"):
                         content = dbf_equivalent(content)
                 except ImplodeError as exc:
@@ -83,15 +86,17 @@ def _reader(expand: bool):
                     content, error = None, _error(exc, "lakeledger.sources.files.read_contents")
                 yield _one_row({"file_uri": pa.array([uri], pa.string()),
                                 "content": pa.array([content], pa.binary()),
-                                "read_error": pa.array([error], pa.string())})
+                                "read_error": pa.array([error], pa.string()),
+                                "header": pa.array([header], ARROW_HEADER_TYPE)})
     return read
 
 
 def read_contents(manifest: DataFrame, num_tasks: int, expand_dbc: bool = True) -> DataFrame:
-    """``(file_uri, content, read_error)`` for every URI in ``manifest``.
+    """``(file_uri, content, read_error, header)`` for every URI in ``manifest``.
 
-    Files are spread over ``num_tasks`` tasks by URI; a DBC file is expanded
-    to its DBF equivalent in the same task when ``expand_dbc``. A missing or
+    Files are spread over ``num_tasks`` tasks by URI. The task that reads a
+    file also parses its header from the stored bytes and, when
+    ``expand_dbc``, expands a DBC file to its DBF equivalent. A missing or
     unreadable file, or a broken DBC stream, gives NULL content and an error.
     """
     spread = manifest.select("file_uri").repartition(max(1, num_tasks), "file_uri")
