@@ -33,7 +33,7 @@ from lakeledger.session import materialize
 
 WORDS = 5
 # Shingles in more sets than this go last in the key order.
-FREQUENT = 50
+FREQUENT = 16
 # Cells of each frequency bitmap (8 MB); fuller bitmaps only let more keys pass.
 CELL_BITS = 26
 FLUSH = 1 << 21
@@ -41,6 +41,11 @@ SIGNATURE_LONGS = 16
 SIGNATURE = [f"s{i}" for i in range(SIGNATURE_LONGS)]
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
 def shingle_sets(texts: pa.Array):
     """The sorted distinct shingles of every row."""
     for _, part in slices(texts):
@@ -48,7 +53,7 @@ def shingle_sets(texts: pa.Array):
         full = windows(words.hashes, WORDS)
         for first, last in zip(words.rows[:-1].tolist(), words.rows[1:].tolist()):
             if last - first >= WORDS:
-                yield np.unique(full[first:last - WORDS + 1])
+                yield distinct(full[first:last - WORDS + 1])
             else:
                 yield windows(words.hashes[first:last], last - first) if last > first else full[:0]
 
@@ -171,8 +176,7 @@ def _keys(frequencies):
             keys = keys[Frequencies.test(frequencies.value.again, keys)]
             if len(keys):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys.view(np.int64)), pa.array(np.full(len(keys), own)), pa.array(np.full(len(keys), n))],
-                    ["key", "set_id", "n"])
+                    [pa.array(keys.view(np.int64)), pa.array(np.full(len(keys), own))], ["key", "set_id"])
 
     def joined(batches):
         pending, size = [], 0
@@ -194,24 +198,31 @@ def _signature(shingles: np.ndarray) -> np.ndarray:
     return np.packbits((bits & 1).astype(np.uint8)).view(np.int64)
 
 
-def _arrays(wanted):
-    """Size, signature and sorted shingles of the sets of wanted documents."""
-    def emit(batches):
+def _describe(wanted, emit_sets):
+    """Pass on the sets of wanted documents."""
+    def describe(batches):
         for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
             cell = batch.column(2).to_numpy(zero_copy_only=False)
             keep = np.flatnonzero(wanted.value[cell >> 3] >> (cell & 7).astype(np.uint8) & 1)
             for at in range(0, len(keep), 500):
-                rows = pa.array(keep[at:at + 500])
-                sets = [s for s in shingle_sets(batch.column(1).take(rows)) if len(s)]
+                sets = [s for s in shingle_sets(batch.column(1).take(pa.array(keep[at:at + 500]))) if len(s)]
                 if sets:
-                    signatures = np.stack([_signature(s) for s in sets])
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([set_id(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
-                         *(pa.array(c) for c in signatures.T.copy()), pa.array([s.tobytes() for s in sets], pa.binary())],
-                        ["set_id", "n", *SIGNATURE, "shingles"])
+                    yield emit_sets(sets)
+
+    return describe
+
+
+def _with_signatures(sets):
+    signatures = np.stack([_signature(s) for s in sets])
+    return pa.RecordBatch.from_arrays(
+        [pa.array([set_id(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
+         *(pa.array(c) for c in signatures.T.copy())], ["set_id", "n", *SIGNATURE])
 
-    return emit
+
+def _with_shingles(sets):
+    return pa.RecordBatch.from_arrays(
+        [pa.array([set_id(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())],
+        ["set_id", "shingles"])
 
 
 WANTED_BITS = 26
@@ -243,24 +254,60 @@ def _links(batches):
         yield batch.select([0, 1]).take(pa.array(keep, pa.int64()))
 
 
-def _verified(pairs: DataFrame, arrays: DataFrame) -> DataFrame:
-    side = lambda name: arrays.select(F.col("set_id").alias(name), F.col("shingles").alias(f"{name}_shingles"))
-    return (pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "a_shingles", "b_shingles")
-            .mapInArrow(_links, "a long, b long"))
-
-
-def _similar_sizes(a, b):
-    return (5 * F.least(a, b)) >= (4 * F.greatest(a, b))
-
-
-def _first_partners(shared: DataFrame) -> DataFrame:
+@dataclass
+class _Corpus:
+    docs: DataFrame
+    summaries: DataFrame
+
+    def _sets(self, ids: DataFrame, emit, schema: str) -> DataFrame:
+        """The sets with the given ids, computed again from one text each."""
+        holders = self.summaries.join(ids.select("set_id").distinct(), "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+        wanted = self.docs.sparkSession.sparkContext.broadcast(_membership(holders))
+        return materialize(self.docs.withColumn("cell", _cell("doc_id")).mapInArrow(_describe(wanted, emit), schema))
+
+    def signatures(self, ids: DataFrame) -> DataFrame:
+        return self._sets(ids, _with_signatures, f"set_id long, n long, {', '.join(f'{s} long' for s in SIGNATURE)}")
+
+    def links(self, pairs: DataFrame) -> DataFrame:
+        """The pairs (a, b) that are similar enough, by their whole sets."""
+        ids = pairs.select(F.explode(F.array("a", "b")).alias("set_id"))
+        shingles = self._sets(ids, _with_shingles, "set_id long, shingles binary")
+        side = lambda name: shingles.toDF(name, f"{name}_shingles")
+        return (pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "a_shingles", "b_shingles")
+                .mapInArrow(_links, "a long, b long"))
+
+
+def _may_link(x: str, y: str):
+    """Whether sizes and signatures leave a link possible. Each differing bit
+    needs a shingle that only one of the sets has."""
+    n, m = F.col(f"{x}.n"), F.col(f"{y}.n")
+    differing = sum((F.bit_count(F.col(f"{x}.{s}").bitwiseXOR(F.col(f"{y}.{s}"))) for s in SIGNATURE), F.lit(0))
+    return (5 * F.least(n, m) >= 4 * F.greatest(n, m)) & (18 * F.floor((n + m - differing) / 2) >= 8 * (n + m))
+
+
+def _key_groups(docs: DataFrame, frequencies) -> DataFrame:
+    """The sets (key, set_id, first_id, weight) that share a key with others.
+    Of keys with the same sets, one stays and counts for all by its weight."""
+    key, members = Window.partitionBy("key"), Window.partitionBy("members", "first_id", "last_id", "size")
+    return (docs.mapInArrow(_keys(frequencies), "key long, set_id long").repartition("key").dropDuplicates(["key", "set_id"])
+            .withColumns({"first_id": F.min("set_id").over(key), "last_id": F.max("set_id").over(key),
+                          "members": F.bit_xor(F.xxhash64("set_id")).over(key), "size": F.count("*").over(key)})
+            .filter("first_id != last_id")
+            .withColumns({"first_key": F.min("key").over(members), "weight": F.count("*").over(members) / F.col("size")})
+            .filter("key = first_key").select("key", "set_id", "first_id", "weight"))
+
+
+def _first_partners(shared: DataFrame, signatures: DataFrame) -> DataFrame:
     """For each set, the first set of the key group it shares most keys with."""
-    return (shared.filter("set_id != first_id").groupBy("set_id", "first_id").count()
-            .groupBy("set_id").agg(F.max_by("first_id", F.struct("count", "first_id")).alias("b"))
-            .select(F.col("set_id").alias("a"), "b"))
+    pairs = (shared.filter("set_id != first_id").groupBy("set_id", "first_id").agg(F.sum("weight").alias("keys"))
+             .groupBy("set_id").agg(F.max_by("first_id", F.struct("keys", "first_id")).alias("b"))
+             .select(F.col("set_id").alias("a"), "b"))
+    x, y = signatures.alias("x"), signatures.alias("y")
+    return (pairs.join(x, F.col("a") == F.col("x.set_id")).join(y, F.col("b") == F.col("y.set_id"))
+            .filter(_may_link("x", "y")).select("a", "b").distinct())
 
 
-def _across_components(shared: DataFrame, components: DataFrame, arrays: DataFrame) -> DataFrame:
+def _across_components(shared: DataFrame, components: DataFrame, signatures: DataFrame) -> DataFrame:
     """Candidate pairs that share a key but no component yet. In each key group
     the sets outside its largest component meet all others."""
     placed = (shared.join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
@@ -268,17 +315,11 @@ def _across_components(shared: DataFrame, components: DataFrame, arrays: DataFra
     groups = (placed.groupBy("key", "component").count().groupBy("key")
               .agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("components"))
               .filter("components > 1").drop("components"))
-    placed = materialize(placed.join(groups, "key").join(arrays.drop("shingles"), "set_id")
+    placed = materialize(placed.join(groups, "key").join(signatures, "set_id")
                          .withColumn("band", F.floor(F.log(1.25, "n"))))
-    left = placed.filter("component != largest").drop("largest")
-    right = placed.drop("largest").withColumn("band", F.explode(F.array(*(F.col("band") + d for d in (-1, 0, 1)))))
-    a, b = left.alias("x"), right.alias("y")
-    differing = sum((F.bit_count(F.col(f"x.{s}").bitwiseXOR(F.col(f"y.{s}"))) for s in SIGNATURE), F.lit(0))
-    sizes = F.col("x.n") + F.col("y.n")
-    # Each differing bit needs a shingle that only one set has.
-    bound = 18 * F.floor((sizes - differing) / 2) >= 8 * sizes
-    joined = a.join(b, (F.col("x.key") == F.col("y.key")) & (F.col("x.band") == F.col("y.band"))
-                    & (F.col("x.component") != F.col("y.component")) & _similar_sizes(F.col("x.n"), F.col("y.n")) & bound)
+    left = placed.filter("component != largest").withColumn("band", F.explode(F.array(*(F.col("band") + d for d in (-1, 0, 1)))))
+    joined = left.alias("x").join(placed.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.band") == F.col("y.band"))
+                                  & (F.col("x.component") != F.col("y.component")) & _may_link("x", "y"))
     return joined.select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct()
 
 
@@ -288,20 +329,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     spark = docs.sparkSession
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     summaries = materialize(docs.mapInArrow(_summaries, "doc_id long, n_shingles long, set_id long"))
-    frequencies = spark.sparkContext.broadcast(shingle_frequencies(docs))
-    group = Window.partitionBy("key")
-    shared = materialize(
-        docs.mapInArrow(_keys(frequencies), "key long, set_id long, n long").repartition("key")
-        .withColumns({"first_id": F.min("set_id").over(group), "last_id": F.max("set_id").over(group)})
-        .filter("first_id != last_id").drop("last_id", "n").dropDuplicates(["key", "set_id"]))
-    holders = (summaries.join(shared.select("set_id").distinct(), "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")))
-    wanted = spark.sparkContext.broadcast(_membership(holders))
-    kinds = ", ".join(f"{s} long" for s in SIGNATURE)
-    arrays = materialize(docs.withColumn("cell", _cell("doc_id"))
-                         .mapInArrow(_arrays(wanted), f"set_id long, n long, {kinds}, shingles binary"))
-    links = materialize(_verified(_first_partners(shared), arrays))
-    components = connected_components(links)
-    more = _verified(_across_components(shared, components, arrays), arrays)
+    corpus = _Corpus(docs, summaries)
+    shared = materialize(_key_groups(docs, spark.sparkContext.broadcast(shingle_frequencies(docs))))
+    signatures = corpus.signatures(shared)
+    components = connected_components(corpus.links(materialize(_first_partners(shared, signatures))))
+    more = corpus.links(materialize(_across_components(shared, components, signatures)))
     components = connected_components(more.unionByName(components.select(F.col("node").alias("a"), F.col("component").alias("b"))))
     placed = (summaries.join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
               .withColumn("component", F.coalesce("component", "set_id")))

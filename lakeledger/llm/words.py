@@ -1,6 +1,6 @@
 """Words of an Arrow string column as 64-bit hashes, computed with numpy.
 
-Texts are scanned as one flat byte buffer in segments of about a megabyte, cut
+Texts are scanned as one flat byte buffer in segments of 64 KB, cut
 between words, so memory does not depend on how long a text is. A word's hash
 depends only on its bytes (with A-Z lowered), never on where it stands.
 """
@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SEGMENT_BYTES = 1 << 20
+SEGMENT_BYTES = 1 << 16
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -132,7 +132,7 @@ def windows(hashes: np.ndarray, size: int) -> np.ndarray:
     return mix(total)
 
 
-def slices(texts: pa.Array, max_bytes: int = 4 * SEGMENT_BYTES):
+def slices(texts: pa.Array, max_bytes: int = 1 << 20):
     """Consecutive slices of a string column of about ``max_bytes`` each (or a
     single longer text), as (first row, slice)."""
     if texts.null_count:
