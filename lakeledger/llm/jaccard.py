@@ -8,8 +8,8 @@ a group of copies:
    size: shingles that occur again, and frequent ones.
 2. A set's key shingles are its first fifth in an order that puts frequent ones
    last. Linked sets must share a key, whatever the order.
-3. Each set is compared with one partner, the first set of its most common key
-   group. This already connects most copies.
+3. Each set is compared with a few partners: sets drawn from each key group, the
+   same for all its members. This already connects nearly all copies.
 4. What remains are sets that share a key across components. They meet in tiles
    of one key and one band of set sizes. Parity bitmaps bound the intersection
    from above; the survivors are compared by their sorted arrays.
@@ -38,6 +38,7 @@ FREQUENT = 16
 CELL_BITS = 26
 FLUSH = 1 << 21
 SIGNATURE_LONGS = 16
+PARTNERS = 12
 SIGNATURE = [f"s{i}" for i in range(SIGNATURE_LONGS)]
 
 
@@ -286,22 +287,25 @@ def _may_link(x: str, y: str):
 
 
 def _key_groups(docs: DataFrame, frequencies) -> DataFrame:
-    """The sets (key, set_id, first_id, weight) that share a key with others.
-    Of keys with the same sets, one stays and counts for all by its weight."""
+    """The sets (key, set_id, drawn, weight) that share a key with others, with
+    the partners drawn from them. Of keys with the same sets, one stays and
+    counts for all by its weight."""
     key, members = Window.partitionBy("key"), Window.partitionBy("members", "first_id", "last_id", "size")
+    drawn = F.array(*(F.min(F.struct(F.xxhash64("set_id", F.lit(i)), "set_id")).over(key)["set_id"] for i in range(PARTNERS)))
     return (docs.mapInArrow(_keys(frequencies), "key long, set_id long").repartition("key").dropDuplicates(["key", "set_id"])
             .withColumns({"first_id": F.min("set_id").over(key), "last_id": F.max("set_id").over(key),
                           "members": F.bit_xor(F.xxhash64("set_id")).over(key), "size": F.count("*").over(key)})
             .filter("first_id != last_id")
             .withColumns({"first_key": F.min("key").over(members), "weight": F.count("*").over(members) / F.col("size")})
-            .filter("key = first_key").select("key", "set_id", "first_id", "weight"))
+            .filter("key = first_key").select("key", "set_id", "weight").withColumn("drawn", drawn))
 
 
-def _first_partners(shared: DataFrame, signatures: DataFrame) -> DataFrame:
-    """For each set, the first set of the key group it shares most keys with."""
-    pairs = (shared.filter("set_id != first_id").groupBy("set_id", "first_id").agg(F.sum("weight").alias("keys"))
-             .groupBy("set_id").agg(F.max_by("first_id", F.struct("keys", "first_id")).alias("b"))
-             .select(F.col("set_id").alias("a"), "b"))
+def _partners(shared: DataFrame, signatures: DataFrame) -> DataFrame:
+    """For each set and draw, the partner it shares most keys with."""
+    pairs = (shared.select("set_id", "weight", F.posexplode("drawn").alias("draw", "b")).filter("set_id != b")
+             .groupBy("set_id", "draw", "b").agg(F.sum("weight").alias("keys"))
+             .groupBy("set_id", "draw").agg(F.max_by("b", F.struct("keys", "b")).alias("b"))
+             .select(F.least("set_id", "b").alias("a"), F.greatest("set_id", "b").alias("b")).distinct())
     x, y = signatures.alias("x"), signatures.alias("y")
     return (pairs.join(x, F.col("a") == F.col("x.set_id")).join(y, F.col("b") == F.col("y.set_id"))
             .filter(_may_link("x", "y")).select("a", "b").distinct())
@@ -332,7 +336,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     corpus = _Corpus(docs, summaries)
     shared = materialize(_key_groups(docs, spark.sparkContext.broadcast(shingle_frequencies(docs))))
     signatures = corpus.signatures(shared)
-    components = connected_components(corpus.links(materialize(_first_partners(shared, signatures))))
+    components = connected_components(corpus.links(materialize(_partners(shared, signatures))))
     more = corpus.links(materialize(_across_components(shared, components, signatures)))
     components = connected_components(more.unionByName(components.select(F.col("node").alias("a"), F.col("component").alias("b"))))
     placed = (summaries.join(components.withColumnRenamed("node", "set_id"), "set_id", "left")

@@ -25,23 +25,24 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeledger.llm.tokens import WordEncoder, tokenizer_file
+from lakeledger.llm.tokens import tokenizer_file, word_encoder
 from lakeledger.llm.words import slices
 from lakeledger.session import materialize
 
 SEQUENCE = 4096
 END = 2
 WINDOWS_PER_STRETCH = 256
+TOKENIZE_BYTES = 1 << 23
 
 
 def _tokenize(tokenizer):
     """Ids of each document (16 bits each), and the tokens of its source before
     it in the same task."""
     def run(batches):
-        encoder, task, before = WordEncoder(tokenizer.value), TaskContext.get().partitionId(), {}
+        encoder, task, before = word_encoder(tokenizer.value), TaskContext.get().partitionId(), {}
         for batch in batches:
             sources = batch.column(2).to_pylist()
-            for first, texts in slices(batch.column(1)):
+            for first, texts in slices(batch.column(1), TOKENIZE_BYTES):
                 ids, edges = encoder.encode(texts)
                 rows = []
                 for source, a, b in zip(sources[first:], edges[:-1].tolist(), edges[1:].tolist()):

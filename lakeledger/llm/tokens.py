@@ -8,6 +8,8 @@ encoding each text on its own.
 from __future__ import annotations
 
 import os
+from array import array
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,7 @@ from tokenizers import Tokenizer
 
 VOCABULARY = "word_bpe_49k.json"
 # Words and word pieces kept between batches.
-CACHE_SIZE = 300_000
+CACHE_SIZE = 800_000
 
 
 def tokenizer_file(folder: str | None = None, name: str = VOCABULARY) -> str:
@@ -32,22 +34,22 @@ class WordEncoder:
         self.normalize = self.tokenizer.normalizer.normalize_str
         self.split = self.tokenizer.pre_tokenizer.pre_tokenize_str
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.pieces: dict[str, list[int]] = {}
-        self.words: dict[str, list[int]] = {}
+        self.pieces: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
 
-    def _piece(self, piece: str) -> list[int]:
+    def _piece(self, piece: str) -> bytes:
         ids = self.pieces.get(piece)
         if ids is None:
-            ids = self.pieces[piece] = [t.id for t in self.model.tokenize(piece)]
+            ids = self.pieces[piece] = array("I", [t.id for t in self.model.tokenize(piece)]).tobytes()
         return ids
 
-    def _word(self, word: str) -> list[int]:
+    def _word(self, word: str) -> bytes:
         lowered = self.normalize(word)
         if "<" in word and any(s in word or s in lowered for s in self.special):
-            return self.tokenizer.encode(word, add_special_tokens=False).ids
+            return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         if lowered.isascii() and lowered.isalpha():
             return self._piece(lowered)
-        return [i for piece, _ in self.split(lowered) for i in self._piece(piece)]
+        return b"".join(self._piece(piece) for piece, _ in self.split(lowered))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and where each text's ids start and end."""
@@ -63,11 +65,17 @@ class WordEncoder:
             if ids is None:
                 ids = self.words[word] = self._word(word)
             known.append(ids)
-        sizes = np.fromiter(map(len, known), dtype=np.int64, count=len(known))
-        flat = np.fromiter((i for ids in known for i in ids), dtype=np.uint32, count=int(sizes.sum()))
+        sizes = np.fromiter(map(len, known), dtype=np.int64, count=len(known)) // 4
+        flat = np.frombuffer(b"".join(known), dtype=np.uint32)
         place = words.indices.to_numpy(zero_copy_only=False)
         lengths, starts = sizes[place], (np.cumsum(sizes) - sizes)[place]
         ends = np.append(0, np.cumsum(lengths))
         gather = np.arange(ends[-1]) + np.repeat(starts - ends[:-1], lengths)
         offsets = split.offsets.to_numpy().astype(np.int64)
         return flat[gather], ends[offsets - offsets[0]]
+
+
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer: str) -> WordEncoder:
+    """The process's encoder, whose cache serves one task after another."""
+    return WordEncoder(tokenizer)

@@ -249,6 +249,12 @@ def training_labels(labels: DataFrame) -> DataFrame:
     return labels.filter(~in_fold("doc_id", 4, 2))
 
 
+def remove_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` without the documents that score as toxic."""
+    model = train(docs, training_labels(labels))
+    return docs.filter(toxicity(docs.sparkSession, model)["score"] < THRESHOLD)
+
+
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from the labels outside one fold."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
