@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeledger.session import materialize
+
 
 def filter_by_source(df: DataFrame, source: str) -> DataFrame:
     """Rows of one source system; exact, case-sensitive match."""
@@ -192,14 +194,15 @@ def with_global_rank(df: DataFrame, order_col: str, name: str = "rank") -> DataF
     """Add a dense 1-based rank in ``order_col`` order without gathering rows
     into one task.
 
-    The rows are range-partitioned and sorted; each partition's row count
-    (one small row per partition) gives its starting offset; the rank is
-    that offset plus the row's position inside its sorted partition.
+    The rows are range-partitioned, sorted and written once with their
+    partition and place. Counts and ranks both come from that copy: each
+    partition's row count (one small row per partition) gives its starting
+    offset, and the rank is that offset plus the row's place.
     """
-    ordered = df.orderBy(order_col).withColumns({
+    ordered = materialize(df.orderBy(order_col).withColumns({
         "_pid": F.spark_partition_id(),
         "_mid": F.monotonically_increasing_id(),
-    })
+    }))
     counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_pid",

@@ -159,6 +159,8 @@ def spark_type(field: Field) -> T.DataType:
     if field.type == "N":
         if field.decimals == 0 and field.width <= 18:
             return T.LongType()
+        if field.decimals > 37 or field.width > 39:  # more digits than a decimal holds
+            return T.StringType()
         return T.DecimalType(min(max(field.width, field.decimals + 1), 38), field.decimals)
     if field.type == "F":
         return T.DoubleType()

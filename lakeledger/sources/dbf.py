@@ -37,6 +37,8 @@ DEFAULT_CHUNK_BYTES = 8 * 1024 * 1024
 
 DELETED_FLAG = bytearray(b"*")
 
+PLAIN_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+
 
 def _byte_at(content: Column, offset: int) -> Column:
     """Unsigned byte at 0-based ``offset``; NULL past the end."""
@@ -167,8 +169,12 @@ def date_value(text: Column) -> Column:
 
 
 def number_value(text: Column, data_type: T.DataType) -> Column:
-    """N or F field: parsed after trimming; blank, '*' fill or unparsable is NULL."""
-    return F.trim(text).try_cast(data_type)
+    """N or F field: parsed after trimming; blank, '*' fill or unparsable is NULL.
+    Numbers too large for any numeric type stay text."""
+    number = F.trim(text)
+    if isinstance(data_type, T.StringType):
+        return F.when(number.rlike(PLAIN_NUMBER), number)
+    return number.try_cast(data_type)
 
 
 def typed_value(record: Column, field: Field, offset: int) -> Column:
@@ -192,18 +198,18 @@ def decode_layout(recs: DataFrame, layout: Layout, keep: tuple[str, ...] = ()) -
     return recs.where(~F.col("deleted")).select("file_uri", *keep, "record_no", *cols)
 
 
-MAX_TEXT_DECIMALS = 18
-
-
 def _number_text(text: Column, decimals: Column) -> Column:
-    """Number rendered with exactly ``decimals`` digits after the point."""
+    """Number rendered with exactly ``decimals`` digits after the point, built
+    from its own digits, so that no width or scale is too large. Digits beyond
+    ``decimals`` are cut off; text that is not a plain number is NULL."""
     t = F.trim(text)
-    branches = None
-    for d in range(MAX_TEXT_DECIMALS + 1):
-        value = t.try_cast(T.DecimalType(38, d)).cast("string")
-        branches = (F.when(decimals == d, value) if branches is None
-                    else branches.when(decimals == d, value))
-    return branches
+    whole = F.regexp_extract(t, r"^[+-]?0*([0-9]*)", 1)
+    whole = F.when(whole == "", "0").otherwise(whole)
+    size = decimals.cast("int")
+    fraction = F.rpad(F.regexp_extract(t, r"\.([0-9]*)$", 1), size, F.lit("0"))
+    digits = F.when(size > 0, F.concat(whole, F.lit("."), fraction)).otherwise(whole)
+    signed = F.when(t.startswith("-") & digits.rlike("[1-9]"), F.concat(F.lit("-"), digits)).otherwise(digits)
+    return F.when(t.rlike(PLAIN_NUMBER), signed)
 
 
 def text_value(record: Column, f: Column) -> Column:

@@ -170,7 +170,7 @@ def _writer(data_columns: list[str], arrow_schema: pa.Schema):
                 data = piece.filter(keep)
                 if writer is not None and error is None and data.num_rows:
                     try:
-                        table = pa.Table.from_batches([data.select(data_columns)]).cast(arrow_schema)
+                        table = pa.Table.from_batches([data.select(data_columns)]).rename_columns(arrow_schema.names).cast(arrow_schema)
                         writer.write_table(table)
                         rows += data.num_rows
                     except (OSError, pa.ArrowException) as exc:
@@ -180,18 +180,21 @@ def _writer(data_columns: list[str], arrow_schema: pa.Schema):
     return write
 
 
-def write_parquet_files(rows: DataFrame, data_columns: list[str], num_tasks: int) -> DataFrame:
+def write_parquet_files(rows: DataFrame, data_columns: list[str], num_tasks: int,
+                        names: list[str] | None = None) -> DataFrame:
     """Write one Parquet file per distinct ``target_uri``.
 
     ``rows`` holds ``target_uri``, ``_marker`` (true on one extra row per
     target, so a target without data rows still gets a file with its
-    columns), an ordering column ``record_no`` and the ``data_columns``.
+    columns), an ordering column ``record_no`` and the ``data_columns``, which
+    the files call ``names``.
     Each file is written to a hidden temporary name beside the target and
     then moved over it, so a rewrite replaces the earlier file and a task
     retry leaves no partial output. Returns ``(target_uri, rows, write_error)``.
     """
     data_schema = T.StructType([rows.schema[c] for c in data_columns])
-    arrow_schema = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in data_schema.fields])
+    arrow_schema = pa.schema([pa.field(name, _arrow_type(f.dataType))
+                              for name, f in zip(names or data_columns, data_schema.fields)])
     ordered = (rows.repartition(max(1, num_tasks), "target_uri")
                .sortWithinPartitions("target_uri", "_marker", "record_no"))
     return ordered.mapInArrow(_writer(data_columns, arrow_schema), WRITE_RESULT_SCHEMA)

@@ -7,7 +7,7 @@ import urllib.parse
 import bruteforce as bf
 import duckdb
 import pytest
-from conftest import data_dir
+from zone_data import data_dir
 
 from lakeledger.plans import reports
 

@@ -2,7 +2,7 @@ import datetime as dt
 
 import pytest
 from compare import duck, same
-from conftest import data_dir
+from zone_data import data_dir
 
 from lakeledger.operators import backlog as b
 from lakeledger.operators import ledger_reports as r
