@@ -47,8 +47,9 @@ class WordEncoder:
         lowered = self.normalize(word)
         if "<" in word and any(s in word or s in lowered for s in self.special):
             return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
-        if lowered.isascii() and lowered.isalpha():
-            return self._piece(lowered)
+        core = lowered.rstrip(".,;:!?")
+        if core.isascii() and core.isalpha():  # letters and the marks after them are two pieces
+            return self._piece(core) + (self._piece(lowered[len(core):]) if len(core) < len(lowered) else b"")
         return b"".join(self._piece(piece) for piece, _ in self.split(lowered))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
