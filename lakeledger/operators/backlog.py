@@ -71,10 +71,14 @@ def new_files(listing: DataFrame, discovered: DataFrame, source: str) -> DataFra
 
 def conversion_attempts(discovered: DataFrame, curated: DataFrame, source: str) -> DataFrame:
     """Each discovery row of ``source`` with each conversion attempt of that
-    file under that source; untried files appear once with NULL attempts."""
+    file under that source; untried files appear once with NULL attempts.
+
+    A file that keeps failing may hold a large part of all attempts. Tried and
+    untried files are separate joins, since Spark can split such a key in an
+    inner join but not on the right of an outer one."""
     d = filter_by_source(discovered, source).alias("d")
     c = filter_by_source(curated, source).alias("c")
-    return d.join(c, F.col("d.file_uri") == F.col("c.source_file_uri"), "left").select(
+    tried = d.join(c, F.col("d.file_uri") == F.col("c.source_file_uri")).select(
         F.col("d.file_uri").alias("file_uri"),
         F.col("d.source").alias("source"),
         F.col("d.discovery_date").alias("discovery_date"),
@@ -83,6 +87,9 @@ def conversion_attempts(discovered: DataFrame, curated: DataFrame, source: str)
         F.col("c.success").alias("success"),
         F.col("c.error_message").alias("error_message"),
     )
+    attempted = c.select(F.col("source_file_uri").alias("file_uri")).distinct()
+    untried = d.join(attempted, "file_uri", "left_anti").select("file_uri", "source", "discovery_date")
+    return tried.unionByName(untried, allowMissingColumns=True)
 
 
 def untried_or_failed(success: Column) -> Column:

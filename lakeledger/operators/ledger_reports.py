@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from lakeledger.functions.errors import error_parts
 from lakeledger.functions.uris import canonical_file_uri, decoded_base_name, file_type_prefix
 from lakeledger.operators import backlog
-from lakeledger.session import broadcast_if_small
 
 
 def _count_if(cond) -> F.Column:
@@ -260,7 +259,7 @@ def route_to_table(curated: DataFrame, routes: DataFrame) -> DataFrame:
     outputs = (curated.where(F.col("success") & F.col("parquet_file_uri").isNotNull())
                .select("parquet_file_uri", "source").distinct()
                .withColumn("prefix", file_type_prefix("parquet_file_uri")))
-    r = broadcast_if_small(routes.select("source", "prefix", "dataset", "table").distinct())
+    r = routes.select("source", "prefix", "dataset", "table").distinct()
     return outputs.join(r, ["source", "prefix"], "left").select(
         "parquet_file_uri", "source", "prefix", "dataset", "table")
 

@@ -19,7 +19,7 @@ from lakeledger.functions.uris import (
     relative_to,
 )
 from lakeledger.schemas import PA_LAYOUT, ST_LAYOUT, TABLE_LAYOUTS, Layout
-from lakeledger.session import broadcast_if_small, task_count
+from lakeledger.session import task_count
 from lakeledger.sources import dbf
 from lakeledger.sources.dbc import expand_dbc
 
@@ -86,7 +86,7 @@ def live_record_counts(ready: DataFrame, chunk_bytes: int = dbf.DEFAULT_CHUNK_BY
 
 def with_raw_dir(raw: DataFrame, source_dirs: DataFrame) -> DataFrame:
     """Attach each object's raw folder (``raw_dir`` of its source)."""
-    dirs = broadcast_if_small(source_dirs.select("source", "raw_dir"))
+    dirs = source_dirs.select("source", "raw_dir")
     return raw.join(dirs, "source", "left")
 
 
@@ -216,7 +216,7 @@ def schema_drift(raw: DataFrame, routes: DataFrame, source_dirs: DataFrame) -> D
     table's, with the extra and missing field names."""
     c = classify_raw_files(raw, source_dirs).where(F.col("class") == CLASS_OK)
     c = c.withColumn("prefix", F.substring(decoded_base_name("file_uri"), 1, 2))
-    r = broadcast_if_small(routes.select("source", "prefix", "dataset", "table").distinct())
+    r = routes.select("source", "prefix", "dataset", "table").distinct()
     routed = c.join(r, ["source", "prefix"])
     expected = F.broadcast(_expected_layouts(raw.sparkSession))
     both = routed.join(expected, ["dataset", "table"])

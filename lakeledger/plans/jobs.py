@@ -15,6 +15,8 @@ returned rows do not change after the append.
 from __future__ import annotations
 
 import datetime as dt
+import logging
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,21 +24,24 @@ from pyspark.sql import types as T
 
 from lakeledger.functions.errors import format_error_message
 from lakeledger.functions.uris import (
-    curated_file_uri, decoded_base_name, file_type_prefix, has_dbf_extension,
+    base_name, canonical_file_uri, curated_file_uri, decoded_base_name, file_type_prefix, has_dbf_extension,
 )
 from lakeledger.operators import backlog
 from lakeledger.schemas import (
     CURATED_FILES, CURATED_FILES_SCHEMA, DEFAULT_ROUTES, DISCOVERED_FILES, ROUTES_SCHEMA,
     TABLE_LAYOUTS, WAREHOUSE_DATASETS, WAREHOUSE_DATASETS_SCHEMA, Layout, layout_schema,
 )
-from lakeledger.session import broadcast_if_small, materialize, task_count
+from lakeledger.session import materialize, task_count
 from lakeledger.sources import dbf
 from lakeledger.sources.curated import write_curated
-from lakeledger.sources.files import parquet_footers, read_contents, read_parquet_files, schema_signature
+from lakeledger.sources.files import (
+    damaged_files, parquet_footers, read_contents, read_parquet_files, schema_signature,
+)
 from lakeledger.sources.ledgers import LedgerStore
 from lakeledger.sources.listing import list_folder
 
 FRAME = "lakeledger.plans.jobs"
+log = logging.getLogger(__name__)
 
 # Conversion waves: files per core of the cluster, and the smallest wave.
 WAVE_FILES_PER_CORE = 4
@@ -128,6 +133,15 @@ def conversion_outcomes(tried: DataFrame, source: str, run_date: dt.date) -> Dat
     )
 
 
+def _warn_of_shared_names(plan: DataFrame) -> None:
+    """Log the outputs that several different files would be written to."""
+    shared = (plan.groupBy(base_name("file_uri").alias("name"))
+              .agg(F.count_distinct(canonical_file_uri("file_uri")).alias("files")).where("files > 1"))
+    examples = [r["name"] for r in shared.orderBy("name").limit(10).collect()]
+    if examples:
+        log.warning("different files share a name, and only one of each is kept as output: %s", ", ".join(examples))
+
+
 def convert(spark: SparkSession, source: str, curated_dir: str, ledgers: LedgerStore,
             batch_size: int | None = None, run_date: dt.date | None = None,
             chunk_bytes: int = dbf.DEFAULT_CHUNK_BYTES, stop_after_batch=None,
@@ -164,6 +178,7 @@ def convert(spark: SparkSession, source: str, curated_dir: str, ledgers: LedgerS
         pending = pending.join(done.select(F.col("source_file_uri").alias("file_uri")), "file_uri", "left_anti")
     size = batch_size if batch_size and batch_size > 0 else 1 << 30
     plan = materialize(backlog.batch_plan(pending, size))
+    _warn_of_shared_names(plan)
     batches = plan.agg(F.max("batch")).first()[0] or 0
     target = wave_files or max(MIN_WAVE_FILES, WAVE_FILES_PER_CORE * spark.sparkContext.defaultParallelism)
     per_wave = max(1, -(-target // size)) if size < (1 << 30) else 1
@@ -213,9 +228,10 @@ def load(spark: SparkSession, source: str, ledgers: LedgerStore, warehouse_dir:
     """Load every converted, not yet loaded output of ``source`` into its
     routed warehouse table; append one ``warehouse_datasets`` row per file.
 
-    Routing is a join with the (size-checked, broadcast) routing map; each
-    output's footer is checked on executors (readable, schema equal to the
-    target layout) and gives ``entries_count``. A file that fails any check
+    Routing is a join with the routing map; each output's footer is checked on
+    executors (readable, schema equal to the target layout) and gives
+    ``entries_count``. Then all its pages are read once, so that a damaged file
+    is known before any of its rows reaches a table. A file that fails any check
     gets a failure row and the rest still load. Rows land in
     ``<warehouse_dir>/<dataset>/<table>/ingest_file=<name>`` with dynamic
     partition overwrite, so loading a file again replaces its rows.
@@ -232,7 +248,7 @@ def load(spark: SparkSession, source: str, ledgers: LedgerStore, warehouse_dir:
     n_files = pending.count()
     if n_files == 0:
         return spark.createDataFrame([], WAREHOUSE_DATASETS_SCHEMA)
-    r = broadcast_if_small(routes_frame(spark, routes).distinct())
+    r = routes_frame(spark, routes).distinct()
     routed = pending.withColumn("prefix", file_type_prefix("parquet_file_uri")).join(r, ["source", "prefix"], "left")
     footers = parquet_footers(pending, task_count(spark, n_files))
     expected = F.broadcast(_expected_tables(spark, layouts))
@@ -255,6 +271,9 @@ def load(spark: SparkSession, source: str, ledgers: LedgerStore, warehouse_dir:
     )
     checked = materialize(checked.withColumn("error", error).withColumn(
         "ingest_file", decoded_base_name("parquet_file_uri")))
+    damaged = damaged_files(checked.where(F.col("error").isNull()), task_count(spark, n_files))
+    checked = materialize(checked.join(damaged, "parquet_file_uri", "left")
+                          .withColumn("error", F.coalesce("error", "page_error")).drop("page_error"))
     good = checked.where(F.col("error").isNull())
     targets = [(r[0], r[1]) for r in good.select("dataset", "table").distinct().collect()]
     for dataset, table in targets:

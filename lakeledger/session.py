@@ -1,17 +1,13 @@
-"""Session helpers: shared work folders and size-checked broadcasts."""
+"""Session helpers: shared work folders and task counts."""
 
 from __future__ import annotations
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
-# A side is broadcast only when it has at most this many rows.
-BROADCAST_MAX_ROWS = 100_000
-
 
 class WorkDirUnset(RuntimeError):
     """The session names no shared folder for intermediate data."""
@@ -61,10 +57,3 @@ def task_count(spark: SparkSession, items: int, per_core: int = 2) -> int:
     to ``per_core`` tasks per core of the cluster, then several files per
     task (a task costs a fixed start-up; a file rarely needs a whole core)."""
     return max(1, min(items, per_core * spark.sparkContext.defaultParallelism))
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast hint only after checking the row count; otherwise leave the
-    join strategy to the optimizer (sort-merge or shuffled hash)."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

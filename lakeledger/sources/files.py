@@ -162,7 +162,7 @@ def _writer(data_columns: list[str], arrow_schema: pa.Schema):
                         parent = os.path.dirname(path)
                         fs.create_dir(parent, recursive=True)
                         tmp = f"{parent}/.{os.path.basename(path)}.{uuid.uuid4().hex}.tmp"
-                        writer = pq.ParquetWriter(tmp, arrow_schema, filesystem=fs)
+                        writer = pq.ParquetWriter(tmp, arrow_schema, filesystem=fs, write_page_checksum=True)
                     except OSError as exc:
                         writer, tmp, error = None, None, _error(exc, "lakeledger.sources.files.write_parquet_files")
                 piece = batch.slice(start, end - start)
@@ -284,6 +284,35 @@ def parquet_footers(manifest: DataFrame, num_tasks: int) -> DataFrame:
     return spread.mapInArrow(_footers, FOOTER_SCHEMA)
 
 
+def _row_groups(manifest: DataFrame, columns: list[str], num_tasks: int) -> DataFrame:
+    """One row per row group of the files in ``manifest``, spread over tasks."""
+    return manifest.where(F.col("row_groups") > 0).select(
+        *columns, F.explode(F.sequence(F.lit(0).cast("long"), F.col("row_groups") - 1)).alias("row_group"),
+    ).repartition(max(1, num_tasks), "parquet_file_uri", "row_group")
+
+
+def _page_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for uri, group in zip(batch.column("parquet_file_uri").to_pylist(), batch.column("row_group").to_pylist()):
+            try:
+                fs, path = filesystem_path(uri)
+                with fs.open_input_file(path) as f:
+                    for _ in pq.ParquetFile(f, page_checksum_verification=True).iter_batches(row_groups=[group]):
+                        pass
+            except (OSError, pa.ArrowException, ValueError) as exc:
+                yield _one_row({"parquet_file_uri": pa.array([uri], pa.string()),
+                                "page_error": pa.array([_error(exc, "lakeledger.sources.files.damaged_files")], pa.string())})
+
+
+def damaged_files(manifest: DataFrame, num_tasks: int) -> DataFrame:
+    """``(parquet_file_uri, page_error)`` of the files in ``manifest`` whose data
+    cannot be read although their footer can. Reads every page and checks its
+    checksum where it has one; ``row_groups`` comes from :func:`parquet_footers`."""
+    errors = _row_groups(manifest, ["parquet_file_uri"], num_tasks).mapInArrow(
+        _page_errors, "parquet_file_uri string, page_error string")
+    return errors.groupBy("parquet_file_uri").agg(F.min("page_error").alias("page_error"))
+
+
 def _parquet_reader(schema: T.StructType, tag_column: str, by_row_group: bool):
     names = [f.name for f in schema.fields if f.name not in (tag_column, "parquet_file_uri", "row_group")]
     arrow_schema = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in schema.fields
@@ -328,10 +357,7 @@ def read_parquet_files(manifest: DataFrame, data_schema: T.StructType, num_tasks
     head = [T.StructField("parquet_file_uri", T.StringType()), T.StructField(tag_column, T.StringType())]
     if by_group:
         head.append(T.StructField("row_group", T.LongType()))
-        units = manifest.where(F.col("row_groups") > 0).select(
-            "parquet_file_uri", tag_column,
-            F.explode(F.sequence(F.lit(0).cast("long"), F.col("row_groups") - 1)).alias("row_group"),
-        ).repartition(max(1, num_tasks), "parquet_file_uri", "row_group")
+        units = _row_groups(manifest, ["parquet_file_uri", tag_column], num_tasks)
     else:
         units = manifest.select("parquet_file_uri", tag_column).repartition(max(1, num_tasks), "parquet_file_uri")
     out_schema = T.StructType(head + list(data_schema.fields))

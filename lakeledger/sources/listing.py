@@ -6,10 +6,11 @@ file contents. This Python data source lists folders inside tasks (one task
 per folder) and returns ``(file_uri, length, modified_at)``, with URIs spelled
 as Hadoop renders paths: the folder URI as given plus the percent-encoded name.
 
-As a stream source it emits files in (modification time, URI) order; the
-offset is the last (time, URI) emitted, so a restarted query resumes after
-it. A file rewritten later gets a later time and is emitted again; the
-discovery step drops it because its URI is already recorded.
+As a stream source it lists the whole folder in every micro-batch, so a file
+counts however old its modification time is. A micro-batch starts when the
+folder itself has changed, and at least every ``relist_seconds`` (60), as object
+stores keep no time for folders. Consumers drop the rows they have seen; see
+:func:`lakeledger.streaming.ingest_stream.listed_files`.
 
 Register once per session with :func:`register`, then
 ``spark.read.format("folder_listing").load(folder_uri)`` or
@@ -19,6 +20,7 @@ Register once per session with :func:`register`, then
 from __future__ import annotations
 
 import datetime as dt
+import time
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
@@ -28,6 +30,7 @@ from pyspark.sql.datasource import (
 
 FORMAT = "folder_listing"
 SCHEMA = "file_uri string, length bigint, modified_at timestamp"
+RELIST_SECONDS = 60
 
 
 def _list_folder(folder_uri: str) -> list[tuple[int, str, int]]:
@@ -51,6 +54,14 @@ def _list_folder(folder_uri: str) -> list[tuple[int, str, int]]:
     return out
 
 
+def _changed_ns(folder_uri: str) -> int:
+    """When an entry of the folder was last added or removed; 0 where unknown."""
+    from lakeledger.sources.files import filesystem_path
+
+    fs, path = filesystem_path(folder_uri)
+    return fs.get_file_info(path.rstrip("/") or "/").mtime_ns or 0
+
+
 def _row(entry: tuple[int, str, int]) -> tuple[str, int, dt.datetime]:
     mtime_ns, uri, size = entry
     ts = dt.datetime.fromtimestamp(mtime_ns // 1_000_000_000, tz=dt.timezone.utc).replace(
@@ -59,12 +70,9 @@ def _row(entry: tuple[int, str, int]) -> tuple[str, int, dt.datetime]:
 
 
 class _FolderPartition(InputPartition):
-    def __init__(self, folder: str, after: tuple[int, str] | None = None,
-                 upto: tuple[int, str] | None = None):
+    def __init__(self, folder: str):
         super().__init__(folder)
         self.folder = folder
-        self.after = after
-        self.upto = upto
 
 
 def _folders(options: dict) -> list[str]:
@@ -90,33 +98,27 @@ class FolderListingReader(DataSourceReader):
 
 
 class FolderListingStreamReader(DataSourceStreamReader):
-    """Micro-batches of files in (modification time, URI) order."""
+    """Micro-batches that each list the folder; the offset says when to list again."""
 
     def __init__(self, options: dict):
         folders = _folders(options)
         if len(folders) != 1:
             raise ValueError("a folder_listing stream reads one folder")
         self.folder = folders[0]
+        self.relist_seconds = float(options.get("relist_seconds") or RELIST_SECONDS)
 
     def initialOffset(self) -> dict:
-        return {"mtime_ns": -1, "uri": ""}
+        return {"changed_ns": -1, "period": -1}
 
     def latestOffset(self) -> dict:
-        entries = _list_folder(self.folder)
-        if not entries:
-            return self.initialOffset()
-        mtime_ns, uri, _ = entries[-1]
-        return {"mtime_ns": mtime_ns, "uri": uri}
+        return {"changed_ns": _changed_ns(self.folder), "period": int(time.time() // self.relist_seconds)}
 
     def partitions(self, start: dict, end: dict):
-        return [_FolderPartition(self.folder, (start["mtime_ns"], start["uri"]),
-                                 (end["mtime_ns"], end["uri"]))]
+        return [_FolderPartition(self.folder)]
 
     def read(self, partition: _FolderPartition) -> Iterator[tuple]:
         for entry in _list_folder(partition.folder):
-            key = (entry[0], entry[1])
-            if partition.after < key <= partition.upto:
-                yield _row(entry)
+            yield _row(entry)
 
     def commit(self, end: dict) -> None:
         pass

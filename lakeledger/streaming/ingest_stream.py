@@ -1,7 +1,7 @@
 """Continuous discovery and ingestion with Structured Streaming.
 
 The raw folder is read as a stream of listed files (see
-:mod:`lakeledger.sources.listing`), in modification-time order. Each
+:mod:`lakeledger.sources.listing`), each file once per modification time. Each
 micro-batch runs the batch jobs' steps through ``foreachBatch``:
 
 * discovery appends the batch's files that the ledger lacks for the source;
@@ -9,7 +9,7 @@ micro-batch runs the batch jobs' steps through ``foreachBatch``:
   whole existing backlog of the source, later only the files of that
   micro-batch.
 
-Progress is checkpointed: the source offset and, once the existing backlog
+Progress is checkpointed: the files seen and, once the existing backlog
 has been handled, a marker in the checkpoint folder, so a restart neither
 repeats nor skips work. Every step is idempotent against the ledgers (new
 files are found by anti-join, outputs and warehouse partitions are
@@ -37,9 +37,11 @@ BACKLOG_MARKER = "backlog_handled"
 
 
 def listed_files(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The raw folder as a stream of ``(file_uri, length, modified_at)``."""
+    """The raw folder as a stream of ``(file_uri, length, modified_at)``. Which
+    files were seen is state of the query, kept with its checkpoint, so files may
+    arrive in any order of their times."""
     register(spark)
-    return spark.readStream.format(FORMAT).load(raw_dir)
+    return spark.readStream.format(FORMAT).load(raw_dir).dropDuplicates(["file_uri", "modified_at"])
 
 
 def record_new_files(batch: DataFrame, source: str, ledgers: LedgerStore,

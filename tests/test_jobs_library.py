@@ -135,3 +135,19 @@ def test_resumed_convert_records_each_file_once(spark, zone):
     rows = ledgers.curated_files.collect()
     assert len(rows) == pending
     assert len({r.source_file_uri for r in rows}) == pending
+
+
+def test_damaged_page_fails_only_its_own_file(spark, zone):
+    """Bytes in the middle of an output are overwritten for the test; its footer stays good."""
+    ledgers = LedgerStore(spark, "file:" + zone.root + "/ledgers").create()
+    jobs.discover(spark, "file:" + zone.raw + "/", "SIA", ledgers, DAY)
+    jobs.convert(spark, "SIA", "file:" + zone.root + "/curated", ledgers, run_date=DAY)
+    with open(os.path.join(zone.root, "curated", "PA01.dbf.parquet"), "r+b") as f:
+        f.seek(60)
+        f.write(b"\xff" * 40)
+    loads = {r.parquet_file_uri.rsplit("/", 1)[1]: r
+             for r in jobs.load(spark, "SIA", ledgers, "file:" + zone.root + "/warehouse", run_date=DAY).collect()}
+    assert not loads["PA01.dbf.parquet"].success and loads["PA01.dbf.parquet"].error_message
+    assert loads["PA02.dbc.parquet"].success
+    assert {r.ingest_file for r in table(spark, zone).select("ingest_file").distinct().collect()} == {
+        "PA02.dbc.parquet", "PA copy.dbf.parquet"}

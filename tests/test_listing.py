@@ -52,3 +52,28 @@ def test_discovery_stream_restarts_without_loss_or_repeat(spark, scratch_dir):
     q.stop()
     uris = [r.file_uri for r in ledgers.discovered_files.collect()]
     assert len(uris) == len(set(uris)) == len(NAMES)
+
+
+def test_discovery_stream_records_files_that_arrive_late_with_old_times(spark, scratch_dir):
+    raw = os.path.join(scratch_dir, "raw")
+    ledgers = LedgerStore(spark, "file:" + scratch_dir + "/ledgers").create()
+
+    def arrive(name, time):
+        make(raw, [name], start=time)
+
+    def start():
+        return ingest_stream.discovery_stream(spark, "file:" + raw + "/", "SIA", ledgers,
+                                              "file:" + scratch_dir + "/checkpoint")
+
+    arrive("PA05.dbf", 1_700_000_000)
+    q = start()
+    q.processAllAvailable()
+    arrive("PA01.dbf", 1_700_000_000)
+    q.processAllAvailable()
+    q.stop()
+    arrive("PA09.dbf", 1_600_000_000)
+    q = start()
+    q.processAllAvailable()
+    q.stop()
+    names = sorted(r.file_uri.rsplit("/", 1)[1] for r in ledgers.discovered_files.collect())
+    assert names == ["PA01.dbf", "PA05.dbf", "PA09.dbf"]
