@@ -156,7 +156,7 @@ class Frequencies:
 
 def shingle_frequencies(docs: DataFrame) -> Frequencies:
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bucket_bits = min(20, max(10, (64 * partitions - 1).bit_length()))
+    bucket_bits = min(20, max(8, (partitions - 1).bit_length()))  # one or two buckets a partition
     parts = (docs.mapInArrow(_packed(bucket_bits), "bucket int, shingles binary")
              .repartition("bucket").sortWithinPartitions("bucket")
              .mapInArrow(_bitmap_parts(bucket_bits), "bucket int, again binary, frequent binary").toArrow())
