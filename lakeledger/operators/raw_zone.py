@@ -45,13 +45,11 @@ def decode_ready(raw: DataFrame, keep: tuple[str, ...] = (), dbc_tasks: int | No
     stream is broken), ``codec_error`` and ``complete`` (valid header, stream
     intact, every header-counted record present).
 
-    DBC files are expanded where they were read when the scan already has at
-    least one partition per core; a smaller input is first spread over up to
-    four tasks per core. ``one_file_per_task`` gives each file its own task;
+    Files are first spread over tasks of similar bytes, as expanding a DBC file
+    takes far longer than moving it. ``one_file_per_task`` gives each file its own task;
     ``dbc_tasks=0`` declares that there are no DBC files, so nothing goes
     through Python but the header bytes.
     """
-    spark = raw.sparkSession
     named = dbf.with_header(raw.where(has_dbf_extension("file_uri")).select("file_uri", *keep, "content"))
     if dbc_tasks == 0:
         ready = named.withColumn("codec_error", F.lit(None).cast("string"))
@@ -60,28 +58,20 @@ def decode_ready(raw: DataFrame, keep: tuple[str, ...] = (), dbc_tasks: int | No
             tasks = dbc_tasks
         elif one_file_per_task:
             tasks = dbc_task_count(raw.where(has_dbf_extension("file_uri")))
-        elif named.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
-            tasks = task_count(spark, 1 << 30, per_core=4)
         else:
             tasks = None
         ready = expand_dbc(named, tasks)
     return ready.withColumn("complete", dbf.is_complete() & F.col("codec_error").isNull())
 
 
-def live_record_counts(ready: DataFrame, chunk_bytes: int = dbf.DEFAULT_CHUNK_BYTES) -> DataFrame:
-    """Per complete file: ``records`` (from the header), ``deleted`` and ``live``.
-
-    Files without records give three zeros.
-    """
-    complete = ready.where(F.col("complete"))
-    recs = dbf.records(dbf.record_chunks(complete, chunk_bytes))
-    flagged = recs.groupBy("file_uri").agg(
-        F.sum(F.col("deleted").cast("long")).alias("_deleted"))
-    return (complete.select("file_uri", F.col("header")["record_count"].alias("records"))
-            .join(flagged, "file_uri", "left")
-            .select("file_uri", "records",
-                    F.coalesce(F.col("_deleted"), F.lit(0)).cast("long").alias("deleted"))
-            .withColumn("live", F.col("records") - F.col("deleted")))
+def live_record_counts(ready: DataFrame) -> DataFrame:
+    """Per file: ``header``, ``complete`` and, for complete files, ``records``
+    (from the header), ``deleted`` and ``live``. Contents go no further."""
+    whole = F.col("complete")
+    return ready.select(
+        "file_uri", "header", "complete", F.when(whole, F.col("header")["record_count"]).alias("records"),
+        F.when(whole, dbf.deleted_records()).alias("deleted"),
+    ).withColumn("live", F.col("records") - F.col("deleted"))
 
 
 def with_raw_dir(raw: DataFrame, source_dirs: DataFrame) -> DataFrame:
@@ -111,7 +101,7 @@ def entries_for_outputs(outputs: DataFrame, curated: DataFrame, raw: DataFrame)
     wanted = outputs.select("parquet_file_uri").distinct().join(links, "parquet_file_uri", "left")
     files = raw.select("file_uri", "content", canonical_file_uri("file_uri").alias("curi"))
     needed = files.join(wanted.select("curi").distinct(), "curi", "left_semi")
-    counts = live_record_counts(decode_ready(needed.select("file_uri", "content")).persist())
+    counts = live_record_counts(decode_ready(needed.select("file_uri", "content"))).where("complete")
     per_uri = files.select("curi", "file_uri").join(counts.select("file_uri", "live"), "file_uri")
     return (wanted.join(per_uri.select("curi", "live"), "curi", "left")
             .groupBy("parquet_file_uri").agg(F.max("live").alias("live")))
@@ -162,10 +152,7 @@ def classify_raw_files(raw: DataFrame, source_dirs: DataFrame) -> DataFrame:
     of records not flagged deleted for class ok, else NULL. Also carries
     ``source``, ``header`` and ``records``/``deleted`` for later stages."""
     files = with_raw_dir(raw.select("file_uri", "source"), source_dirs)
-    ready = decode_ready(raw, keep=("source",)).persist()
-    counts = live_record_counts(ready)
-    facts = ready.select("file_uri", "header", "complete").join(counts, "file_uri", "left")
-    joined = files.join(facts, "file_uri", "left")
+    joined = files.join(live_record_counts(decode_ready(raw)), "file_uri", "left")
     cls = (F.when(_nested(F.col("file_uri"), F.col("raw_dir")), F.lit(CLASS_NESTED))
            .when(~has_dbf_extension("file_uri"), F.lit(CLASS_NOT_DBF))
            .when(~F.coalesce(F.col("header")["valid"], F.lit(False)), F.lit(CLASS_BAD_HEADER))

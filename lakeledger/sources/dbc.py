@@ -78,12 +78,11 @@ def expand_dbc(files: DataFrame, num_partitions: int | None, content: str = "con
     and, with ``with_digest``, the SHA-256 of the DBF equivalent as
     ``dbf_sha256``. With ``num_partitions`` the files are first spread over
     that many tasks by URI (one file per task when it equals the number of
-    files); without it each file is expanded where it was read, which on a
-    large input is already balanced by the byte-sized scan splits.
+    files); without it adaptive execution sizes the tasks by bytes.
     """
     fields = list(files.schema.fields) + [T.StructField("codec_error", T.StringType(), True)]
     if with_digest:
         fields.append(T.StructField("dbf_sha256", T.StringType(), True))
     out_schema = T.StructType(fields)
-    spread = files.repartition(max(1, num_partitions), "file_uri") if num_partitions else files
+    spread = files.repartition(*([num_partitions] if num_partitions else []), "file_uri")
     return spread.mapInArrow(_expander(content, with_digest), out_schema)

@@ -138,6 +138,21 @@ def records(chunks: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     ).withColumn("deleted", F.col("record").substr(1, 1) == F.lit(DELETED_FLAG))
 
 
+def deleted_records(content: str = "content") -> Column:
+    """Number of records flagged deleted in a complete file, counted where the
+    file is: only the flag bytes are looked at."""
+    h = F.col("header")
+    first, step = h["header_length"] + 1, h["record_length"]
+    flags = F.sequence(first.cast("int"), (first + (h["record_count"] - 1) * step).cast("int"), step.cast("int"))
+
+    def count(data: Column) -> Column:
+        return F.aggregate(flags, F.lit(0).cast("long"), lambda n, at: n + (
+            F.substring(data, at, F.lit(1)) == F.lit(DELETED_FLAG)).cast("long"))
+
+    # As an array element the bytes are handed to the count once, not once a record.
+    return F.when(h["record_count"] > 0, F.transform(F.array(content), count)[0]).otherwise(F.lit(0).cast("long"))
+
+
 # ---------------------------------------------------------------- field rules
 
 
