@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeledger.functions.uris import curated_file_name, file_type_prefix
-from lakeledger.operators import backlog, ledger_reports, raw_zone
-from lakeledger.schemas import DEFAULT_SOURCE, LEDGER_NAMES
+from lakeledger.operators import backlog, ledger_reports, raw_zone, warehouse_reports
+from lakeledger.schemas import DEFAULT_SOURCE, LEDGER_NAMES, TABLE_LAYOUTS
 from lakeledger.sources.ledgers import ledger_check
 from lakeledger.sources.tables import Tables, table_path
 
@@ -230,6 +230,36 @@ def scan_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+# ----------------------------------------------------------------- warehouse
+
+
+def _stored_tables(t: Tables) -> dict[tuple[str, str], DataFrame]:
+    """The stored rows of every warehouse table, by dataset and table."""
+    return {(dataset, table): getattr(t, table) for dataset, table in TABLE_LAYOUTS}
+
+
+def curated_orphans(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return warehouse_reports.curated_orphans(t.curated_objects, t.curated_files, t.source_dirs)
+
+
+def warehouse_partition_audit(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return warehouse_reports.partition_audit(_stored_tables(t), t.warehouse_datasets)
+
+
+def facility_history(spark: SparkSession, folder: str) -> DataFrame:
+    return warehouse_reports.facility_history(Tables(spark, folder).estabelecimentos)
+
+
+def facility_production(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    production = {k: rows for k, rows in _stored_tables(t).items() if k[1] == "producao_ambulatorial"}
+    return warehouse_reports.facility_production(
+        t.producao_ambulatorial, warehouse_reports.partition_audit(production, t.warehouse_datasets),
+        warehouse_reports.facility_history(t.estabelecimentos))
+
+
 # ------------------------------------------------------------------ raw zone
 
 

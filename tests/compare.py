@@ -8,7 +8,8 @@ import math
 
 import duckdb
 
-ZONE_TABLES = ("raw_files", "discovered_files", "curated_files", "warehouse_datasets", "routes", "source_dirs")
+ZONE_TABLES = ("raw_files", "discovered_files", "curated_files", "warehouse_datasets", "routes", "source_dirs",
+               "curated_objects", "producao_ambulatorial", "estabelecimentos")
 
 
 def norm(v):

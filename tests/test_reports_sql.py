@@ -7,6 +7,7 @@ from zone_data import data_dir
 from lakeledger.operators import backlog as b
 from lakeledger.operators import ledger_reports as r
 from lakeledger.operators import raw_zone as z
+from lakeledger.operators import warehouse_reports as w
 from lakeledger.plans import reports
 
 SOURCE = "SIA"
@@ -50,6 +51,10 @@ CASES = [
     (reports.listing_exceptions, z.LISTING_EXCEPTIONS_SQL),
     (reports.file_type_prefix_of_raw_files, z.FILE_TYPE_PREFIX_SQL),
     (reports.curated_file_names, z.CURATED_FILE_NAME_SQL),
+    (reports.curated_orphans, w.CURATED_ORPHANS_SQL),
+    (reports.warehouse_partition_audit, w.WAREHOUSE_PARTITION_AUDIT_SQL),
+    (reports.facility_history, w.FACILITY_HISTORY_SQL),
+    (reports.facility_production, w.FACILITY_PRODUCTION_SQL),
 ]
 
 
