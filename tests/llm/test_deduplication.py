@@ -95,6 +95,15 @@ def test_repeated_lines_go_and_short_ones_stay(documents, by_id):
     assert lines.remove_repeated_lines(docs).columns == docs.columns
 
 
+def test_repeated_passages_with_another_word_or_inside_longer_lines(documents, by_id):
+    first = "the committee met on monday to discuss the plans for the new harbour and its two bridges."
+    second = "nobody had expected that so many people would come to the meeting in the old town hall."
+    own = "this sentence stands only here, and it is long enough to be compared with all the others."
+    found = by_id(lines.remove_repeated_lines(documents(
+        f"{first} {second}", first.replace("monday", "thursday") + "\nshort", f"Yes. {own} {second} {own.upper()}", f"{second} {second}\nend")))
+    assert {k: r["text"] for k, r in found.items()} == {0: f"{first} {second}", 1: "short", 2: f"Yes. {own} {own.upper()}", 3: "end"}
+
+
 def test_vectors_link_within_their_label(spark, by_id):
     random_ = np.random.default_rng(5)
     base = random_.standard_normal((6, 32))
