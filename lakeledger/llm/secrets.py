@@ -3,9 +3,9 @@
 Assignments to secret names, access key ids and long hexadecimal values are
 reported wherever they stand. Three other kinds are weak: account names,
 random-looking tokens and service addresses. An interval join within each
-document links every secret to the nearest identifier and endpoint at most
-``REACH`` characters away in the same scope (text between blank lines), and a
-weak part is reported only if such a link includes it.
+document links every secret with all identifiers and endpoints at most ``REACH``
+characters away in the same scope (text between blank lines), and a weak part is
+reported only if such a link includes it.
 
 A text is scanned whole. Null and empty texts have no spans; repeated rows each
 get their own result.
@@ -64,21 +64,20 @@ def weak_spans(text: str, base: list[Span]) -> list[Span]:
     return [span for span, b in zip(found, before) if b < 0 or reach[b] <= span[0]]
 
 
-def _nearest(secrets: np.ndarray, parts: np.ndarray, scopes: np.ndarray) -> np.ndarray:
-    """For each secret, the index of the nearest part in reach and scope, or -1.
-    Both are (start, end) rows sorted by start."""
-    if not len(parts):
-        return np.full(len(secrets), -1)
-    scope = np.searchsorted(scopes, parts[:, 0])
-    own = np.searchsorted(scopes, secrets[:, 0])
-    right = np.searchsorted(parts[:, 0], secrets[:, 0])
-    best, best_gap = np.full(len(secrets), -1), np.full(len(secrets), REACH + 1)
-    for side in (right - 1, right):
-        at = side.clip(0, len(parts) - 1)
-        gap = np.maximum(parts[at, 0] - secrets[:, 1], secrets[:, 0] - parts[at, 1]).clip(0)
-        better = (side == at) & (scope[at] == own) & (gap < best_gap)
-        best[better], best_gap[better] = at[better], gap[better]
-    return best
+def _in_reach(spans: np.ndarray, others: np.ndarray, scopes: np.ndarray) -> np.ndarray:
+    """Which spans have one of the others in reach and scope. Both are (start,
+    end) rows sorted by start."""
+    if not len(others):
+        return np.zeros(len(spans), dtype=bool)
+    scope = np.searchsorted(scopes, others[:, 0])
+    own = np.searchsorted(scopes, spans[:, 0])
+    # Others of the scope that start early enough; the furthest end among them decides.
+    first = np.searchsorted(scope, own)
+    last = np.minimum(np.searchsorted(scope, own, side="right"), np.searchsorted(others[:, 0], spans[:, 1] + REACH, side="right"))
+    # A scope's number lifts its ends above those of all earlier scopes.
+    lift = int(others[:, 1].max()) + 1
+    reach = np.maximum.accumulate(others[:, 1] + scope * lift)[last - 1] - own * lift
+    return (last > first) & (reach >= spans[:, 0] - REACH)
 
 
 def linked(text: str, base: list[Span], weak: list[Span]) -> tuple[list[Span], int]:
@@ -90,9 +89,8 @@ def linked(text: str, base: list[Span], weak: list[Span]) -> tuple[list[Span], i
     secrets, scopes = group(SECRETS), np.array([m.start() for m in BLANK_LINE.finditer(text)])
     keep, complete = set(), np.zeros(len(secrets), dtype=bool)
     for parts in (group(IDENTIFIERS), group(ENDPOINTS)):
-        near = _nearest(edges(secrets), edges(parts), scopes)
-        complete |= near >= 0
-        keep |= {parts[i] for i in near.tolist() if i >= 0}
+        complete |= _in_reach(edges(secrets), edges(parts), scopes)
+        keep |= {p for p, ok in zip(parts, _in_reach(edges(parts), edges(secrets), scopes).tolist()) if ok}
     keep |= {s for s, ok in zip(secrets, complete.tolist()) if ok}
     return [s for s in weak if s in keep], int(complete.sum())
 
