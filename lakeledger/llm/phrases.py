@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakeledger.llm.frequent import COUNTS, FrequentHashes, frequent_hashes, packed_counts, range_bits
 from lakeledger.llm.words import LOWER, SPACED, hash_words, slices, text_bytes, windows
 from lakeledger.session import materialize
 
@@ -33,9 +34,7 @@ TOP = 2000
 ABSORBED = 80
 # One word in this many starts a chunk.
 TRIGGER = np.uint64(16)
-FILTER_BITS = 27
 SLICE_BYTES = 1 << 24
-RANGE_WORDS = 1 << 22
 # First level of the ranking: parts that a language's phrases are dealt to.
 PARTS = 64
 
@@ -146,69 +145,29 @@ def _joined(batches: list[pa.RecordBatch]) -> tuple[pa.Array, Ngrams]:
     return lang, Ngrams(chunk, key.to_numpy(), n.to_numpy())
 
 
-def _packed(hashes: np.ndarray, times: np.ndarray):
-    """Sorted distinct hashes with their lowest byte replaced by the count, at most 255."""
+def _counted(hashes: np.ndarray, times: np.ndarray):
+    """Sorted distinct hashes and their counts; most chunks occur once and need no weights."""
     once = times == 1
-    found, n = np.unique(hashes[once], return_counts=True)
-    yield found, n
+    yield np.unique(hashes[once], return_counts=True)
     order = np.argsort(hashes[~once])
     found, first = np.unique(hashes[~once][order], return_index=True)
     if len(found):
         yield found, np.add.reduceat(times[~once][order], first)
 
 
-def _count_parts(range_bits: int):
+def frequent_pairs(chunks: DataFrame, min_count: int) -> FrequentHashes:
+    """All words and pairs that occur ``min_count`` times, and perhaps some others."""
+    n_bits = range_bits(chunks.count() * int(TRIGGER))
+
     def count(batches):
         for _, grams in _ngrams(batches):
             for size in (1, 2):
                 hashes, whole = grams.of_size(size)
                 use = whole & grams.own[:len(hashes)]
-                for found, n in _packed(hashes[use], grams.times[:len(hashes)][use]):
-                    values = (found & ~np.uint64(255)) | np.minimum(n, 255).astype(np.uint64)
-                    edges = np.searchsorted(found, np.arange(1, 1 << range_bits, dtype=np.uint64) << np.uint64(64 - range_bits))
-                    parts = [p.tobytes() for p in np.split(values, edges)]
-                    yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.binary())],
-                                                     ["part", "counts"])
-    return count
-
-
-def _frequent_bits(range_bits: int, min_count: int):
-    def bits(part: int, counts: list[bytes]) -> bytes:
-        values = np.sort(np.frombuffer(b"".join(counts), dtype=np.uint64))
-        out = np.zeros(1 << (FILTER_BITS - range_bits), dtype=bool)
-        if len(values):
-            first = np.flatnonzero(np.append(True, values[1:] >> np.uint64(8) != values[:-1] >> np.uint64(8)))
-            total = np.add.reduceat(values & np.uint64(255), first)
-            often = values[first[total >= min(min_count, 255)]] >> np.uint64(64 - FILTER_BITS)
-            out[often & np.uint64(len(out) - 1)] = True
-        return np.packbits(out).tobytes()
-
-    def merge(batches):
-        part, counts = None, []
-        for batch in batches:
-            for own, values in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                if own != part and part is not None:
-                    yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([bits(part, counts)])], ["part", "bits"])
-                    counts = []
-                part = own
-                counts.append(values)
-        if part is not None:
-            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([bits(part, counts)])], ["part", "bits"])
-    return merge
-
-
-def frequent_pairs(chunks: DataFrame, min_count: int) -> np.ndarray:
-    """A bitmap, by the first bits of their hashes, of all words and pairs that occur
-    ``min_count`` times. Counts are merged in ranges of hashes, more for a larger corpus."""
-    n_chunks = chunks.count()
-    range_bits = min(max(6, (n_chunks * int(TRIGGER) // RANGE_WORDS).bit_length()), FILTER_BITS - 3)
-    counts = chunks.mapInArrow(_count_parts(range_bits), "part int, counts binary")
-    merged = (counts.repartition(1 << min(range_bits, 12), "part").sortWithinPartitions("part")
-              .mapInArrow(_frequent_bits(range_bits, min_count), "part int, bits binary"))
-    bits = np.zeros((1 << range_bits, (1 << (FILTER_BITS - range_bits)) // 8), dtype=np.uint8)
-    for part, found in merged.toLocalIterator():
-        bits[part] = np.frombuffer(found, dtype=np.uint8)
-    return bits.ravel()
+                for found, n in _counted(hashes[use], grams.times[:len(hashes)][use]):
+                    yield packed_counts(found, n, n_bits)
+
+    return frequent_hashes(chunks.mapInArrow(count, COUNTS), n_bits, min_count)
 
 
 def phrase_counts(chunks: DataFrame, min_count: int) -> DataFrame:
@@ -217,11 +176,7 @@ def phrase_counts(chunks: DataFrame, min_count: int) -> DataFrame:
     shared = chunks.sparkSession.sparkContext.broadcast(frequent_pairs(chunks, min_count))
 
     def count(batches):
-        bits = shared.value
-
-        def is_frequent(hashes):
-            place = hashes >> np.uint64(64 - FILTER_BITS)
-            return (bits[place >> np.uint64(3)] >> (np.uint64(7) - (place & np.uint64(7))).astype(np.uint8)) & 1 == 1
+        frequent = shared.value
 
         def rows(lang, words, phrases, n):
             return pa.RecordBatch.from_arrays([lang, pa.array(np.full(len(n), words, np.int32)), phrases, pa.array(n.astype(np.int64))],
@@ -235,7 +190,7 @@ def phrase_counts(chunks: DataFrame, min_count: int) -> DataFrame:
             for size in range(1, MAX_WORDS + 1):
                 hashes, use = grams.of_size(size)
                 if size <= 2:
-                    use &= is_frequent(hashes)
+                    use &= frequent.has(hashes)
                     pair = use.copy()
                 else:
                     for k in range(size - 1):
