@@ -111,7 +111,7 @@ def segments(texts: pa.Array):
 
 def _with_key(docs: DataFrame, text_col: str) -> DataFrame:
     """What repeats in a text depends on the text alone, so its digest serves as its key."""
-    return docs.select(F.unhex(F.md5(text_col)).alias("doc"), F.col(text_col).alias("text"))
+    return docs.select(F.unhex(F.md5(text_col)).alias("doc"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("key"))
 
 
 def _repeated_anchors(texts: DataFrame, n_bits: int) -> FrequentHashes:
@@ -124,31 +124,49 @@ def _repeated_anchors(texts: DataFrame, n_bits: int) -> FrequentHashes:
     return frequent_hashes(texts.mapInArrow(count, COUNTS), n_bits, 2)
 
 
-def _passages(texts: DataFrame, anchors: FrequentHashes, with_bytes: bool) -> DataFrame:
-    """The passages with one of the anchors: (anchor, hash, doc, first, size) and perhaps the bytes."""
-    shared = texts.sparkSession.sparkContext.broadcast(anchors)
-    names = ["anchor", "hash", "doc", "first", "size"] + ["bytes"] * with_bytes
+def _passages(texts: DataFrame, anchors: FrequentHashes) -> DataFrame:
+    """The passages with one of the anchors: (anchor, hash, place, doc, first, size)."""
+    return texts.mapInArrow(_finder(texts, anchors, None), "anchor long, hash long, place long, doc binary, first long, size long")
+
+
+def _passage_bytes(texts: DataFrame, places: FrequentHashes) -> DataFrame:
+    """The passages at the given places, with their bytes."""
+    found = texts.mapInArrow(_finder(texts, None, places), "anchor long, hash long, place long, doc binary, first long, size long, bytes binary")
+    return found.drop("place").dropDuplicates(["anchor", "hash"])
+
+
+def _finder(texts: DataFrame, anchors: FrequentHashes | None, places: FrequentHashes | None):
+    shared = texts.sparkSession.sparkContext.broadcast((anchors, places))
+    names = ["anchor", "hash", "place", "doc", "first", "size"] + ["bytes"] * (places is not None)
 
     def find(batches):
+        anchors, places = shared.value
         for batch in batches:
+            keys = batch.column(2).to_numpy().view(np.uint64)
             for at, offsets, segment in segments(batch.column(1)):
                 first, size = segment.passages()
-                use = shared.value.has(segment.anchors[first])
-                first, size = first[use], size[use]
+                if anchors is not None:
+                    use = anchors.has(segment.anchors[first])
+                    first, size = first[use], size[use]
+                row = segment.row[first].astype(np.int64)
+                in_text = first - offsets[row]
+                place = mix(keys[at + row] + in_text.astype(np.uint64) * ODD)
+                if places is not None:
+                    use = places.has(place)
+                    first, size, row, in_text, place = first[use], size[use], row[use], in_text[use], place[use]
                 end = first + size + LENGTH - 1
-                row = segment.row[first]
                 columns = [pa.array(segment.anchors[first].view(np.int64)), pa.array(segment.hashes(first, end).view(np.int64)),
-                           batch.column(0).take(pa.array(at + row.astype(np.int64))), pa.array(first - offsets[row]), pa.array(size)]
-                if with_bytes:
+                           pa.array(place.view(np.int64)), batch.column(0).take(pa.array(at + row)), pa.array(in_text), pa.array(size)]
+                if places is not None:
                     columns.append(pa.array([segment.data[a:b].tobytes() for a, b in zip(first, end)], pa.binary()))
                 yield pa.RecordBatch.from_arrays(columns, names)
 
-    schema = "anchor long, hash long, doc binary, first long, size long" + ", bytes binary" * with_bytes
-    return texts.mapInArrow(find, schema)
+    return find
 
 
-def suffix_array(data: np.ndarray) -> np.ndarray:
-    """The suffixes of ``data`` in order.
+def suffix_array(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Suffixes of ``data`` in order of their first ``depth`` bytes or more, and which of
+    them differ there from the one before.
 
     Larsson-Sadakane: suffixes are sorted by their first bytes; then, as the order of
     twice as many bytes follows from the ranks of a suffix and of the one behind its known
@@ -162,7 +180,7 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
     rank = np.empty(n, dtype=np.int64)
     groups = np.flatnonzero(begins)
     rank[order] = np.repeat(groups, np.diff(np.append(groups, n)))
-    while True:
+    while known < depth:
         size = np.diff(np.append(groups, n))
         open_places = np.flatnonzero(np.repeat(size > 1, size))
         if not len(open_places):
@@ -180,7 +198,7 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
         rank[suffix] = np.repeat(open_places[starts], np.diff(np.append(starts, len(new))))
         groups = np.flatnonzero(begins)
         known *= 2
-    return order
+    return order, begins
 
 
 def _words(data: np.ndarray) -> np.ndarray:
@@ -192,15 +210,21 @@ def _words(data: np.ndarray) -> np.ndarray:
     return out
 
 
-def common_prefixes(data: np.ndarray, order: np.ndarray, limit: int) -> np.ndarray:
-    """How many bytes, at most ``limit``, each suffix in ``order`` shares with the one before it.
+def common_prefixes(data: np.ndarray, order: np.ndarray, begins: np.ndarray, limit: int) -> np.ndarray:
+    """How many bytes, at most ``limit``, each suffix shares with the one before it in an
+    order by at least ``limit`` bytes.
 
     Kasai: a suffix shares at most one byte less than the suffix one place to its left in
-    the text. Places are handled in strides that halve, each starting from what its left neighbour leaves over."""
+    the text. Places are handled in strides that halve, each starting from what its left
+    neighbour leaves over. Suffixes that the order does not tell apart need no comparison,
+    and leave nothing over, as their own order is open."""
     n, words = len(data), _words(data)
     before = np.full(n, -1, dtype=np.int64)
     before[order[1:]] = order[:-1]
-    shared = np.zeros(n, dtype=np.int64)
+    tied = np.zeros(n, dtype=bool)
+    tied[order] = ~begins
+    shared = np.where(tied, limit, 0)
+    before[tied] = -1
 
     def extend(place: np.ndarray, known: np.ndarray) -> None:
         place, known = place[before[place] >= 0], known[before[place] >= 0]
@@ -222,7 +246,8 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, limit: int) -> np.ndarr
     while stride > 1:
         stride //= 2
         place = np.arange(stride, n, 2 * stride)
-        extend(place, np.maximum(shared[place - stride] - stride, 0))
+        left = place - stride
+        extend(place, np.where(tied[left], 0, np.maximum(shared[left] - stride, 0)))
     return shared[order]
 
 
@@ -243,8 +268,8 @@ def _search(shard: pa.Table) -> pa.RecordBatch:
     ends = np.cumsum(shard["size"].to_numpy() + LENGTH - 1)
     row = np.repeat(np.arange(len(passages)), np.diff(np.append(0, ends)))
     is_window = np.arange(len(data)) + LENGTH <= ends[row]
-    order = suffix_array(data)
-    equal = common_prefixes(data, order, LENGTH) >= LENGTH
+    order, begins = suffix_array(data, LENGTH)
+    equal = common_prefixes(data, order, begins, LENGTH) >= LENGTH
     group = np.cumsum(~equal)
     windows = is_window[order]
     members = np.bincount(group, weights=windows)
@@ -338,18 +363,18 @@ def repeated_bytes(docs: DataFrame, text_col: str = "text") -> DataFrame:
     texts = _with_key(docs, text_col)
     total = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     n_bits = range_bits(2 * total // SPREAD)
-    passages = materialize(_passages(texts, _repeated_anchors(texts, n_bits), with_bytes=False))
-    copies = passages.groupBy("anchor", "hash").agg(F.count("*").alias("copies"))
-    passages = materialize(passages.join(copies, ["anchor", "hash"]))
+    passages = materialize(_passages(texts, _repeated_anchors(texts, n_bits)))
+    distinct = materialize(passages.groupBy("anchor", "hash").agg(F.count("*").alias("copies"), F.min("place").alias("place")))
 
-    def anchors(batches):
+    def places(batches):
         for batch in batches:
             yield packed_counts(*np.unique(batch.column(0).to_numpy().view(np.uint64), return_counts=True), n_bits)
 
-    unsettled = frequent_hashes(passages.filter("copies = 1").select("anchor").mapInArrow(anchors, COUNTS), n_bits, 1)
-    distinct = _passages(texts, unsettled, with_bytes=True).dropDuplicates(["anchor", "hash"])
-    whole = passages.filter("copies > 1").select("doc", "first", (F.col("first") + F.col("size") + LENGTH - 1).alias("end"))
-    spans = whole.unionByName(_shard_repeats(materialize(distinct)))
+    unsettled = distinct.join(distinct.filter("copies = 1").select("anchor").distinct(), "anchor", "left_semi")
+    to_search = frequent_hashes(unsettled.select("place").mapInArrow(places, COUNTS), n_bits, 1)
+    whole = passages.join(distinct.filter("copies > 1"), ["anchor", "hash"], "left_semi").select(
+        "doc", "first", (F.col("first") + F.col("size") + LENGTH - 1).alias("end"))
+    spans = whole.unionByName(_shard_repeats(materialize(_passage_bytes(texts, to_search))))
     return spans.groupBy("doc").agg(F.collect_set(F.struct("first", "end")).alias("spans"))
 
 

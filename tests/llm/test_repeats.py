@@ -74,11 +74,12 @@ def test_suffixes_and_common_prefixes():
     for letters, n in (("ab", 900), ("a", 700), ("abcdefgh", 1200), ("abc", 1), ("ab", 7)):
         text = noise(n, n, letters) + noise(n, n, letters)[: n // 2]
         data = np.frombuffer(text.encode(), dtype=np.uint8)
-        order = repeats.suffix_array(data)
+        order, _ = repeats.suffix_array(data, len(data))
         assert order.tolist() == sorted(range(len(text)), key=lambda i: text[i:])
+        order, begins = repeats.suffix_array(data, 200)
         shared = [0] + [next((k for k, (x, y) in enumerate(zip(text[a:], text[b:])) if x != y), min(len(text) - a, len(text) - b))
                         for a, b in zip(order, order[1:])]
-        assert repeats.common_prefixes(data, order, 200).tolist() == [min(s, 200) for s in shared]
+        assert repeats.common_prefixes(data, order, begins, 200).tolist() == [min(s, 200) for s in shared]
 
 
 def test_equal_windows_have_equal_anchors():
