@@ -36,7 +36,7 @@ ANCHOR = 100
 SPREAD = LENGTH - ANCHOR + 1  # places for an anchor in a window
 SEGMENT = 1 << 20
 MAX_WINDOWS = 4096  # in a passage
-SHARD_BYTES = 1 << 20
+SHARD_BYTES = 1 << 18
 
 BASE = 0xA0761D6478BD642F
 BYTE_VALUES = mix((np.arange(256, dtype=np.uint64) + np.uint64(1)) * ODD)
