@@ -95,6 +95,16 @@ def _utc_date(ts) -> F.Column:
     return F.to_date(F.to_utc_timestamp(ts, F.current_timezone()))
 
 
+def file_outcomes(discovered: DataFrame, curated: DataFrame, loads: DataFrame) -> DataFrame:
+    """What became of each discovered file: ``converted``, ``loaded`` and the rows loaded."""
+    outputs = (curated.where(F.col("success")).groupBy(F.col("source_file_uri").alias("file_uri"))
+               .agg(F.max("parquet_file_uri").alias("parquet_file_uri")))
+    loaded = loads.where(F.col("success")).groupBy("parquet_file_uri").agg(F.max("entries_count").alias("entries_count"), F.lit(True).alias("loaded"))
+    return (discovered.select("file_uri", "source").distinct().join(outputs, "file_uri", "left").join(loaded, "parquet_file_uri", "left")
+            .select("file_uri", "source", F.col("parquet_file_uri").isNotNull().alias("converted"),
+                    F.coalesce("loaded", F.lit(False)).alias("loaded"), "entries_count"))
+
+
 def stale_files(raw: DataFrame, curated: DataFrame, loads: DataFrame) -> DataFrame:
     """Raw files rewritten after their last successful load. Identity is the
     name, so ingestion ignores the new content."""

@@ -18,9 +18,8 @@ import datetime as dt
 import logging
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lakeledger.functions.errors import format_error_message
 from lakeledger.functions.uris import (
@@ -29,16 +28,15 @@ from lakeledger.functions.uris import (
 from lakeledger.operators import backlog
 from lakeledger.schemas import (
     CURATED_FILES, CURATED_FILES_SCHEMA, DEFAULT_ROUTES, DISCOVERED_FILES, ROUTES_SCHEMA,
-    TABLE_LAYOUTS, WAREHOUSE_DATASETS, WAREHOUSE_DATASETS_SCHEMA, Layout, layout_schema,
+    TABLE_LAYOUTS, WAREHOUSE_DATASETS, WAREHOUSE_DATASETS_SCHEMA, layout_schema,
 )
 from lakeledger.session import materialize, task_count
 from lakeledger.sources import dbf
 from lakeledger.sources.curated import write_curated
-from lakeledger.sources.files import (
-    damaged_files, parquet_footers, read_contents, read_parquet_files, schema_signature,
-)
+from lakeledger.sources.files import parquet_footers, read_contents, schema_signature
 from lakeledger.sources.ledgers import LedgerStore
 from lakeledger.sources.listing import list_folder
+from lakeledger.sources.warehouse import append_outputs, named_table, register_partitions, table_path
 
 FRAME = "lakeledger.plans.jobs"
 log = logging.getLogger(__name__)
@@ -99,13 +97,12 @@ def convert_files(spark: SparkSession, files: DataFrame, source: str, curated_di
     per group of files, and kept for the stages that follow; each distinct
     field layout is decoded and written as one set.
     """
-    read = read_contents(files, task_count(spark, num_files, per_core=4))
-    if "batch" in files.columns:
-        read = read.join(files.select("file_uri", "batch"), "file_uri", "left")
-    else:
-        read = read.withColumn("batch", F.lit(None).cast("long"))
-    read = read.withColumn("error", _file_status(read)).withColumn(
-        "target", curated_file_uri(F.lit(curated_dir), "file_uri"))
+    batch = F.col("batch") if "batch" in files.columns else F.lit(None)
+    target = curated_file_uri(F.lit(curated_dir), "file_uri")
+    manifest = files.select("file_uri", batch.cast("long").alias("batch"), target.alias("target")).withColumn(
+        "shared", F.count("*").over(Window.partitionBy("target")) > 1)
+    read = read_contents(manifest, task_count(spark, num_files, per_core=4), keep=("batch", "target", "shared"))
+    read = read.withColumn("error", _file_status(read))
     read = read.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         good = read.where(F.col("error").isNull())
@@ -218,23 +215,21 @@ def _expected_tables(spark: SparkSession, layouts: dict) -> DataFrame:
     return spark.createDataFrame(rows, "dataset string, table string, expected string")
 
 
-def table_path(warehouse_dir: str, dataset: str, table: str) -> str:
-    return f"{warehouse_dir.rstrip('/')}/{dataset}/{table}"
-
-
 def load(spark: SparkSession, source: str, ledgers: LedgerStore, warehouse_dir: str,
          routes: DataFrame | None = None, run_date: dt.date | None = None,
-         layouts: dict | None = None, stop_before_ledger=None, only: DataFrame | None = None) -> DataFrame:
+         layouts: dict | None = None, stop_before_ledger=None, only: DataFrame | None = None,
+         named_tables: bool = False) -> DataFrame:
     """Load every converted, not yet loaded output of ``source`` into its
     routed warehouse table; append one ``warehouse_datasets`` row per file.
 
     Routing is a join with the routing map; each output's footer is checked on
     executors (readable, schema equal to the target layout) and gives
-    ``entries_count``. Then all its pages are read once, so that a damaged file
-    is known before any of its rows reaches a table. A file that fails any check
-    gets a failure row and the rest still load. Rows land in
+    ``entries_count``. The outputs of a table are then read and written together;
+    only if a damaged one stops that are they split (:func:`append_outputs`). A file
+    that fails gets a failure row and the rest still load. Rows land in
     ``<warehouse_dir>/<dataset>/<table>/ingest_file=<name>`` with dynamic
-    partition overwrite, so loading a file again replaces its rows.
+    partition overwrite, so loading a file again replaces its rows. With
+    ``named_tables`` each target is also the table ``dataset.table`` of the session's catalog.
     ``stop_before_ledger()`` runs after the warehouse writes and before the
     ledger append. ``only`` (``parquet_file_uri``) limits the run to those
     pending outputs.
@@ -271,17 +266,22 @@ def load(spark: SparkSession, source: str, ledgers: LedgerStore, warehouse_dir:
     )
     checked = materialize(checked.withColumn("error", error).withColumn(
         "ingest_file", decoded_base_name("parquet_file_uri")))
-    damaged = damaged_files(checked.where(F.col("error").isNull()), task_count(spark, n_files))
-    checked = materialize(checked.join(damaged, "parquet_file_uri", "left")
-                          .withColumn("error", F.coalesce("error", "page_error")).drop("page_error"))
     good = checked.where(F.col("error").isNull())
-    targets = [(r[0], r[1]) for r in good.select("dataset", "table").distinct().collect()]
-    for dataset, table in targets:
+    damaged: dict[str, str] = {}
+    for dataset, table in good.select("dataset", "table").distinct().collect():
         layout = layouts[(dataset, table)]
-        files = good.where((F.col("dataset") == dataset) & (F.col("table") == table))
-        rows = read_parquet_files(files.select("parquet_file_uri", "ingest_file", "row_groups"),
-                                  layout_schema(layout), task_count(spark, n_files))
-        append_warehouse_table(rows.drop("parquet_file_uri"), table_path(warehouse_dir, dataset, table))
+        name = named_table(spark, dataset, table, layout, warehouse_dir) if named_tables else None
+        files = (good.where((F.col("dataset") == dataset) & (F.col("table") == table) & (F.col("num_rows") > 0))
+                 .select("parquet_file_uri", "ingest_file").orderBy("parquet_file_uri").collect())
+        errors = append_outputs(spark, [f["parquet_file_uri"] for f in files], layout,
+                                table_path(warehouse_dir, dataset, table))
+        if name is not None:
+            register_partitions(spark, name, [f["ingest_file"] for f in files if f["parquet_file_uri"] not in errors])
+        damaged |= errors
+    if damaged:
+        found = spark.createDataFrame(list(damaged.items()), "parquet_file_uri string, read_error string")
+        checked = materialize(checked.join(found, "parquet_file_uri", "left")
+                              .withColumn("error", F.coalesce("error", "read_error")).drop("read_error"))
     if stop_before_ledger is not None:
         stop_before_ledger()
     outcomes = load_outcomes(checked, source, run_date)
@@ -301,35 +301,12 @@ def load_outcomes(checked: DataFrame, source: str, run_date: dt.date) -> DataFra
         F.when(~ok, F.col("error")).alias("error_message"))
 
 
-def append_warehouse_table(rows: DataFrame, path: str) -> None:
-    """Add rows to a warehouse table partitioned by ``ingest_file``.
-
-    Only the partitions present in ``rows`` are replaced (dynamic partition
-    overwrite): loading a file again replaces its earlier rows instead of
-    adding them twice, and other files' rows are untouched. No cast, filter
-    or deduplication is applied. Rows are spread on (file, row group) when
-    ``rows`` carries ``row_group``, so one very large file is written by many
-    tasks.
-    """
-    keys = ["ingest_file", "row_group"] if "row_group" in rows.columns else ["ingest_file"]
-    rows = rows.repartition(*keys).drop("row_group")
-    (rows.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("ingest_file").parquet(path))
-
-
-def read_warehouse_table(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """A warehouse table with its layout's columns plus ``ingest_file``."""
-    schema = T.StructType(list(layout_schema(layout).fields) + [T.StructField("ingest_file", T.StringType())])
-    return spark.read.schema(schema).parquet(path)
-
-
 # -------------------------------------------------------------------- ingest
 
 
 def ingest(spark: SparkSession, raw_dir: str, curated_dir: str, source: str, ledgers: LedgerStore,
            warehouse_dir: str, batch_size: int | None = None, routes: DataFrame | None = None,
-           run_date: dt.date | None = None, stop_before_load_ledger=None) -> DataFrame:
+           run_date: dt.date | None = None, stop_before_load_ledger=None, named_tables: bool = False) -> DataFrame:
     """Raw folder to warehouse tables for one source: discover, convert, then
     load, each seeing the ledger rows the previous step appended. Returns the
     rows load appended to ``warehouse_datasets``."""
@@ -337,11 +314,12 @@ def ingest(spark: SparkSession, raw_dir: str, curated_dir: str, source: str, led
     discover(spark, raw_dir, source, ledgers, run_date)
     convert(spark, source, curated_dir, ledgers, batch_size, run_date)
     return load(spark, source, ledgers, warehouse_dir, routes, run_date,
-                stop_before_ledger=stop_before_load_ledger)
+                stop_before_ledger=stop_before_load_ledger, named_tables=named_tables)
 
 
 def ingest_all_sources(spark: SparkSession, source_dirs: DataFrame, ledgers: LedgerStore, warehouse_dir: str,
-                       routes: DataFrame | None = None, run_date: dt.date | None = None) -> DataFrame:
+                       routes: DataFrame | None = None, run_date: dt.date | None = None,
+                       named_tables: bool = False) -> DataFrame:
     """Run :func:`ingest` for every configured source in ascending order,
     against the same ledgers, and report what each run appended."""
     run_date = _run_date(run_date)
@@ -350,7 +328,7 @@ def ingest_all_sources(spark: SparkSession, source_dirs: DataFrame, ledgers: Led
     for cfg in configs:
         found = discover(spark, cfg["raw_dir"], cfg["source"], ledgers, run_date)
         converted = convert(spark, cfg["source"], cfg["curated_dir"], ledgers, int(cfg["batch_size"]), run_date)
-        loaded = load(spark, cfg["source"], ledgers, warehouse_dir, routes, run_date)
+        loaded = load(spark, cfg["source"], ledgers, warehouse_dir, routes, run_date, named_tables=named_tables)
         zero = F.lit(0).cast("long")
         one = F.lit(1).cast("long")
         counts = (

@@ -243,6 +243,16 @@ def curated_orphans(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse_reports.curated_orphans(t.curated_objects, t.curated_files, t.source_dirs)
 
 
+def records_by_municipality(spark: SparkSession, tables: list[tuple[str, str]]) -> DataFrame:
+    """Records per municipality (MUNICIP) in warehouse tables, which are queried by name."""
+    out = None
+    for dataset, table in tables:
+        rows = spark.sql(f"SELECT MUNICIP, count(*) AS records FROM `{dataset}`.`{table}` GROUP BY MUNICIP").select(
+            F.lit(dataset).alias("dataset"), F.lit(table).alias("table"), "MUNICIP", "records")
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
 def warehouse_partition_audit(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return warehouse_reports.partition_audit(_stored_tables(t), t.warehouse_datasets)

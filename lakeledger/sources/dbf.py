@@ -38,6 +38,9 @@ DEFAULT_CHUNK_BYTES = 8 * 1024 * 1024
 DELETED_FLAG = bytearray(b"*")
 
 PLAIN_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]{1,9})?$"
+# No DBF number is larger than ten to this power.
+MAX_POWER = 400
 
 
 def _byte_at(content: Column, offset: int) -> Column:
@@ -213,18 +216,54 @@ def decode_layout(recs: DataFrame, layout: Layout, keep: tuple[str, ...] = ()) -
     return recs.where(~F.col("deleted")).select("file_uri", *keep, "record_no", *cols)
 
 
+def _digits(number: Column) -> tuple[Column, Column]:
+    """Significant digits of a number's text, and the power of ten by which ``0.<digits>``
+    is multiplied. Zero has no digits."""
+    whole = F.regexp_extract(number, r"^[+-]?([0-9]*)", 1)
+    fraction = F.regexp_extract(number, r"\.([0-9]*)", 1)
+    exponent = F.coalesce(F.regexp_extract(number, r"[eE]([+-]?[0-9]+)$", 1).try_cast("int"), F.lit(0))
+    written = F.concat(whole, fraction)
+    digits = F.regexp_replace(written, "^0+", "")
+    return digits, F.length(whole) - (F.length(written) - F.length(digits)) + exponent
+
+
+def exact_number(text: Column) -> Column:
+    """A text that two numbers share exactly when their values are equal, whatever their
+    size and spelling; NULL when it is not a number."""
+    t = F.trim(text)
+    digits, power = _digits(t)
+    value = F.concat(F.when(t.startswith("-"), F.lit("-")).otherwise(F.lit("")), F.regexp_replace(digits, "0+$", ""), F.lit("e"), power)
+    return F.when(t.rlike(NUMBER), F.when(digits.rlike("[1-9]"), value).otherwise(F.lit("0")))
+
+
+def _rounded(number: Column, decimals: Column) -> Column:
+    """The digits of a number without its sign, rounded half up to ``decimals`` places."""
+    digits, power = _digits(number)
+    keep = F.greatest(power + decimals, F.lit(-1))
+    kept = F.concat(F.lit("0"), F.rpad(F.substring(digits, F.lit(1), F.greatest(keep, F.lit(0))), F.greatest(keep, F.lit(0)), F.lit("0")))
+    up = (keep >= 0) & (F.substring(digits, keep + 1, F.lit(1)) >= "5")
+    below_nines = r"^([0-9]*)([0-8])(9*)$"
+    raised = F.concat(F.regexp_extract(kept, below_nines, 1), (F.regexp_extract(kept, below_nines, 2).cast("int") + 1).cast("string"),
+                      F.repeat(F.lit("0"), F.length(F.regexp_extract(kept, below_nines, 3))))
+    scaled = F.regexp_replace(F.when(up, raised).otherwise(kept), "^0+", "")
+    padded = F.lpad(scaled, F.greatest(F.length(scaled), decimals + 1), F.lit("0"))
+    whole = F.substring(padded, F.lit(1), F.length(padded) - decimals)
+    return F.when(decimals > 0, F.concat(whole, F.lit("."), F.right(padded, decimals))).otherwise(whole)
+
+
 def _number_text(text: Column, decimals: Column) -> Column:
     """Number rendered with exactly ``decimals`` digits after the point, built
-    from its own digits, so that no width or scale is too large. Digits beyond
-    ``decimals`` are cut off; text that is not a plain number is NULL."""
+    from its own digits, so that no width or scale is too large. Further digits are
+    rounded half up, as in a typed column; text that is not a number is NULL."""
     t = F.trim(text)
+    size = decimals.cast("int")
+    written = F.regexp_extract(t, r"\.([0-9]*)$", 1)
     whole = F.regexp_extract(t, r"^[+-]?0*([0-9]*)", 1)
     whole = F.when(whole == "", "0").otherwise(whole)
-    size = decimals.cast("int")
-    fraction = F.rpad(F.regexp_extract(t, r"\.([0-9]*)$", 1), size, F.lit("0"))
-    digits = F.when(size > 0, F.concat(whole, F.lit("."), fraction)).otherwise(whole)
-    signed = F.when(t.startswith("-") & digits.rlike("[1-9]"), F.concat(F.lit("-"), digits)).otherwise(digits)
-    return F.when(t.rlike(PLAIN_NUMBER), signed)
+    padded = F.when(size > 0, F.concat(whole, F.lit("."), F.rpad(written, size, F.lit("0")))).otherwise(whole)
+    digits = (F.when(t.rlike(PLAIN_NUMBER) & (F.length(written) <= size), padded)
+              .when(t.rlike(NUMBER) & (F.abs(_digits(t)[1]) <= MAX_POWER), _rounded(t, size)))
+    return F.when(t.startswith("-") & digits.rlike("[1-9]"), F.concat(F.lit("-"), digits)).otherwise(digits)
 
 
 def text_value(record: Column, f: Column) -> Column:
@@ -239,7 +278,12 @@ def text_value(record: Column, f: Column) -> Column:
     )
 
 
-def field_values(recs: DataFrame) -> DataFrame:
+def exact_value(record: Column, f: Column) -> Column:
+    """Field value as a text that equal values of one field share, with all their digits."""
+    return F.when(f["type"].isin("N", "F"), exact_number(field_text(record, f["offset"], f["width"]))).otherwise(text_value(record, f))
+
+
+def field_values(recs: DataFrame, value=text_value) -> DataFrame:
     """One row per field of each live record: ``file_uri``, ``record_no``,
     ``position``, ``field`` and the text ``value``."""
     exploded = recs.where(~F.col("deleted")).select(
@@ -247,7 +291,7 @@ def field_values(recs: DataFrame) -> DataFrame:
     f = F.col("f")
     return exploded.select(
         "file_uri", "record_no", f["position"].alias("position"), f["name"].alias("field"),
-        text_value(F.col("record"), f).alias("value"))
+        value(F.col("record"), f).alias("value"))
 
 
 def field_list(files_with_header: DataFrame) -> DataFrame:

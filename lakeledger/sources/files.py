@@ -2,52 +2,35 @@
 
 Ledgers name files by URI, and a raw zone holds names Spark's own file index
 skips (``_SUCCESS*``, ``.hidden*``) and zero-byte objects that a data source
-must still see. Reads and writes of single named files therefore run inside
-tasks through ``pyarrow.fs``: a manifest DataFrame of URIs is spread over
-tasks with ``repartition`` and each task opens only its own files. Every
+must still see. Raw files are therefore read, and curated outputs written under
+their exact names, inside tasks: a manifest DataFrame of URIs is spread over
+tasks with ``repartition`` and each task opens only its own files, in the store that
+the session's settings name (:mod:`lakeledger.sources.storage`). Every
 error is caught per file and returned as data, so one bad file never fails
-the stage.
+the stage. Parquet outputs are read back by Spark's own reader.
 """
 
 from __future__ import annotations
 
 import os
-import re
 import urllib.parse
 import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-import pyarrow.fs as pafs
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeledger.functions.errors import format_error
+from lakeledger.functions.uris import decoded_base_name
+from lakeledger.session import new_work_dir
 from lakeledger.sources.dbc import dbf_equivalent
 from lakeledger.sources.dbf_header import ARROW_HEADER_TYPE, HEADER_TYPE, parse_header
 from lakeledger.sources.implode import ImplodeError
-
-# Characters a Hadoop path URI keeps unescaped besides letters, digits and "-._~".
-_URI_SAFE = "!$&'()*+,;=:@"
-
-
-def encode_name(name: str) -> str:
-    """Percent-encode one path segment the way Hadoop renders a path URI."""
-    return urllib.parse.quote(name, safe=_URI_SAFE)
-
-
-def filesystem_path(uri: str) -> tuple[pafs.FileSystem, str]:
-    """Filesystem and decoded path for a file URI (``file:``, ``s3:``, ...)."""
-    if uri.startswith("file:"):
-        return pafs.LocalFileSystem(), urllib.parse.unquote(re.sub(r"^file:/*", "/", uri))
-    if "://" not in uri:
-        return pafs.LocalFileSystem(), uri
-    fs, path = pafs.FileSystem.from_uri(uri)
-    return fs, urllib.parse.unquote(path)
-
+from lakeledger.sources.storage import Storage, session_storage
 
 def _error(exc: BaseException, frame: str) -> str:
     return format_error(str(exc) or None, f"{type(exc).__module__}.{type(exc).__qualname__}", (frame,))
@@ -68,13 +51,13 @@ READ_SCHEMA = T.StructType([
 ])
 
 
-def _reader(expand: bool):
+def _reader(expand: bool, storage: Storage, keep: tuple[str, ...]):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for uri in batch.column("file_uri").to_pylist():
+            for row, uri in enumerate(batch.column("file_uri").to_pylist()):
                 content, error, header = None, None, parse_header(None)
                 try:
-                    fs, path = filesystem_path(uri)
+                    fs, path = storage.locate(uri)
                     with fs.open_input_stream(path) as f:
                         content = f.read()
                     header = parse_header(content)
@@ -87,20 +70,23 @@ def _reader(expand: bool):
                 yield _one_row({"file_uri": pa.array([uri], pa.string()),
                                 "content": pa.array([content], pa.binary()),
                                 "read_error": pa.array([error], pa.string()),
-                                "header": pa.array([header], ARROW_HEADER_TYPE)})
+                                "header": pa.array([header], ARROW_HEADER_TYPE),
+                                **{name: batch.column(name).slice(row, 1) for name in keep}})
     return read
 
 
-def read_contents(manifest: DataFrame, num_tasks: int, expand_dbc: bool = True) -> DataFrame:
-    """``(file_uri, content, read_error, header)`` for every URI in ``manifest``.
+def read_contents(manifest: DataFrame, num_tasks: int, expand_dbc: bool = True,
+                  keep: tuple[str, ...] = ()) -> DataFrame:
+    """``(file_uri, content, read_error, header)`` and the ``keep`` columns for every row of ``manifest``.
 
     Files are spread over ``num_tasks`` tasks by URI. The task that reads a
     file also parses its header from the stored bytes and, when
     ``expand_dbc``, expands a DBC file to its DBF equivalent. A missing or
     unreadable file, or a broken DBC stream, gives NULL content and an error.
     """
-    spread = manifest.select("file_uri").repartition(max(1, num_tasks), "file_uri")
-    return spread.mapInArrow(_reader(expand_dbc), READ_SCHEMA)
+    spread = manifest.select("file_uri", *keep).repartition(max(1, num_tasks), "file_uri")
+    schema = T.StructType([*READ_SCHEMA.fields, *[manifest.schema[c] for c in keep]])
+    return spread.mapInArrow(_reader(expand_dbc, session_storage(manifest.sparkSession), keep), schema)
 
 
 # ------------------------------------------------------------------ writing
@@ -125,7 +111,7 @@ def _runs(values: pa.Array) -> list[tuple[int, int]]:
     return list(zip(bounds[:-1], bounds[1:]))
 
 
-def _writer(data_columns: list[str], arrow_schema: pa.Schema):
+def _writer(data_columns: list[str], arrow_schema: pa.Schema, storage: Storage):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, writer, tmp, fs, path, rows, error = None, None, None, None, None, 0, None
 
@@ -158,7 +144,7 @@ def _writer(data_columns: list[str], arrow_schema: pa.Schema):
                         yield finish()
                     current, rows, error = target, 0, None
                     try:
-                        fs, path = filesystem_path(target)
+                        fs, path = storage.locate(target)
                         parent = os.path.dirname(path)
                         fs.create_dir(parent, recursive=True)
                         tmp = f"{parent}/.{os.path.basename(path)}.{uuid.uuid4().hex}.tmp"
@@ -197,7 +183,7 @@ def write_parquet_files(rows: DataFrame, data_columns: list[str], num_tasks: int
                               for name, f in zip(names or data_columns, data_schema.fields)])
     ordered = (rows.repartition(max(1, num_tasks), "target_uri")
                .sortWithinPartitions("target_uri", "_marker", "record_no"))
-    return ordered.mapInArrow(_writer(data_columns, arrow_schema), WRITE_RESULT_SCHEMA)
+    return ordered.mapInArrow(_writer(data_columns, arrow_schema, session_storage(rows.sparkSession)), WRITE_RESULT_SCHEMA)
 
 
 def _arrow_type(dt: T.DataType) -> pa.DataType:
@@ -250,115 +236,82 @@ def schema_signature(schema: T.StructType) -> str:
 FOOTER_SCHEMA = T.StructType([
     T.StructField("parquet_file_uri", T.StringType()),
     T.StructField("num_rows", T.LongType()),
-    T.StructField("row_groups", T.LongType()),
     T.StructField("schema_signature", T.StringType()),
     T.StructField("footer_error", T.StringType()),
 ])
 
 
-def _footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for uri in batch.column("parquet_file_uri").to_pylist():
-            rows, groups, sig, error = None, None, None, None
-            try:
-                fs, path = filesystem_path(uri)
-                with fs.open_input_file(path) as f:
-                    meta = pq.ParquetFile(f).metadata
-                    arrow = meta.schema.to_arrow_schema()
-                rows = meta.num_rows
-                groups = meta.num_row_groups
-                sig = ",".join(f"{fld.name} {_spark_type(fld.type)}" for fld in arrow)
-            except (OSError, pa.ArrowException, ValueError) as exc:
-                error = _error(exc, "lakeledger.sources.files.parquet_footers")
-            yield _one_row({"parquet_file_uri": pa.array([uri], pa.string()),
-                            "num_rows": pa.array([rows], pa.int64()),
-                            "row_groups": pa.array([groups], pa.int64()),
-                            "schema_signature": pa.array([sig], pa.string()),
-                            "footer_error": pa.array([error], pa.string())})
+def _footers(storage: Storage):
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for uri in batch.column("parquet_file_uri").to_pylist():
+                rows, sig, error = None, None, None
+                try:
+                    fs, path = storage.locate(uri)
+                    with fs.open_input_file(path) as f:
+                        meta = pq.ParquetFile(f).metadata
+                        arrow = meta.schema.to_arrow_schema()
+                    rows = meta.num_rows
+                    sig = ",".join(f"{fld.name} {_spark_type(fld.type)}" for fld in arrow)
+                except (OSError, pa.ArrowException, ValueError) as exc:
+                    error = _error(exc, "lakeledger.sources.files.parquet_footers")
+                yield _one_row({"parquet_file_uri": pa.array([uri], pa.string()),
+                                "num_rows": pa.array([rows], pa.int64()),
+                                "schema_signature": pa.array([sig], pa.string()),
+                                "footer_error": pa.array([error], pa.string())})
+    return read
 
 
 def parquet_footers(manifest: DataFrame, num_tasks: int) -> DataFrame:
     """Row count and schema of each Parquet file named in ``manifest``
     (column ``parquet_file_uri``), reading footers only."""
     spread = manifest.select("parquet_file_uri").repartition(max(1, num_tasks), "parquet_file_uri")
-    return spread.mapInArrow(_footers, FOOTER_SCHEMA)
+    return spread.mapInArrow(_footers(session_storage(manifest.sparkSession)), FOOTER_SCHEMA)
 
 
-def _row_groups(manifest: DataFrame, columns: list[str], num_tasks: int) -> DataFrame:
-    """One row per row group of the files in ``manifest``, spread over tasks."""
-    return manifest.where(F.col("row_groups") > 0).select(
-        *columns, F.explode(F.sequence(F.lit(0).cast("long"), F.col("row_groups") - 1)).alias("row_group"),
-    ).repartition(max(1, num_tasks), "parquet_file_uri", "row_group")
+# ------------------------------------------------------------- reading outputs
 
 
-def _page_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for uri, group in zip(batch.column("parquet_file_uri").to_pylist(), batch.column("row_group").to_pylist()):
-            try:
-                fs, path = filesystem_path(uri)
-                with fs.open_input_file(path) as f:
-                    for _ in pq.ParquetFile(f, page_checksum_verification=True).iter_batches(row_groups=[group]):
-                        pass
-            except (OSError, pa.ArrowException, ValueError) as exc:
-                yield _one_row({"parquet_file_uri": pa.array([uri], pa.string()),
-                                "page_error": pa.array([_error(exc, "lakeledger.sources.files.damaged_files")], pa.string())})
+def _reader_path(uri: str) -> str:
+    """A URI as Spark's readers take it: decoded, with glob characters escaped."""
+    return "".join(f"\\{c}" if c in "{}[]*?\\" else c for c in urllib.parse.unquote(uri))
 
 
-def damaged_files(manifest: DataFrame, num_tasks: int) -> DataFrame:
-    """``(parquet_file_uri, page_error)`` of the files in ``manifest`` whose data
-    cannot be read although their footer can. Reads every page and checks its
-    checksum where it has one; ``row_groups`` comes from :func:`parquet_footers`."""
-    errors = _row_groups(manifest, ["parquet_file_uri"], num_tasks).mapInArrow(
-        _page_errors, "parquet_file_uri string, page_error string")
-    return errors.groupBy("parquet_file_uri").agg(F.min("page_error").alias("page_error"))
+def _is_hidden(uri: str) -> bool:
+    return uri.rsplit("/", 1)[1].startswith(("_", "."))
 
 
-def _parquet_reader(schema: T.StructType, tag_column: str, by_row_group: bool):
-    names = [f.name for f in schema.fields if f.name not in (tag_column, "parquet_file_uri", "row_group")]
-    arrow_schema = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in schema.fields
-                              if f.name in names])
+def _visible_copies(spark: SparkSession, uris: list[str]) -> list[str]:
+    """Copies of files whose names Spark's file index skips, under names it reads."""
+    storage, folder = session_storage(spark), new_work_dir(spark, "visible")
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            uris = batch.column("parquet_file_uri").to_pylist()
-            tags = batch.column(tag_column).to_pylist()
-            groups = batch.column("row_group").to_pylist() if by_row_group else [None] * len(uris)
-            for uri, tag, group in zip(uris, tags, groups):
-                fs, path = filesystem_path(uri)
-                with fs.open_input_file(path) as f:
-                    pf = pq.ParquetFile(f)
-                    pieces = (pf.iter_batches(columns=names, row_groups=[group]) if group is not None
-                              else pf.iter_batches(columns=names))
-                    for piece in pieces:
-                        table = pa.Table.from_batches([piece]).cast(arrow_schema)
-                        for out in table.to_batches():
-                            n = out.num_rows
-                            cols = {"parquet_file_uri": pa.array([uri] * n, pa.string()),
-                                    tag_column: pa.array([tag] * n, pa.string())}
-                            if by_row_group:
-                                cols["row_group"] = pa.array([group] * n, pa.int64())
-                            cols.update({name: out.column(name) for name in names})
-                            yield _one_row(cols)
-    return read
-
-
-def read_parquet_files(manifest: DataFrame, data_schema: T.StructType, num_tasks: int,
-                       tag_column: str = "ingest_file") -> DataFrame:
-    """Rows of the Parquet files named in ``manifest`` (``parquet_file_uri``
-    and ``tag_column``), read inside tasks, with ``data_schema`` columns.
-
-    When ``manifest`` has a ``row_groups`` column (from
-    :func:`parquet_footers`), each row group is a separate unit of work, so
-    one very large file is read by many tasks; the output then carries
-    ``row_group``. Use after the footers confirmed each file's schema; a
-    read error here fails the task like any corrupt input would.
-    """
-    by_group = "row_groups" in manifest.columns
-    head = [T.StructField("parquet_file_uri", T.StringType()), T.StructField(tag_column, T.StringType())]
-    if by_group:
-        head.append(T.StructField("row_group", T.LongType()))
-        units = _row_groups(manifest, ["parquet_file_uri", tag_column], num_tasks)
-    else:
-        units = manifest.select("parquet_file_uri", tag_column).repartition(max(1, num_tasks), "parquet_file_uri")
-    out_schema = T.StructType(head + list(data_schema.fields))
-    return units.mapInArrow(_parquet_reader(out_schema, tag_column, by_group), out_schema)
+            for uri in batch.column(0).to_pylist():
+                target = f"{folder}/copy{uri.rsplit('/', 1)[1]}"
+                (source_fs, source), (target_fs, path) = storage.locate(uri), storage.locate(target)
+                target_fs.create_dir(os.path.dirname(path), recursive=True)
+                with source_fs.open_input_stream(source) as f, target_fs.open_output_stream(path) as out:
+                    while piece := f.read(1 << 22):
+                        out.write(piece)
+                yield _one_row({"uri": pa.array([target], pa.string())})
+
+    files = spark.createDataFrame([(u,) for u in uris], "uri string").repartition(len(uris), "uri")
+    return [r["uri"] for r in files.mapInArrow(copy, "uri string").collect()]
+
+
+def read_outputs(spark: SparkSession, uris: list[str], schema: T.StructType) -> DataFrame:
+    """All rows of the named Parquet files with the columns of ``schema``, each tagged with
+    its file's name in ``ingest_file``. A damaged page fails the read."""
+    def read(files: list[str]) -> DataFrame:
+        reader = spark.read.schema(schema).option("parquet.page.verify-checksum.enabled", "true")
+        return reader.parquet(*map(_reader_path, files)).select("*", decoded_base_name("_metadata.file_path").alias("ingest_file"))
+
+    hidden = [u for u in uris if _is_hidden(u)]
+    visible = [u for u in uris if not _is_hidden(u)]
+    parts = [read(visible)] if visible else []
+    if hidden:
+        parts.append(read(_visible_copies(spark, hidden)).withColumn("ingest_file", F.substring("ingest_file", len("copy") + 1, 1 << 30)))
+    if not parts:
+        return spark.createDataFrame([], schema).withColumn("ingest_file", F.lit(None).cast("string"))
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])

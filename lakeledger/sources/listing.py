@@ -12,9 +12,8 @@ folder itself has changed, and at least every ``relist_seconds`` (60), as object
 stores keep no time for folders. Consumers drop the rows they have seen; see
 :func:`lakeledger.streaming.ingest_stream.listed_files`.
 
-Register once per session with :func:`register`, then
-``spark.read.format("folder_listing").load(folder_uri)`` or
-``spark.readStream.format("folder_listing").load(folder_uri)``.
+Use :func:`list_folder`, or :func:`listing` with ``spark.readStream``: both pass on the
+session's storage settings, which the tasks need to reach the folder.
 """
 
 from __future__ import annotations
@@ -23,24 +22,23 @@ import datetime as dt
 import time
 from collections.abc import Iterator
 
+import pyarrow.fs as pafs
 from pyspark.sql import SparkSession
 from pyspark.sql.datasource import (
     DataSource, DataSourceReader, DataSourceStreamReader, InputPartition,
 )
 
+from lakeledger.sources.storage import Storage, encode_name, session_storage
+
 FORMAT = "folder_listing"
 SCHEMA = "file_uri string, length bigint, modified_at timestamp"
 RELIST_SECONDS = 60
 
 
-def _list_folder(folder_uri: str) -> list[tuple[int, str, int]]:
+def _list_folder(folder_uri: str, storage: Storage) -> list[tuple[int, str, int]]:
     """(mtime_ns, uri, size) of the files directly inside ``folder_uri``."""
-    import pyarrow.fs as pafs
-
-    from lakeledger.sources.files import encode_name, filesystem_path
-
     base = folder_uri if folder_uri.endswith("/") else folder_uri + "/"
-    fs, path = filesystem_path(base)
+    fs, path = storage.locate(base)
     try:
         infos = fs.get_file_info(pafs.FileSelector(path.rstrip("/") or "/", recursive=False))
     except FileNotFoundError:
@@ -54,11 +52,9 @@ def _list_folder(folder_uri: str) -> list[tuple[int, str, int]]:
     return out
 
 
-def _changed_ns(folder_uri: str) -> int:
+def _changed_ns(folder_uri: str, storage: Storage) -> int:
     """When an entry of the folder was last added or removed; 0 where unknown."""
-    from lakeledger.sources.files import filesystem_path
-
-    fs, path = filesystem_path(folder_uri)
+    fs, path = storage.locate(folder_uri)
     return fs.get_file_info(path.rstrip("/") or "/").mtime_ns or 0
 
 
@@ -88,12 +84,13 @@ def _folders(options: dict) -> list[str]:
 class FolderListingReader(DataSourceReader):
     def __init__(self, options: dict):
         self.folders = _folders(options)
+        self.storage = Storage.from_json(options.get("storage"))
 
     def partitions(self):
         return [_FolderPartition(f) for f in self.folders]
 
     def read(self, partition: _FolderPartition) -> Iterator[tuple]:
-        for entry in _list_folder(partition.folder):
+        for entry in _list_folder(partition.folder, self.storage):
             yield _row(entry)
 
 
@@ -105,19 +102,20 @@ class FolderListingStreamReader(DataSourceStreamReader):
         if len(folders) != 1:
             raise ValueError("a folder_listing stream reads one folder")
         self.folder = folders[0]
+        self.storage = Storage.from_json(options.get("storage"))
         self.relist_seconds = float(options.get("relist_seconds") or RELIST_SECONDS)
 
     def initialOffset(self) -> dict:
         return {"changed_ns": -1, "period": -1}
 
     def latestOffset(self) -> dict:
-        return {"changed_ns": _changed_ns(self.folder), "period": int(time.time() // self.relist_seconds)}
+        return {"changed_ns": _changed_ns(self.folder, self.storage), "period": int(time.time() // self.relist_seconds)}
 
     def partitions(self, start: dict, end: dict):
         return [_FolderPartition(self.folder)]
 
     def read(self, partition: _FolderPartition) -> Iterator[tuple]:
-        for entry in _list_folder(partition.folder):
+        for entry in _list_folder(partition.folder, self.storage):
             yield _row(entry)
 
     def commit(self, end: dict) -> None:
@@ -143,11 +141,16 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(FolderListing)
 
 
+def listing(spark: SparkSession, reader):
+    """A batch or stream reader set up to list folders of the session's store."""
+    register(spark)
+    return reader.format(FORMAT).option("storage", session_storage(spark).to_json())
+
+
 def list_folder(spark: SparkSession, folder_uri: str):
     """Files directly inside ``folder_uri``: ``(file_uri, length, modified_at)``.
 
     Includes empty files and names starting with '_' or '.'; subfolders and
     their contents are left out; no file content is read.
     """
-    register(spark)
-    return spark.read.format(FORMAT).load(folder_uri)
+    return listing(spark, spark.read).load(folder_uri)

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,9 +30,9 @@ from lakeledger.operators import backlog
 from lakeledger.plans import jobs
 from lakeledger.schemas import DISCOVERED_FILES
 from lakeledger.session import materialize
-from lakeledger.sources.files import filesystem_path
 from lakeledger.sources.ledgers import LedgerStore
-from lakeledger.sources.listing import FORMAT, register
+from lakeledger.sources.listing import listing
+from lakeledger.sources.storage import Storage, session_storage
 
 BACKLOG_MARKER = "backlog_handled"
 
@@ -40,8 +41,7 @@ def listed_files(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The raw folder as a stream of ``(file_uri, length, modified_at)``. Which
     files were seen is state of the query, kept with its checkpoint, so files may
     arrive in any order of their times."""
-    register(spark)
-    return spark.readStream.format(FORMAT).load(raw_dir).dropDuplicates(["file_uri", "modified_at"])
+    return listing(spark, spark.readStream).load(raw_dir).dropDuplicates(["file_uri", "modified_at"])
 
 
 def record_new_files(batch: DataFrame, source: str, ledgers: LedgerStore,
@@ -68,14 +68,13 @@ def discovery_stream(spark: SparkSession, raw_dir: str, source: str, ledgers: Le
     return writer.start()
 
 
-def _marker_exists(uri: str) -> bool:
-    fs, path = filesystem_path(uri)
-    import pyarrow.fs as pafs
+def _marker_exists(uri: str, storage: Storage) -> bool:
+    fs, path = storage.locate(uri)
     return fs.get_file_info(path).type != pafs.FileType.NotFound
 
 
-def _write_marker(uri: str) -> None:
-    fs, path = filesystem_path(uri)
+def _write_marker(uri: str, storage: Storage) -> None:
+    fs, path = storage.locate(uri)
     fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
     with fs.open_output_stream(path) as f:
         f.write(b"done\n")
@@ -88,12 +87,13 @@ def ingest_stream(spark: SparkSession, raw_dir: str, curated_dir: str, source: s
     """Discover, convert and load files of ``raw_dir`` continuously."""
     ledgers.create()
     marker = checkpoint.rstrip("/") + "/" + BACKLOG_MARKER
+    storage = session_storage(spark)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         date = run_date or dt.date.today()
         listed = materialize(batch.select("file_uri"))
         record_new_files(listed, source, ledgers, date)
-        whole_backlog = not _marker_exists(marker)
+        whole_backlog = not _marker_exists(marker, storage)
         conv_scope = None if whole_backlog else listed
         jobs.convert(spark, source, curated_dir, ledgers, batch_size, date, only=conv_scope)
         if whole_backlog:
@@ -106,7 +106,7 @@ def ingest_stream(spark: SparkSession, raw_dir: str, curated_dir: str, source: s
                           .select("parquet_file_uri").distinct())
         jobs.load(spark, source, ledgers, warehouse_dir, routes, date, only=load_scope)
         if whole_backlog:
-            _write_marker(marker)
+            _write_marker(marker, storage)
 
     writer = listed_files(spark, raw_dir).writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     if processing_time:

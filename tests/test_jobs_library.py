@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lakeledger.plans import jobs
 from lakeledger.schemas import PA_LAYOUT
+from lakeledger.sources import warehouse
 from lakeledger.sources.ledgers import LedgerStore
 
 DAY = dt.date(2024, 1, 31)
@@ -60,8 +61,8 @@ def run(spark, z, ledgers, **kw):
 
 
 def table(spark, z):
-    path = jobs.table_path("file:" + z.root + "/warehouse", "informacoes_ambulatoriais", "producao_ambulatorial")
-    return jobs.read_warehouse_table(spark, path, PA_LAYOUT)
+    path = warehouse.table_path("file:" + z.root + "/warehouse", "informacoes_ambulatoriais", "producao_ambulatorial")
+    return warehouse.read_warehouse_table(spark, path, PA_LAYOUT)
 
 
 def test_ingest_outcomes_and_rerun(spark, zone):
