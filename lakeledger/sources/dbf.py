@@ -216,82 +216,93 @@ def decode_layout(recs: DataFrame, layout: Layout, keep: tuple[str, ...] = ()) -
     return recs.where(~F.col("deleted")).select("file_uri", *keep, "record_no", *cols)
 
 
-def _digits(number: Column) -> tuple[Column, Column]:
-    """Significant digits of a number's text, and the power of ten by which ``0.<digits>``
-    is multiplied. Zero has no digits."""
-    whole = F.regexp_extract(number, r"^[+-]?([0-9]*)", 1)
-    fraction = F.regexp_extract(number, r"\.([0-9]*)", 1)
-    exponent = F.coalesce(F.regexp_extract(number, r"[eE]([+-]?[0-9]+)$", 1).try_cast("int"), F.lit(0))
-    written = F.concat(whole, fraction)
-    digits = F.regexp_replace(written, "^0+", "")
-    return digits, F.length(whole) - (F.length(written) - F.length(digits)) + exponent
-
-
-def exact_number(text: Column) -> Column:
-    """A text that two numbers share exactly when their values are equal, whatever their
-    size and spelling; NULL when it is not a number."""
-    t = F.trim(text)
-    digits, power = _digits(t)
-    value = F.concat(F.when(t.startswith("-"), F.lit("-")).otherwise(F.lit("")), F.regexp_replace(digits, "0+$", ""), F.lit("e"), power)
-    return F.when(t.rlike(NUMBER), F.when(digits.rlike("[1-9]"), value).otherwise(F.lit("0")))
-
-
-def _rounded(number: Column, decimals: Column) -> Column:
-    """The digits of a number without its sign, rounded half up to ``decimals`` places."""
-    digits, power = _digits(number)
-    keep = F.greatest(power + decimals, F.lit(-1))
-    kept = F.concat(F.lit("0"), F.rpad(F.substring(digits, F.lit(1), F.greatest(keep, F.lit(0))), F.greatest(keep, F.lit(0)), F.lit("0")))
-    up = (keep >= 0) & (F.substring(digits, keep + 1, F.lit(1)) >= "5")
-    below_nines = r"^([0-9]*)([0-8])(9*)$"
-    raised = F.concat(F.regexp_extract(kept, below_nines, 1), (F.regexp_extract(kept, below_nines, 2).cast("int") + 1).cast("string"),
-                      F.repeat(F.lit("0"), F.length(F.regexp_extract(kept, below_nines, 3))))
-    scaled = F.regexp_replace(F.when(up, raised).otherwise(kept), "^0+", "")
-    padded = F.lpad(scaled, F.greatest(F.length(scaled), decimals + 1), F.lit("0"))
-    whole = F.substring(padded, F.lit(1), F.length(padded) - decimals)
-    return F.when(decimals > 0, F.concat(whole, F.lit("."), F.right(padded, decimals))).otherwise(whole)
-
-
 def _number_text(text: Column, decimals: Column) -> Column:
     """Number rendered with exactly ``decimals`` digits after the point, built
-    from its own digits, so that no width or scale is too large. Further digits are
-    rounded half up, as in a typed column; text that is not a number is NULL."""
+    from its own digits, so that no width or scale is too large. Text that is not a plain
+    number is NULL; one with more digits than that needs :func:`_rounded`."""
     t = F.trim(text)
-    size = decimals.cast("int")
-    written = F.regexp_extract(t, r"\.([0-9]*)$", 1)
     whole = F.regexp_extract(t, r"^[+-]?0*([0-9]*)", 1)
     whole = F.when(whole == "", "0").otherwise(whole)
-    padded = F.when(size > 0, F.concat(whole, F.lit("."), F.rpad(written, size, F.lit("0")))).otherwise(whole)
-    digits = (F.when(t.rlike(PLAIN_NUMBER) & (F.length(written) <= size), padded)
-              .when(t.rlike(NUMBER) & (F.abs(_digits(t)[1]) <= MAX_POWER), _rounded(t, size)))
-    return F.when(t.startswith("-") & digits.rlike("[1-9]"), F.concat(F.lit("-"), digits)).otherwise(digits)
+    size = decimals.cast("int")
+    fraction = F.rpad(F.regexp_extract(t, r"\.([0-9]*)$", 1), size, F.lit("0"))
+    digits = F.when(size > 0, F.concat(whole, F.lit("."), fraction)).otherwise(whole)
+    signed = F.when(t.startswith("-") & digits.rlike("[1-9]"), F.concat(F.lit("-"), digits)).otherwise(digits)
+    return F.when(t.rlike(PLAIN_NUMBER), signed)
 
 
-def text_value(record: Column, f: Column) -> Column:
+def field_texts(recs: DataFrame) -> DataFrame:
+    """One row per field of each live record: ``file_uri``, ``record_no``, ``position``,
+    ``field``, ``type``, ``decimals``, the raw ``text``, and ``number``, which is the text of an N or
+    F field that holds a number. Integer fields hold no fractions."""
+    exploded = recs.where(~F.col("deleted")).select(
+        "file_uri", "record_no", "record", F.explode(F.col("header")["fields"]).alias("f"))
+    f = F.col("f")
+    texts = exploded.select(
+        "file_uri", "record_no", f["position"].alias("position"), f["name"].alias("field"), f["type"].alias("type"),
+        f["decimals"].cast("int").alias("decimals"), f["width"].alias("width"),
+        field_text(F.col("record"), f["offset"], f["width"]).alias("text"))
+    number = F.trim("text")
+    integer = (F.col("type") == "N") & (F.col("decimals") == 0) & (F.col("width") <= 18)
+    holds = F.col("type").isin("N", "F") & number.rlike(NUMBER) & ~(integer & number.rlike(r"\.[0-9]*[1-9]"))
+    return texts.withColumn("number", F.when(holds, number)).drop("width")
+
+
+def _with_digits(rows: DataFrame, number: str) -> DataFrame:
+    """Add the significant ``digits`` of a number's text, none for zero, and the ``power`` of ten by which
+    ``0.<digits>`` is multiplied. Each step is a column of its own, so that none is computed twice."""
+    exponent = F.coalesce(F.regexp_extract(number, r"[eE]([+-]?[0-9]+)$", 1).try_cast("int"), F.lit(0))
+    rows = rows.withColumns({"_whole": F.regexp_extract(number, r"^[+-]?([0-9]*)", 1),
+                             "_fraction": F.regexp_extract(number, r"\.([0-9]*)", 1), "_exponent": exponent})
+    rows = rows.withColumn("_written", F.concat("_whole", "_fraction"))
+    rows = rows.withColumn("digits", F.regexp_replace("_written", "^0+", ""))
+    return rows.withColumn("power", F.length("_whole") - F.length("_written") + F.length("digits") + F.col("_exponent")).drop(
+        "_whole", "_fraction", "_exponent", "_written")
+
+
+def _rounded(rows: DataFrame, number: str) -> DataFrame:
+    """Add ``rounded``: the number with exactly ``decimals`` places, rounded half up as in a typed column."""
+    rows = _with_digits(rows, number).withColumn("_keep", F.greatest(F.col("power") + F.col("decimals"), F.lit(-1)))
+    size = F.greatest("_keep", F.lit(0))
+    rows = rows.withColumn("_kept", F.when(F.col("power") <= MAX_POWER, F.concat(
+        F.lit("0"), F.rpad(F.substring("digits", F.lit(1), size), size, F.lit("0")))))
+    up = (F.col("_keep") >= 0) & (F.substring("digits", F.col("_keep") + 1, F.lit(1)) >= "5")
+    part = [F.regexp_extract("_kept", r"^([0-9]*)([0-8])(9*)$", i) for i in (1, 2, 3)]
+    raised = F.concat(part[0], (part[1].try_cast("int") + 1).cast("string"), F.repeat(F.lit("0"), F.length(part[2])))
+    rows = rows.withColumn("_scaled", F.regexp_replace(F.when(up, raised).otherwise(F.col("_kept")), "^0+", ""))
+    rows = rows.withColumn("_padded", F.lpad("_scaled", F.greatest(F.length("_scaled"), F.col("decimals") + 1), F.lit("0")))
+    whole = F.substring("_padded", F.lit(1), F.length("_padded") - F.col("decimals"))
+    value = F.when(F.col("decimals") > 0, F.concat(whole, F.lit("."), F.right("_padded", "decimals"))).otherwise(whole)
+    sign = F.when(F.col(number).startswith("-") & (F.col("_scaled") != ""), F.lit("-")).otherwise(F.lit(""))
+    return rows.withColumn("rounded", F.concat(sign, value)).drop("digits", "power", "_keep", "_kept", "_scaled", "_padded")
+
+
+def _plain_value(number: Column) -> Column:
     """Field value as text, by the field's own type (any layout)."""
-    text = field_text(record, f["offset"], f["width"])
-    typ = f["type"]
-    return (
-        F.when(typ == "C", char_value(text))
-        .when(typ.isin("N", "F"), _number_text(text, f["decimals"]))
-        .when(typ == "D", F.date_format(date_value(text), "yyyy-MM-dd"))
-        .when(typ == "L", logical_value(text).cast("string"))
-    )
-
+    text, kind = F.col("text"), F.col("type")
+    return (F.when(kind == "C", char_value(text)).when(kind.isin("N", "F"), number)
+            .when(kind == "D", F.date_format(date_value(text), "yyyy-MM-dd"))
+            .when(kind == "L", logical_value(text).cast("string")))
 
-def exact_value(record: Column, f: Column) -> Column:
-    """Field value as a text that equal values of one field share, with all their digits."""
-    return F.when(f["type"].isin("N", "F"), exact_number(field_text(record, f["offset"], f["width"]))).otherwise(text_value(record, f))
 
-
-def field_values(recs: DataFrame, value=text_value) -> DataFrame:
+def field_values(recs: DataFrame) -> DataFrame:
     """One row per field of each live record: ``file_uri``, ``record_no``,
     ``position``, ``field`` and the text ``value``."""
-    exploded = recs.where(~F.col("deleted")).select(
-        "file_uri", "record_no", "record", F.explode(F.col("header")["fields"]).alias("f"))
-    f = F.col("f")
-    return exploded.select(
-        "file_uri", "record_no", f["position"].alias("position"), f["name"].alias("field"),
-        value(F.col("record"), f).alias("value"))
+    number, point = F.col("number"), F.instr("number", ".")
+    places = F.when(point > 0, F.length("number") - point).otherwise(F.lit(0))
+    needs_rounding = (places > F.col("decimals")) | F.upper("number").contains("E")
+    rows = _rounded(field_texts(recs).withColumn("_long", F.when(needs_rounding, number)), "_long")
+    value = F.when(F.col("_long").isNotNull(), F.col("rounded")).otherwise(_number_text(number, F.col("decimals")))
+    return rows.select("file_uri", "record_no", "position", "field", _plain_value(value).alias("value"))
+
+
+def exact_values(recs: DataFrame) -> DataFrame:
+    """Like :func:`field_values`, but two numbers have one ``value`` exactly when they are
+    equal with all their digits, however they are written."""
+    rows = _with_digits(field_texts(recs), "number")
+    sign = F.when(F.col("number").startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    number = F.when(F.col("digits") == "", F.lit("0")).otherwise(
+        F.concat(sign, F.regexp_replace("digits", "0+$", ""), F.lit("e"), F.col("power")))
+    return rows.select("file_uri", "record_no", "position", "field", _plain_value(number).alias("value"))
 
 
 def field_list(files_with_header: DataFrame) -> DataFrame:

@@ -111,9 +111,10 @@ def _runs(values: pa.Array) -> list[tuple[int, int]]:
     return list(zip(bounds[:-1], bounds[1:]))
 
 
-def _writer(data_columns: list[str], arrow_schema: pa.Schema, storage: Storage):
+def _writer(begin, storage: Storage):
+    """``begin(row)`` gives a file's schema from its first row, and the function that makes tables of its rows."""
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, writer, tmp, fs, path, rows, error = None, None, None, None, None, 0, None
+        current, writer, tmp, fs, path, rows, error, table_of = None, None, None, None, None, 0, None, None
 
         def finish():
             nonlocal writer
@@ -148,7 +149,8 @@ def _writer(data_columns: list[str], arrow_schema: pa.Schema, storage: Storage):
                         parent = os.path.dirname(path)
                         fs.create_dir(parent, recursive=True)
                         tmp = f"{parent}/.{os.path.basename(path)}.{uuid.uuid4().hex}.tmp"
-                        writer = pq.ParquetWriter(tmp, arrow_schema, filesystem=fs, write_page_checksum=True)
+                        schema, table_of = begin(batch.slice(start, 1))
+                        writer = pq.ParquetWriter(tmp, schema, filesystem=fs, write_page_checksum=True)
                     except OSError as exc:
                         writer, tmp, error = None, None, _error(exc, "lakeledger.sources.files.write_parquet_files")
                 piece = batch.slice(start, end - start)
@@ -156,8 +158,7 @@ def _writer(data_columns: list[str], arrow_schema: pa.Schema, storage: Storage):
                 data = piece.filter(keep)
                 if writer is not None and error is None and data.num_rows:
                     try:
-                        table = pa.Table.from_batches([data.select(data_columns)]).rename_columns(arrow_schema.names).cast(arrow_schema)
-                        writer.write_table(table)
+                        writer.write_table(table_of(data))
                         rows += data.num_rows
                     except (OSError, pa.ArrowException) as exc:
                         error = _error(exc, "lakeledger.sources.files.write_parquet_files")
@@ -166,24 +167,45 @@ def _writer(data_columns: list[str], arrow_schema: pa.Schema, storage: Storage):
     return write
 
 
-def write_parquet_files(rows: DataFrame, data_columns: list[str], num_tasks: int,
-                        names: list[str] | None = None) -> DataFrame:
+def write_parquet_files(rows: DataFrame, data_columns: list[str], num_tasks: int) -> DataFrame:
     """Write one Parquet file per distinct ``target_uri``.
 
     ``rows`` holds ``target_uri``, ``_marker`` (true on one extra row per
     target, so a target without data rows still gets a file with its
-    columns), an ordering column ``record_no`` and the ``data_columns``, which
-    the files call ``names``.
+    columns), an ordering column ``record_no`` and the ``data_columns``.
     Each file is written to a hidden temporary name beside the target and
     then moved over it, so a rewrite replaces the earlier file and a task
     retry leaves no partial output. Returns ``(target_uri, rows, write_error)``.
     """
     data_schema = T.StructType([rows.schema[c] for c in data_columns])
-    arrow_schema = pa.schema([pa.field(name, _arrow_type(f.dataType))
-                              for name, f in zip(names or data_columns, data_schema.fields)])
+    written = pa.schema([pa.field(name, _arrow_type(f.dataType)) for name, f in zip(data_columns, data_schema.fields)])
     ordered = (rows.repartition(max(1, num_tasks), "target_uri")
                .sortWithinPartitions("target_uri", "_marker", "record_no"))
-    return ordered.mapInArrow(_writer(data_columns, arrow_schema, session_storage(rows.sparkSession)), WRITE_RESULT_SCHEMA)
+
+    def table_of(data: pa.RecordBatch) -> pa.Table:
+        return pa.Table.from_batches([data.select(data_columns)]).rename_columns(written.names).cast(written)
+
+    return ordered.mapInArrow(_writer(lambda row: (written, table_of), session_storage(rows.sparkSession)), WRITE_RESULT_SCHEMA)
+
+
+def write_described_files(rows: DataFrame, schema_of, table_of, num_tasks: int) -> DataFrame:
+    """Like :func:`write_parquet_files` for files that each have their own columns.
+
+    ``rows`` holds ``target_uri``, ``record_no``, ``record`` and ``description``, which is set only
+    on one extra row per target with ``record_no`` 0. ``schema_of(description)`` gives a file's
+    columns, and ``table_of(records, description, schema)`` their values."""
+    def begin(row: pa.RecordBatch):
+        description = row.column("description")[0].as_py()
+        schema = arrow_schema(schema_of(description))
+        return schema, lambda data: table_of(data.column("record"), description, schema)
+
+    marked = rows.withColumn("_marker", F.col("description").isNotNull())
+    ordered = marked.repartition(max(1, num_tasks), "target_uri").sortWithinPartitions("target_uri", "record_no")
+    return ordered.mapInArrow(_writer(begin, session_storage(rows.sparkSession)), WRITE_RESULT_SCHEMA)
+
+
+def arrow_schema(schema: T.StructType) -> pa.Schema:
+    return pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in schema.fields])
 
 
 def _arrow_type(dt: T.DataType) -> pa.DataType:
