@@ -73,7 +73,8 @@ class Segment:
         np.cumsum(BYTE_VALUES[data] * POWERS[:len(data)], out=self.sums[1:])
         starts = np.arange(len(data) - ANCHOR + 1)
         self.grams = self.hashes(starts, starts + ANCHOR)
-        self.anchors = _sliding(self.grams, SPREAD, np.minimum)[:n_windows]
+        self.lowest = _sliding(self.grams, SPREAD, np.minimum)[:n_windows]
+        self.anchors = mix(self.lowest)  # the lowest hashes lie close together, and are spread out again
         self.whole = row[:len(self.anchors)] == row[LENGTH - 1:LENGTH - 1 + len(self.anchors)]
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -81,11 +82,11 @@ class Segment:
 
     def anchor_places(self) -> np.ndarray:
         """The hash of each place that is the anchor of some window."""
-        own = np.where(self.whole, self.anchors, np.uint64(0))
+        own = np.where(self.whole, self.lowest, np.uint64(0))
         edge = np.zeros(SPREAD - 1, dtype=np.uint64)
         highest = _sliding(np.concatenate([edge, own, edge]), SPREAD, np.maximum)
         grams = self.grams[:len(highest)]
-        return grams[grams == highest[:len(grams)]]
+        return mix(grams[grams == highest[:len(grams)]])
 
     def passages(self) -> tuple[np.ndarray, np.ndarray]:
         """Start and number of windows of each run of whole windows with one anchor."""
