@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lakeledger.llm import embeddings, jaccard, lines
 from lakeledger.llm.components import connected_components
@@ -86,6 +87,40 @@ def test_lines_within_two_edits_are_one_class(documents):
     assert repeats == {i: [first] for i, first in expected.items() if first != i}
 
 
+@pytest.mark.parametrize("n_words", [8, 13, 16, 27, 50])
+def test_all_pairs_within_the_allowed_edits_are_found(documents, n_words):
+    """Scattered edits, and one changed stretch, at several lengths."""
+    draw = random.Random(n_words)
+    texts = []
+    for seed in range(40):
+        line = " ".join(words(n_words, 1000 * n_words + seed))
+        edits = lines.EDITS if len(line) < 80 else lines.LONG_EDITS
+        other = list(line)
+        if seed % 4:
+            for at in draw.sample(range(len(line)), edits):
+                other[at] = draw.choice(["", "é", "x" + other[at]])
+        else:
+            # The shorter of the two passages sets what is allowed.
+            size = max(lines.EDITS, min(lines.MAX_STRETCH, (len(line) - lines.MAX_STRETCH - lines.MIN_CHARS) // 8))
+            at = draw.randrange(len(line) - size)
+            other[at:at + size] = "#" * draw.randrange(size + 1)
+        texts += [line, "".join(other)]
+    repeats = {r["doc_id"]: r["first_docs"] for r in lines.repeated_lines(documents(*texts)).collect()}
+    assert repeats == {i: [i - 1] for i in range(1, len(texts), 2)}
+
+
+def test_lines_of_odd_tables(documents, by_id):
+    line = "a line that is long enough to be compared with others"
+    docs = documents(line, None, "", f"{line}\nown").withColumns({"_repeats": F.lit(1), "repeats": F.lit(2), "a.b": F.lit(3), "doc": F.lit(4)})
+    twice = docs.unionByName(docs).unionByName(docs.limit(1).withColumn("doc_id", F.lit(None).cast("long")))
+    kept = lines.remove_repeated_lines(twice.filter("doc_id is not null"))
+    assert kept.columns == docs.columns
+    assert sorted((r["doc_id"], r["text"], r["doc"]) for r in kept.filter("text is not null").collect()) == [
+        (0, line, 4), (0, line, 4), (2, "", 4), (2, "", 4), (3, "own", 4), (3, "own", 4)]
+    assert lines.remove_repeated_lines(twice).filter("doc_id is null").count() == 1
+    assert lines.remove_repeated_lines(docs.filter("false")).count() == 0
+
+
 def test_repeated_lines_go_and_short_ones_stay(documents, by_id):
     long = "a line that is long enough to be compared with others"
     docs = documents(f"{long}\nshort\n{long}", f"own text of this document, long enough as well\n{long}\nshort", long, None, "")
