@@ -11,8 +11,11 @@ Most words carry no evidence. A stretch of such words is one power of the
 transition matrix, known in closed form, so the chain visits only words with
 evidence and still gives the exact marginals of the whole text.
 
-Training uses at most ``MAX_TRAINING_ROWS`` labelled rows. Scoring reads whole
+Training uses at most ``MAX_TRAINING_ROWS`` labelled rows, and keeps of their words
+only those with a feature that is typical of toxic documents. Scoring reads whole
 texts. Null, empty and word-free texts get the score of a text without evidence.
+Repeated rows are scored alike, and an empty table gives no rows. Without any toxic
+labels no document is toxic.
 """
 
 from __future__ import annotations
@@ -88,15 +91,19 @@ class Model:
         """The words with evidence, and the probability that each is toxic.
         ``rows`` has the first word of each row and the end of the last."""
         at = np.flatnonzero(evidence)
+        return at, self.marginals_at(rows, at, evidence[at])
+
+    def marginals_at(self, rows: np.ndarray, at: np.ndarray, evidence: np.ndarray) -> np.ndarray:
+        """The same for the evidence of the words ``at`` alone; all others have none."""
         if not len(at):
-            return at, np.zeros(0)
+            return np.zeros(0)
         row = np.searchsorted(rows, at, side="right") - 1
         first = np.append(True, row[1:] != row[:-1])
         last = np.append(first[1:], True)
         gap = self.stretch(np.where(first, at - rows[row], np.diff(at, prepend=0) - 1))
         gap_after = self.stretch(np.where(last, rows[row + 1] - at - 1, 0))
         step = np.exp(self.transitions + np.array([0.0, self.bias]))[None] * np.stack(
-            [np.ones(len(at)), np.exp(evidence.clip(-30, 30)[at])], axis=1)[:, None, :]
+            [np.ones(len(at)), np.exp(evidence.clip(-30, 30))], axis=1)[:, None, :]
         place = np.arange(len(at)) - np.maximum.accumulate(np.where(first, np.arange(len(at)), 0))
         order = np.argsort(place, kind="stable")
         bounds = np.searchsorted(place[order], np.arange(place.max() + 2))
@@ -114,7 +121,7 @@ class Model:
             back[follow] = np.einsum("nij,nj->ni", full[follow + 1], back[follow + 1])
             back[i] /= back[i].sum(axis=1, keepdims=True)
         both = ahead * back
-        return at, both[:, 1] / both.sum(axis=1)
+        return both[:, 1] / both.sum(axis=1)
 
     def raw_scores(self, rows: np.ndarray, at: np.ndarray, toxic: np.ndarray) -> np.ndarray:
         """Log-odds of the noisy-or over each row's words."""
@@ -127,64 +134,90 @@ class Model:
         return 1 / (1 + np.exp(-(self.curve[0] * raw + self.curve[1])))
 
 
-def _expected_transitions(labels: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Log transition probabilities counted in labelled words."""
-    inner = np.ones(len(labels), dtype=bool)
-    inner[rows[:-1][rows[:-1] < len(labels)]] = False
-    pairs = np.bincount(2 * labels[:-1][inner[1:]] + labels[1:][inner[1:]], minlength=4).reshape(2, 2) + 0.5
+def _expected_transitions(toxic_at: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Log transition probabilities counted in labelled words, given the toxic ones."""
+    row = np.searchsorted(rows, toxic_at, side="right") - 1
+    both = np.count_nonzero((np.diff(toxic_at) == 1) & (np.diff(row) == 0))
+    leaving = np.count_nonzero(toxic_at + 1 < rows[row + 1]) - both
+    entering = np.count_nonzero(toxic_at > rows[row]) - both
+    neither = np.maximum(np.diff(rows) - 1, 0).sum() - both - leaving - entering
+    pairs = np.array([[neither, entering], [leaving, both]]) + 0.5
     return np.log(pairs / pairs.sum(axis=1, keepdims=True))
 
 
-def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 60) -> Model:
+def _documents_with(table: np.ndarray, rows: np.ndarray, keys: np.ndarray | None = None) -> np.ndarray:
+    """Each feature once for every row that has it; only those in ``keys`` if given."""
+    flat, row = table.ravel(), np.repeat(np.arange(len(rows) - 1), np.diff(rows) * table.shape[1])
+    known = flat != 0 if keys is None else np.isin(flat, keys)
+    flat, row = flat[known], row[known]
+    order = np.lexsort((flat, row))
+    flat, row = flat[order], row[order]
+    return flat[np.append(True, (flat[1:] != flat[:-1]) | (row[1:] != row[:-1]))] if len(flat) else flat
+
+
+def _typical_features(texts: pa.ChunkedArray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The features (sorted) that toxic documents have more often than others, and their log-odds."""
+    keys, in_toxic = np.zeros(0, np.uint64), np.zeros(0)
+    for part in _parts(texts.filter(pa.array(toxic > 0))):
+        words, table = word_features(part)
+        found, n = np.unique(_documents_with(table, words.rows), return_counts=True)
+        keys, slot = np.unique(np.concatenate([keys, found]), return_inverse=True)
+        in_toxic = np.bincount(slot, weights=np.concatenate([in_toxic, n]), minlength=len(keys))
+    keys, in_toxic = keys[in_toxic >= MIN_TOXIC_DOCS], in_toxic[in_toxic >= MIN_TOXIC_DOCS]
+    in_clean = np.zeros(len(keys))
+    for part in _parts(texts.filter(pa.array(toxic <= 0))):
+        words, table = word_features(part)
+        in_clean += np.bincount(np.searchsorted(keys, _documents_with(table, words.rows, keys)), minlength=len(keys))
+    n_toxic = np.count_nonzero(toxic > 0)
+    odds = np.log((in_toxic + 0.1) / (n_toxic + 1)) - np.log((in_clean + 0.1) / (len(toxic) - n_toxic + 1))
+    return keys[odds > 1], odds[odds > 1]
+
+
+def _parts(texts: pa.ChunkedArray):
+    return (part for chunk in texts.chunks for _, part in slices(chunk))
+
+
+def fit(texts: pa.ChunkedArray, toxic: np.ndarray, rounds: int = 60) -> Model:
     """Learn from labelled documents. The weights maximise the likelihood of
     the word labels given the transitions, by gradient steps on the marginals."""
-    words, table = word_features(texts)
-    rows, n = words.rows, len(toxic)
-    row = np.repeat(np.arange(n), np.diff(rows))
-    flat, doc = table.ravel(), np.repeat(row, table.shape[1])
-    order = np.lexsort((doc, flat))
-    flat, doc = flat[order], doc[order]
-    once = np.append(True, (flat[1:] != flat[:-1]) | (doc[1:] != doc[:-1])) & (flat != 0) if len(flat) else flat.astype(bool)
-    keys, slot = np.unique(flat[once], return_inverse=True)
-    in_toxic = np.bincount(slot, weights=toxic[doc[once]], minlength=len(keys))
-    in_clean = np.bincount(slot, minlength=len(keys)) - in_toxic
-    odds = np.log((in_toxic + 0.1) / (toxic.sum() + 1)) - np.log((in_clean + 0.1) / (n - toxic.sum() + 1))
-    known = (in_toxic >= MIN_TOXIC_DOCS) & (odds > 1)
-    keys, odds = keys[known], odds[known]
-    model = Model(keys, odds, np.log(np.array([[0.999, 0.001], [0.9, 0.1]])), 0.0, (1.0, 0.0))
-    labels = (toxic[row] > 0) & (model_peak(model, table) >= LABEL_LOG_ODDS)
-    if not len(keys) or not labels.any():
-        rate = (toxic.sum() + 1) / (n + 2)
-        return Model(keys[:0], odds[:0], model.transitions, 0.0, (0.0, float(np.log(rate / (1 - rate)))))
-    transitions = _expected_transitions(labels.astype(np.int64), rows)
+    keys, odds = _typical_features(texts, toxic)
+    start = np.log(np.array([[0.999, 0.001], [0.9, 0.1]]))
+    rate = (toxic.sum() + 0.1) / (len(toxic) + 1)
+    without = Model(keys[:0], odds[:0], start, 0.0, (0.0, float(np.log(rate / (1 - rate)))))
+    if not len(keys):
+        return without
+    lengths, used, slots, has, n_words = [], [], [], [], 0
+    for part in _parts(texts):
+        words, table = word_features(part)
+        slot = np.searchsorted(keys, table).clip(0, len(keys) - 1)
+        known = keys[slot] == table
+        some = np.flatnonzero(known.any(axis=1))
+        used.append(some + n_words)
+        slots.append(slot[some])
+        has.append(known[some])
+        lengths.append(np.diff(words.rows))
+        n_words += len(table)
+    rows = np.append(0, np.cumsum(np.concatenate(lengths)))
+    used, slots, has = np.concatenate(used), np.concatenate(slots), np.concatenate(has)
+    of_toxic = toxic[np.searchsorted(rows, used, side="right") - 1] > 0
+    target = (of_toxic & ((odds[slots] * has).max(axis=1) >= LABEL_LOG_ODDS)).astype(float)
+    if not target.any():
+        return without
+    transitions = _expected_transitions(used[target > 0], rows)
     weights = np.zeros(len(keys))
-    slots = np.searchsorted(keys, table).clip(0, len(keys) - 1)
-    has = keys[slots] == table
-    used = np.flatnonzero(has.any(axis=1))
-    slots, has, target = slots[used], has[used], labels[used].astype(float)
-    total = np.zeros(len(keys))
-    np.add.at(total, slots[has], 1.0)
+    total = np.bincount(slots[has], minlength=len(keys))
     for _ in range(rounds):
-        evidence = np.zeros(len(table))
-        evidence[used] = (weights[slots] * has).sum(axis=1) + 1e-9
-        at, marginal = Model(keys, weights, transitions, 0.0, (1.0, 0.0)).marginals(rows, evidence)
-        error = target - marginal[np.searchsorted(at, used)]
-        step = np.zeros(len(keys))
-        np.add.at(step, slots[has], np.broadcast_to(error[:, None], has.shape)[has])
+        evidence = (weights[slots] * has).sum(axis=1)
+        error = target - Model(keys, weights, transitions, 0.0, (1.0, 0.0)).marginals_at(rows, used, evidence)
+        step = np.bincount(slots[has], weights=np.broadcast_to(error[:, None], has.shape)[has], minlength=len(keys))
         weights += 8 * (step - 0.01 * weights) / (total + 1)
     model = Model(keys, weights, transitions, 0.0, (1.0, 0.0))
-    raw = model.raw_scores(rows, *model.marginals(rows, model.evidence(table)))
+    evidence = (weights[slots] * has).sum(axis=1)
+    some = evidence != 0
+    raw = model.raw_scores(rows, used[some], model.marginals_at(rows, used[some], evidence[some]))
     return Model(keys, weights, transitions, 0.0, _calibrated(raw, toxic))
 
 
-def model_peak(model: Model, table: np.ndarray) -> np.ndarray:
-    """The largest single weight among each word's features."""
-    out = np.zeros(len(table))
-    for column in table.T:
-        out = np.maximum(out, model.evidence(column[:, None]))
-    return out
-
-
 def _calibrated(raw: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     """A logistic curve through the labels, by Newton steps with a weak prior."""
     x = np.stack([raw, np.ones(len(raw))], axis=1)
@@ -207,11 +240,12 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS)
 
     def fit_all(batches):
         table = pa.Table.from_batches(batches, pa.schema([("text", pa.string()), ("toxic", pa.int32())]))
-        texts = pa.concat_arrays([pa.array([], pa.string()), *table["text"].chunks])
-        model = fit(texts, table["toxic"].to_numpy().astype(float))
+        model = fit(table["text"], table["toxic"].to_numpy().astype(float))
         yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], ["model"])
 
-    return pickle.loads(rows.mapInArrow(fit_all, "model binary").first()[0])
+    fitted = rows.mapInArrow(fit_all, "model binary").first()
+    # Without rows Spark may start no task at all.
+    return pickle.loads(fitted[0]) if fitted else fit(pa.chunked_array([], pa.string()), np.zeros(0))
 
 
 def toxicity(spark: SparkSession, model: Model, text_col: str = "text") -> Column:
