@@ -4,12 +4,16 @@ import datetime as dt
 import os
 
 import dbfwriter as w
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeledger.plans import jobs
 from lakeledger.schemas import PA_LAYOUT
 from lakeledger.sources import warehouse
+from lakeledger.sources.files import read_outputs
 from lakeledger.sources.ledgers import LedgerStore
 
 DAY = dt.date(2024, 1, 31)
@@ -138,6 +142,45 @@ def test_resumed_convert_records_each_file_once(spark, zone):
     assert len({r.source_file_uri for r in rows}) == pending
 
 
+def test_many_small_files_are_converted_together(spark, scratch_dir, monkeypatch):
+    """The files' contents are made up for the test."""
+    z = Folder(scratch_dir)
+    for i in range(300):
+        z.put(f"PA{i:03}.dbf", b"made-up bytes")
+    ledgers = LedgerStore(spark, "file:" + z.root + "/ledgers").create()
+    jobs.discover(spark, "file:" + z.raw + "/", "SIA", ledgers, DAY)
+    waves, convert_files = [], jobs.convert_files
+
+    def count(spark, files, *args, **kw):
+        waves.append(files.count())
+        return convert_files(spark, files, *args, **kw)
+
+    monkeypatch.setattr(jobs, "convert_files", count)
+    assert jobs.convert(spark, "SIA", "file:" + z.root + "/curated", ledgers, 3, DAY).count() == 300
+    assert waves == [300]
+
+
+@pytest.mark.parametrize("ranges, waves", [(10_000, [(1, 2), (3, 3), (4, 4), (5, 7)]), (4, [(1, 2), (3, 4), (5, 7)])])
+def test_waves_are_cut_by_stored_bytes(spark, monkeypatch, ranges, waves):
+    monkeypatch.setattr(jobs, "BATCH_RANGES", ranges)
+    plan = spark.createDataFrame([(i + 1, n) for i, n in enumerate([40, 60, 30, 500, 0, 10, 90])], "batch long, length long")
+    assert jobs._waves(plan, 7, 100) == waves
+    assert jobs._waves(plan.where("false"), 0, 100) == []
+
+
+def test_many_outputs_are_listed_by_few_tasks(spark, scratch_dir):
+    for i in range(300):
+        pq.write_table(pa.table({"A": [i]}), f"{scratch_dir}/{i}.parquet")
+    context = spark.sparkContext
+    context.setJobGroup("outputs", "read outputs")
+    rows = read_outputs(spark, [f"file:{scratch_dir}/{i}.parquet" for i in range(300)], T.StructType([T.StructField("A", T.LongType())]))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("outputs") for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) <= 2 * context.defaultParallelism
+    assert rows.count() == 300
+
+
 def test_damaged_page_fails_only_its_own_file(spark, zone):
     """Bytes in the middle of an output are overwritten for the test; its footer stays good."""
     ledgers = LedgerStore(spark, "file:" + zone.root + "/ledgers").create()
