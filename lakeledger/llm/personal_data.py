@@ -6,10 +6,10 @@ national phone numbers and spelled-out addresses. Boosted trees score these by
 their format and context, and those above a calibrated threshold are reported
 unless a well-formed span overlaps them.
 
-The trees learn from candidates whose checks (Luhn sum, ranges, digit counts)
-label them, in a sample of about ``SAMPLE_DOCS`` documents; the threshold gives
-``PRECISION`` on a part kept out of training. The fitted trees become one SQL
-expression, so scoring needs neither a shuffle nor Python.
+The trees learn from the candidates of all documents, labelled by their checks
+(Luhn sum, ranges, digit counts); the threshold gives ``PRECISION`` on the quarter
+of the documents kept out of training. The fitted trees become one SQL expression,
+so scoring needs neither a shuffle nor Python.
 
 Null and empty texts have no spans; repeated rows each get their own result.
 """
@@ -21,7 +21,6 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SAMPLE_DOCS = 4_000
 PRECISION = 0.95
 CONTEXT = 24
 
@@ -121,13 +120,11 @@ class Scorer:
         return self.margin(lambda name: features[name]) >= self.threshold
 
 
-def train(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Scorer:
-    """Fit the trees and calibrate the threshold. Without both labels in the
-    sample, or if no threshold is precise enough, loose candidates are dropped."""
-    share = min(1.0, sample_docs / max(1, docs.count()))
-    sample = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)).filter("text is not null")
+def train(docs: DataFrame) -> Scorer:
+    """Fit the trees and calibrate the threshold. Without candidates of both labels,
+    or if no threshold is precise enough, loose candidates are dropped."""
     spans = F.concat(*(_spans(F.col("text"), k, p) for k, p in PATTERNS.items()))
-    rows = sample.select("doc_id", "text", F.explode(spans).alias("span")).filter(F.length("span.value") >= 7)
+    rows = docs.filter("text is not null").select("doc_id", "text", F.explode(spans).alias("span")).filter(F.length("span.value") >= 7)
     features = _features(F.col("text"), F.col("span"))
     names = list(features)
     rows = rows.select((F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4)) == 0).alias("kept_out"),
