@@ -109,6 +109,17 @@ def test_all_pairs_within_the_allowed_edits_are_found(documents, n_words):
     assert repeats == {i: [i - 1] for i in range(1, len(texts), 2)}
 
 
+def test_connected_lines_are_not_all_compared_with_each_other(documents):
+    """Lines that differ in one of two words are one class; the links between them do not grow with its square."""
+    head, middle, tail = (" ".join(words(8, s)) for s in range(3))
+    own = words(10, 7)
+    docs = documents(*(f"{head} {a} {middle} {b} {tail}" for a in own for b in own))
+    links = lines._near_lines(docs)
+    assert links.count() <= 300
+    assert {r["component"] for r in connected_components(links).collect()} == {links.agg(F.least(F.min("a"), F.min("b"))).first()[0]}
+    assert {r["doc_id"] for r in lines.repeated_lines(docs).collect()} == set(range(1, 100))
+
+
 def test_lines_of_odd_tables(documents, by_id):
     line = "a line that is long enough to be compared with others"
     docs = documents(line, None, "", f"{line}\nown").withColumns({"_repeats": F.lit(1), "repeats": F.lit(2), "a.b": F.lit(3), "doc": F.lit(4)})
