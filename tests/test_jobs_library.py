@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from lakeledger.plans import jobs
 from lakeledger.schemas import PA_LAYOUT
 from lakeledger.sources import warehouse
-from lakeledger.sources.files import read_outputs
+from lakeledger.sources.files import parquet_footers, read_outputs
 from lakeledger.sources.ledgers import LedgerStore
 
 DAY = dt.date(2024, 1, 31)
@@ -181,6 +181,16 @@ def test_many_outputs_are_listed_by_few_tasks(spark, scratch_dir):
     assert rows.count() == 300
 
 
+def test_many_footers_are_read_by_few_tasks(spark, scratch_dir):
+    pq.write_table(pa.table({"a": [1, 2, 3]}), f"{scratch_dir}/a.parquet")
+    names = spark.range(3000).select(F.when(F.col("id") == 7, F.lit(f"file:{scratch_dir}/a.parquet"))
+                                     .otherwise(F.concat(F.lit(f"file:{scratch_dir}/missing"), "id")).alias("parquet_file_uri"))
+    footers = parquet_footers(names, 3000)
+    assert footers.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
+    assert footers.count() == 3000
+    assert [r.num_rows for r in footers.where("footer_error IS NULL").collect()] == [3]
+
+
 def test_damaged_page_fails_only_its_own_file(spark, zone):
     """Bytes in the middle of an output are overwritten for the test; its footer stays good."""
     ledgers = LedgerStore(spark, "file:" + zone.root + "/ledgers").create()
