@@ -4,7 +4,7 @@ import pytest
 from bruteforce import blast
 from dbfwriter import implode
 
-from lakeledger.sources.implode import ImplodeError, explode
+from lakeledger.sources.implode import BLOCK, ImplodeError, _Literals, explode
 
 
 def test_published_example():
@@ -22,6 +22,21 @@ def test_round_trip(coded, dict_bits):
     assert blast(packed) == data
 
 
+def only_literals(data):
+    """A stream without any matches."""
+    end = "".join(f"{byte:08b}"[::-1] for byte in implode(b"")[2:])
+    bits = "".join("0" + f"{byte:08b}"[::-1] for byte in data) + end
+    return bytes([0, 6]) + int(bits[::-1], 2).to_bytes(-(-len(bits) // 8), "little")
+
+
+def test_long_runs_of_literals_are_single_steps(monkeypatch):
+    runs, run = [], _Literals.run
+    monkeypatch.setattr(_Literals, "run", lambda self, bit: runs.append(run(self, bit)) or runs[-1])
+    data = random.Random(3).randbytes(3 * BLOCK)
+    assert explode(only_literals(data)) == data
+    assert len(runs) <= 5
+
+
 def test_empty_stream():
     assert explode(implode(b"")) == b""
 
