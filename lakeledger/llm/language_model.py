@@ -9,8 +9,11 @@ for all unseen words, so the probabilities of all texts sum to one. A document
 starts from the zero state, which is carried through to its end.
 
 Counts of rare words never travel whole: occurrences are shuffled by word, and
-only sums per document come back. The network learns from at most
-``MAX_TRAINING_ROWS`` documents.
+only sums per document come back.
+
+The network learns from every token of all training documents. A bounded number of
+documents (``START_ROWS``) gives it common first weights. From these each task trains
+on the documents it reads, and the weights of all tasks are averaged by their tokens.
 
 Null and empty texts hold only the end token; ids must not repeat.
 """
@@ -18,11 +21,12 @@ Null and empty texts hold only the end token; ids must not repeat.
 from __future__ import annotations
 
 import pickle
+from copy import copy
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,9 +37,13 @@ TOP = 2046
 CLASS_SIZE = 44
 HIDDEN = 32
 STEPS = 24
-BATCH = 64
-MAX_TRAINING_ROWS = 2_000
+START_ROWS = 2_000
+START_PASSES = 2
+START_LANES = 128
+LANES = 256
 RATE = 0.01
+# Parts of the weights that are averaged on their own.
+WEIGHT_PARTS = 16
 FLUSH = 1 << 21
 SCORE_BYTES = 1 << 22
 END = np.uint64(0x51ED270B0F3E2D4D)
@@ -172,13 +180,16 @@ class Vocabulary:
     def rare(self) -> int:
         return len(self.words)
 
+    @property
+    def end(self) -> int:
+        return int(self.ranks[np.searchsorted(self.words, END)])
+
     def numbers(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The token numbers of all texts in a row, and each text's bounds."""
         found = hash_words(texts, SPACED)
         slot = np.searchsorted(self.words, found.hashes).clip(0, len(self.words) - 1)
         own = np.where(self.words[slot] == found.hashes, self.ranks[slot], self.rare)
-        end = self.ranks[np.searchsorted(self.words, END)]
-        return np.insert(own, found.rows[1:], end).astype(np.int32), found.rows + np.arange(len(found.rows))
+        return np.insert(own, found.rows[1:], self.end).astype(np.int32), found.rows + np.arange(len(found.rows))
 
 
 class Network:
@@ -193,11 +204,14 @@ class Network:
         self.weights = {"input": draw(tokens, 3 * HIDDEN), "state": draw(HIDDEN, 3 * HIDDEN),
                         "class": draw(HIDDEN + 1, len(self.lows) - 1), "word": draw(HIDDEN + 1, tokens)}
 
-    def run(self, numbers: np.ndarray, state: np.ndarray):
-        """States after each step of a (step, lane) table, and what training needs."""
+    def run(self, numbers: np.ndarray, state: np.ndarray, fresh: np.ndarray | None = None):
+        """States after each step of a (step, lane) table, and what training needs.
+        Cells marked in ``fresh`` begin a document, from the zero state."""
         w, n = self.weights, HIDDEN
         states, trace = np.empty((*numbers.shape, n), np.float32), []
         for t, own in enumerate(numbers):
+            if fresh is not None:
+                state = state * ~fresh[t][:, None]
             a, u = w["input"][own], state @ w["state"]
             gates = 1 / (1 + np.exp(-(a[:, :2 * n] + u[:, :2 * n])))
             new = np.tanh(a[:, 2 * n:] + gates[:, :n] * u[:, 2 * n:])
@@ -233,7 +247,7 @@ class Network:
                 add("word", order[i:j], slice(self.lows[k], self.lows[k + 1]), targets[order[i:j]] - self.lows[k])
         return total, back[:, :-1]
 
-    def backward(self, numbers, trace, back, grads):
+    def backward(self, numbers, trace, back, grads, fresh=None):
         """Truncated backpropagation through one table of steps."""
         n, carried, inputs = HIDDEN, 0.0, np.empty((*numbers.shape, 3 * HIDDEN), np.float32)
         for t in reversed(range(len(numbers))):
@@ -246,12 +260,21 @@ class Network:
             d_state[:, 2 * n:] *= r
             grads["state"] += before.T @ d_state
             carried = d * (1 - z) + d_state @ self.weights["state"].T
+            if fresh is not None:
+                carried *= ~fresh[t][:, None]
         order = np.argsort(numbers.ravel(), kind="stable")
         own = numbers.ravel()[order]
         first = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
         grads["input"][own[first]] += np.add.reduceat(inputs.reshape(-1, 3 * n)[order], first)
 
 
+def replace_weights(network: Network, flat: np.ndarray) -> Network:
+    """A copy of ``network`` with the weights given as one array."""
+    out, edges = copy(network), np.cumsum([w.size for w in network.weights.values()])[:-1]
+    out.weights = {k: part.reshape(w.shape).copy() for (k, w), part in zip(network.weights.items(), np.split(flat, edges))}
+    return out
+
+
 def tables(numbers: np.ndarray, bounds: np.ndarray, start: int):
     """Tables of ``STEPS`` steps with a lane per document, longest first, as
     (document order, first step, inputs, targets, which cells hold tokens)."""
@@ -266,40 +289,62 @@ def tables(numbers: np.ndarray, bounds: np.ndarray, start: int):
         yield lanes, np.where(at == 0, start, numbers[np.maximum(place - 1, 0)]), targets, real
 
 
-def fit(vocabulary: Vocabulary, texts: pa.Array, rounds: int = 2) -> Network:
-    """Train with Adam on batches of documents, windows in order."""
-    network = Network(vocabulary.rare + 1)
-    end = int(vocabulary.ranks[np.searchsorted(vocabulary.words, END)])
-    moments = {k: (np.zeros_like(w), np.zeros_like(w)) for k, w in network.weights.items()}
-    time = 0
-    for _ in range(rounds):
-        for first in range(0, len(texts), BATCH):
-            numbers, bounds = vocabulary.numbers(texts.slice(first, BATCH))
-            state = np.zeros((BATCH, HIDDEN), np.float32)
-            for lanes, inputs, targets, real in tables(numbers, bounds, end):
-                grads = {k: np.zeros_like(w) for k, w in network.weights.items()}
-                states, trace = network.run(inputs, state[lanes])
-                state[lanes] = states[-1]
-                back = np.zeros_like(states)
-                back[real] = network.outputs(states[real], targets[real], grads)[1]
-                network.backward(inputs, trace, back, grads)
-                time += 1
-                for k, g in grads.items():
-                    g /= max(1, real.sum())
-                    mean, square = moments[k]
-                    mean += 0.1 * (g - mean)
-                    square += 0.01 * (g * g - square)
-                    network.weights[k] -= RATE * (mean / (1 - 0.9 ** time)) / (np.sqrt(square / (1 - 0.99 ** time)) + 1e-6)
-    return network
+def lane_tables(numbers: np.ndarray, end: int, lanes: int):
+    """Tables of ``STEPS`` steps over texts in a row, which are cut into ``lanes`` parts of one
+    length: (inputs, targets, which cells hold tokens). Each token is a target once."""
+    size = -(-len(numbers) // lanes)
+    before = np.append(np.int32(end), numbers[:-1])
+    for step in range(0, size, STEPS):
+        at = step + np.arange(STEPS)[:, None]
+        place = at + size * np.arange(lanes)
+        real = (at < size) & (place < len(numbers))
+        place = np.where(real, place, 0)
+        yield before[place], numbers[place], real
+
+
+def learn(network: Network, vocabulary: Vocabulary, texts, lanes: int) -> int:
+    """Train with Adam on every token of the given string columns; returns how many there were."""
+    end, weights = vocabulary.end, network.weights
+    moments = {k: (np.zeros_like(w), np.zeros_like(w)) for k, w in weights.items()}
+    time = tokens = 0
+    for part in texts:
+        numbers, _ = vocabulary.numbers(part)
+        tokens += len(numbers)
+        width = min(lanes, 1 + len(numbers) // (4 * STEPS))
+        state = np.zeros((width, HIDDEN), np.float32)
+        for inputs, targets, real in lane_tables(numbers, end, width):
+            grads = {k: np.zeros_like(w) for k, w in weights.items()}
+            fresh = inputs == end
+            states, trace = network.run(inputs, state, fresh)
+            state = states[-1]
+            back = np.zeros_like(states)
+            back[real] = network.outputs(states[real], targets[real], grads)[1]
+            network.backward(inputs, trace, back, grads, fresh)
+            time += 1
+            step = RATE * np.sqrt(1 - 0.99 ** time) / (1 - 0.9 ** time)
+            for k, g in grads.items():
+                g /= max(1, real.sum())
+                mean, square = moments[k]
+                mean *= 0.9
+                mean += 0.1 * g
+                g *= g
+                g *= 0.01
+                square *= 0.99
+                square += g
+                np.sqrt(square, out=g)
+                g += 1e-6
+                np.divide(mean, g, out=g)
+                g *= step
+                weights[k] -= g
+    return tokens
 
 
 def _scores(vocabulary: Vocabulary, network: Network, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Each text's number of tokens, and its log10 probability but for the
     counts of its rare words."""
     numbers, bounds = vocabulary.numbers(texts)
-    end = int(vocabulary.ranks[np.searchsorted(vocabulary.words, END)])
     total, state = np.zeros(len(texts)), np.zeros((len(texts), HIDDEN), np.float32)
-    for lanes, inputs, targets, real in tables(numbers, bounds, end):
+    for lanes, inputs, targets, real in tables(numbers, bounds, vocabulary.end):
         states, _ = network.run(inputs, state[lanes])
         state[lanes] = states[-1]
         lane = np.broadcast_to(lanes, real.shape)[real]
@@ -311,12 +356,43 @@ def _scores(vocabulary: Vocabulary, network: Network, texts: pa.Array) -> tuple[
     return np.diff(bounds), total / np.log(10) + np.add.reduceat(fixed, bounds[:-1])
 
 
+def _average(batches):
+    """The mean of each part of the weights, by the tokens behind them."""
+    sums, tokens = {}, {}
+    for batch in batches:
+        for part, n, weights in zip(*(c.to_pylist() for c in batch.columns)):
+            sums[part] = sums.get(part, 0) + n * np.frombuffer(weights, np.float32).astype(np.float64)
+            tokens[part] = tokens.get(part, 0) + n
+    means = [(total / tokens[part]).astype(np.float32).tobytes() for part, total in sums.items()]
+    yield pa.RecordBatch.from_arrays([pa.array(sums, pa.int32()), pa.array(tokens.values(), pa.int64()), pa.array(means, pa.binary())],
+                                     ["part", "tokens", "weights"])
+
+
+def learn_from_all(texts: DataFrame, vocabulary: Broadcast, network: Network) -> tuple[Network, int]:
+    """``network`` after each task has trained it on its own texts, averaged over the
+    tasks, and the number of tokens that it has learned from."""
+    start, schema = texts.sparkSession.sparkContext.broadcast(network), "part int, tokens long, weights binary"
+
+    def train(batches):
+        own = replace_weights(start.value, np.concatenate([w.ravel() for w in start.value.weights.values()]))
+        tokens = learn(own, vocabulary.value, (part for b in batches for _, part in slices(b.column(0), SCORE_BYTES)), LANES)
+        if tokens:
+            parts = np.array_split(np.concatenate([w.ravel() for w in own.weights.values()]), WEIGHT_PARTS)
+            yield pa.RecordBatch.from_arrays([pa.array(range(WEIGHT_PARTS), pa.int32()), pa.array([tokens] * WEIGHT_PARTS, pa.int64()),
+                                              pa.array([p.tobytes() for p in parts])], ["part", "tokens", "weights"])
+
+    found = sorted(texts.mapInArrow(train, schema).repartition("part").mapInArrow(_average, schema).collect())
+    if not found:
+        return network, 0
+    return replace_weights(network, np.concatenate([np.frombuffer(r["weights"], np.float32) for r in found])), found[0]["tokens"]
+
+
 def training_documents() -> Column:
     """Documents outside the held-out fold."""
     return F.crc32(F.col("doc_id").cast("string")) % 7 != 2
 
 
-def score_documents(docs: DataFrame, training: Column, max_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
+def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     """For each document (doc_id, text): tokens, known tokens, training tokens,
     and log10 probabilities under smoothed word counts and under the model."""
     spark = docs.sparkSession
@@ -334,16 +410,20 @@ def score_documents(docs: DataFrame, training: Column, max_rows: int = MAX_TRAIN
     vocabulary = Vocabulary(words[top][by_hash], by_hash, counts[top], int(sizes[0]), int(sizes[1]))
     shared = spark.sparkContext.broadcast(vocabulary)
 
-    share = min(1.0, max_rows / max(1, docs.count()))
-    chosen = (docs.filter(F.col("training") & (F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)))
-              .select("doc_id", "text").repartition(1).sortWithinPartitions(F.xxhash64("doc_id", F.lit(1))).select("text"))
+    share = min(1.0, START_ROWS / max(1, docs.count()))
+    first = (docs.filter(F.col("training") & (F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)))
+             .select("doc_id", "text").repartition(1).sortWithinPartitions(F.xxhash64("doc_id", F.lit(1))).select("text"))
 
-    def fit_all(batches):
-        texts = pa.concat_arrays([pa.array([], pa.string()), *(b.column(0) for b in batches)])
-        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(fit(shared.value, texts))], pa.binary())], ["model"])
+    def begin(batches):
+        texts, own = [b.column(0) for b in batches], Network(shared.value.rare + 1)
+        for _ in range(START_PASSES):
+            learn(own, shared.value, texts, START_LANES)
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(own)], pa.binary())], ["model"])
 
-    fitted = chosen.mapInArrow(fit_all, "model binary").first()
-    network = spark.sparkContext.broadcast(pickle.loads(fitted[0]) if fitted else Network(vocabulary.rare + 1))
+    begun = first.mapInArrow(begin, "model binary").first()
+    network, _ = learn_from_all(docs.filter("training").select("text"), shared,
+                                pickle.loads(begun[0]) if begun else Network(vocabulary.rare + 1))
+    network = spark.sparkContext.broadcast(network)
 
     def score_all(batches):
         for batch in batches:
