@@ -9,7 +9,8 @@ a group of copies:
 2. A set's key shingles are its first fifth in an order that puts frequent ones
    last. Linked sets must share a key, whatever the order.
 3. Each set is compared with a few partners: sets drawn from each key group, the
-   same for all its members. This already connects nearly all copies.
+   same for all its members. This already connects nearly all copies. Sets outside
+   the largest component of a key group are then compared with sets drawn from that.
 4. What remains are sets that share a key across components. They meet in tiles
    of one key and one band of set sizes. Parity bitmaps bound the intersection
    from above; the survivors are compared by their sorted arrays.
@@ -286,18 +287,23 @@ def _may_link(x: str, y: str):
     return (5 * F.least(n, m) >= 4 * F.greatest(n, m)) & (18 * F.floor((n + m - differing) / 2) >= 8 * (n + m))
 
 
+def _draw(first: int, member="true"):
+    """For each key, sets drawn from its members, by hashes numbered from ``first`` on."""
+    drawn = (F.min(F.when(F.expr(member), F.struct(F.xxhash64("set_id", F.lit(i)), "set_id"))) for i in range(first, first + PARTNERS))
+    return F.array(*(d.over(Window.partitionBy("key"))["set_id"] for d in drawn))
+
+
 def _key_groups(docs: DataFrame, frequencies) -> DataFrame:
     """The sets (key, set_id, drawn, weight) that share a key with others, with
     the partners drawn from them. Of keys with the same sets, one stays and
     counts for all by its weight."""
     key, members = Window.partitionBy("key"), Window.partitionBy("members", "first_id", "last_id", "size")
-    drawn = F.array(*(F.min(F.struct(F.xxhash64("set_id", F.lit(i)), "set_id")).over(key)["set_id"] for i in range(PARTNERS)))
     return (docs.mapInArrow(_keys(frequencies), "key long, set_id long").repartition("key").dropDuplicates(["key", "set_id"])
             .withColumns({"first_id": F.min("set_id").over(key), "last_id": F.max("set_id").over(key),
                           "members": F.bit_xor(F.xxhash64("set_id")).over(key), "size": F.count("*").over(key)})
             .filter("first_id != last_id")
             .withColumns({"first_key": F.min("key").over(members), "weight": F.count("*").over(members) / F.col("size")})
-            .filter("key = first_key").select("key", "set_id", "weight").withColumn("drawn", drawn))
+            .filter("key = first_key").select("key", "set_id", "weight").withColumn("drawn", _draw(0)))
 
 
 def _partners(shared: DataFrame, signatures: DataFrame) -> DataFrame:
@@ -311,16 +317,28 @@ def _partners(shared: DataFrame, signatures: DataFrame) -> DataFrame:
             .filter(_may_link("x", "y")).select("a", "b").distinct())
 
 
-def _across_components(shared: DataFrame, components: DataFrame, signatures: DataFrame) -> DataFrame:
-    """Candidate pairs that share a key but no component yet. In each key group
-    the sets outside its largest component meet all others."""
+def _apart(shared: DataFrame, components: DataFrame) -> DataFrame:
+    """The key groups that hold several components, with each set's component and
+    the group's largest one."""
     placed = (shared.join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
-              .select("key", "set_id", F.coalesce("component", "set_id").alias("component")))
+              .select("key", "set_id", "weight", F.coalesce("component", "set_id").alias("component")))
     groups = (placed.groupBy("key", "component").count().groupBy("key")
               .agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("components"))
               .filter("components > 1").drop("components"))
-    placed = materialize(placed.join(groups, "key").join(signatures, "set_id")
-                         .withColumn("band", F.floor(F.log(1.25, "n"))))
+    return placed.join(groups, "key")
+
+
+def _partners_in_largest(apart: DataFrame, signatures: DataFrame) -> DataFrame:
+    """Partners for the sets outside the largest component of a key group, drawn from that
+    component: a few pairs for each set, where a comparison with all of it would give many."""
+    drawn = apart.withColumn("drawn", _draw(PARTNERS, "component = largest"))
+    return _partners(drawn.filter("component != largest"), signatures)
+
+
+def _across_components(apart: DataFrame, signatures: DataFrame) -> DataFrame:
+    """Candidate pairs that share a key but no component yet. In each key group
+    the sets outside its largest component meet all others."""
+    placed = materialize(apart.drop("weight").join(signatures, "set_id").withColumn("band", F.floor(F.log(1.25, "n"))))
     left = placed.filter("component != largest").withColumn("band", F.explode(F.array(*(F.col("band") + d for d in (-1, 0, 1)))))
     joined = left.alias("x").join(placed.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.band") == F.col("y.band"))
                                   & (F.col("x.component") != F.col("y.component")) & _may_link("x", "y"))
@@ -337,8 +355,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shared = materialize(_key_groups(docs, spark.sparkContext.broadcast(shingle_frequencies(docs))))
     signatures = corpus.signatures(shared)
     components = connected_components(corpus.links(materialize(_partners(shared, signatures))))
-    more = corpus.links(materialize(_across_components(shared, components, signatures)))
-    components = connected_components(more.unionByName(components.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+    joined = lambda links: connected_components(links.unionByName(components.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+    components = joined(corpus.links(materialize(_partners_in_largest(_apart(shared, components), signatures))))
+    components = joined(corpus.links(materialize(_across_components(_apart(shared, components), signatures))))
     placed = (summaries.join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
               .withColumn("component", F.coalesce("component", "set_id")))
     least = placed.filter("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))

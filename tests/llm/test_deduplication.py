@@ -174,3 +174,13 @@ def test_large_buckets_are_compared_in_parts(spark, monkeypatch, tile):
     rows = [(i, [1.0, i / 10_000], 0) for i in range(30)]
     found = embeddings.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
     assert {(r["n_links"], r["component_id"]) for r in found} == {(29, 0)}
+
+
+def test_sets_apart_meet_few_of_the_largest_component(spark):
+    columns = [f"0L as {s}" for s in jaccard.SIGNATURE]
+    shared = spark.range(60).selectExpr("explode(array(7L, 8L)) as key", "id as set_id", "1.0D as weight")
+    components = spark.range(1, 57).selectExpr("id as node", "0L as component")
+    signatures = spark.range(60).selectExpr("id as set_id", "100L as n", *columns)
+    pairs = jaccard._partners_in_largest(jaccard._apart(shared, components), signatures).collect()
+    assert {p["b"] for p in pairs} == {57, 58, 59} and all(p["a"] < 57 for p in pairs)
+    assert len(pairs) <= 3 * jaccard.PARTNERS
