@@ -13,7 +13,8 @@ from pyspark.sql import types as T
 from lakeledger.plans import jobs
 from lakeledger.schemas import PA_LAYOUT
 from lakeledger.sources import warehouse
-from lakeledger.sources.files import parquet_footers, read_outputs
+from lakeledger.sources.curated import write_curated
+from lakeledger.sources.files import parquet_footers, read_contents, read_outputs
 from lakeledger.sources.ledgers import LedgerStore
 
 DAY = dt.date(2024, 1, 31)
@@ -191,6 +192,27 @@ def test_many_footers_are_read_by_few_tasks(spark, scratch_dir):
     assert [r.num_rows for r in footers.where("footer_error IS NULL").collect()] == [3]
 
 
+@pytest.mark.parametrize("shared, reads", [(False, 2), (True, 4)])
+def test_contents_are_read_only_for_layouts_that_occur(spark, scratch_dir, shared, reads):
+    z = Folder(scratch_dir)
+    names = ["PA1.dbf", "PA2.dbf"]
+    for i, name in enumerate(names):
+        z.put(name, w.dbf(PA, pa_rows(i + 3, i)))
+    manifest = spark.createDataFrame([(f"file:{z.raw}/{n}", f"file:{z.root}/{names[0] if shared else n}.parquet", shared) for n in names],
+                                     "file_uri string, target string, shared boolean")
+    good = read_contents(manifest, 2, keep=("target", "shared")).persist()
+    written = write_curated(spark, good, 2)
+    assert written._jdf.queryExecution().withCachedData().toString().count("InMemoryRelation") == reads
+    outcome = {r.target_uri.rsplit("/", 1)[1]: (r.rows, r.write_error) for r in written.collect()}
+    assert outcome == ({"PA1.dbf.parquet": (3, None)} if shared else {"PA1.dbf.parquet": (3, None), "PA2.dbf.parquet": (4, None)})
+    good.unpersist()
+
+
+def test_no_files_give_no_outputs(spark, scratch_dir):
+    files = spark.createDataFrame([], "file_uri string, target string, shared boolean")
+    assert write_curated(spark, read_contents(files, 1, keep=("target", "shared")), 1).collect() == []
+
+
 def test_damaged_page_fails_only_its_own_file(spark, zone):
     """Bytes in the middle of an output are overwritten for the test; its footer stays good."""
     ledgers = LedgerStore(spark, "file:" + zone.root + "/ledgers").create()
