@@ -2,6 +2,8 @@
 
 import datetime as dt
 import os
+import uuid
+from contextlib import contextmanager
 
 import dbfwriter as w
 import pyarrow as pa
@@ -169,19 +171,34 @@ def test_waves_are_cut_by_stored_bytes(spark, monkeypatch, ranges, waves):
     assert jobs._waves(plan.where("false"), 0, 100) == []
 
 
-def test_many_outputs_are_listed_by_few_tasks(spark, scratch_dir):
-    for i in range(300):
-        pq.write_table(pa.table({"A": [i]}), f"{scratch_dir}/{i}.parquet")
-    context = spark.sparkContext
-    context.setJobGroup("outputs", "read outputs")
-    rows = read_outputs(spark, [f"file:{scratch_dir}/{i}.parquet" for i in range(300)], T.StructType([T.StructField("A", T.LongType())]))
+@contextmanager
+def listed_by_few_tasks(spark):
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "list files")
+    yield
     context.setLocalProperty("spark.jobGroup.id", None)
     tracker = context.statusTracker()
-    stages = [s for job in tracker.getJobIdsForGroup("outputs") for s in tracker.getJobInfo(job).stageIds]
+    stages = [s for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds]
     assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) <= 2 * context.defaultParallelism
+
+
+def test_many_outputs_are_listed_by_few_tasks(spark, scratch_dir):
+    for i in range(300):
+        pq.write_table(pa.table({"A": [i]}), f"{scratch_dir}/{i}.parquet")
+    with listed_by_few_tasks(spark):
+        rows = read_outputs(spark, [f"file:{scratch_dir}/{i}.parquet" for i in range(300)], T.StructType([T.StructField("A", T.LongType())]))
     assert rows.count() == 300
 
 
+def test_many_partitions_are_listed_by_few_tasks(spark, scratch_dir):
+    for i in range(300):
+        os.makedirs(f"{scratch_dir}/ingest_file=PA{i}.dbf.parquet")
+        pq.write_table(pa.table({"FACILITY": [str(i)]}), f"{scratch_dir}/ingest_file=PA{i}.dbf.parquet/rows.parquet")
+    with listed_by_few_tasks(spark):
+        rows = warehouse.read_warehouse_table(spark, f"file:{scratch_dir}", PA_LAYOUT)
+    assert rows.select("ingest_file").distinct().count() == 300
+
+
 def test_many_footers_are_read_by_few_tasks(spark, scratch_dir):
     pq.write_table(pa.table({"a": [1, 2, 3]}), f"{scratch_dir}/a.parquet")
     names = spark.range(3000).select(F.when(F.col("id") == 7, F.lit(f"file:{scratch_dir}/a.parquet"))
